@@ -56,9 +56,10 @@ class ReportConfig:
     require_user_sender: bool = False
     thresholds: ServiceThresholds = field(default_factory=ServiceThresholds)
     targets: ReportTargets = field(default_factory=ReportTargets)
-    # Lookup tables (users, teams, inboxes) are broadcast only while they hold
-    # at most this many rows; above it the join falls back to a shuffle join.
-    broadcast_max_rows: int = 200_000
+    # None leaves lookup joins to Spark's size-based broadcast selection. A
+    # number makes a bounded row count decide: lookup tables (users, teams,
+    # inboxes) with at most this many rows are broadcast, larger ones shuffled.
+    broadcast_max_rows: int | None = None
 
     def __post_init__(self) -> None:
         if not self.excluded_label:

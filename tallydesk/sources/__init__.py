@@ -1,6 +1,7 @@
 """Readers for the help-desk tables: Parquet exports and JDBC databases."""
 
 from tallydesk.sources.tables import (
+    jdbc_help_desk,
     HelpDesk,
     conform_csat_schema,
     conform_schema,
@@ -11,6 +12,7 @@ from tallydesk.sources.tables import (
 
 __all__ = [
     "HelpDesk",
+    "jdbc_help_desk",
     "conform_csat_schema",
     "conform_schema",
     "read_help_desk",

@@ -7,8 +7,9 @@ is read over JDBC in parallel slices of its id range.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,10 +43,18 @@ def conform_csat_schema(csat: DataFrame) -> DataFrame:
     return conform_schema(csat, CSAT_RESPONSES, OPTIONAL_COLUMNS["csat_survey_responses"])
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one exported table ``<source_dir>/<name>.parquet`` in its declared shape."""
-    raw = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-    return conform_schema(raw, TABLE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
+def read_table(spark: SparkSession, source_dir: str, name: str, strict: bool = False) -> DataFrame:
+    """Read one exported table ``<source_dir>/<name>.parquet`` in its declared shape.
+
+    By default the declared schema is handed to the reader, so no footer is
+    read to infer one and an absent optional column simply reads as NULL.
+    ``strict=True`` reads the file's own schema first and fails when a
+    required column is missing; the landing job uses it.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    if strict:
+        return conform_schema(spark.read.parquet(path), TABLE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def read_jdbc_table(
@@ -86,69 +95,110 @@ def read_jdbc_table(
     return conform_schema(raw, TABLE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
 
 
-@dataclass
+_ATTRS = {
+    "conversations": "support_conversations",
+    "messages": "messages",
+    "events": "reporting_events",
+    "csat": "csat_survey_responses",
+    "users": "users",
+    "contacts": "contacts",
+    "teams": "teams",
+    "inboxes": "inboxes",
+}
+
+
 class HelpDesk:
     """The eight help-desk tables of one source, plus the run's configuration.
 
-    Lookup tables are broadcast only after a bounded row count shows they fit
-    under ``config.broadcast_max_rows``; that check runs once per table.
+    Tables are given as DataFrames or as zero-argument functions that read
+    them; a table is read only when a report first uses it. Lookup tables
+    (users, teams, inboxes) are joined without a hint by default, so Spark's
+    size-based join selection and adaptive execution broadcast them only
+    while their measured size is under the broadcast threshold. With
+    ``config.broadcast_max_rows`` set, a bounded row count decides instead.
     """
 
-    conversations: DataFrame
-    messages: DataFrame
-    events: DataFrame
-    csat: DataFrame
-    users: DataFrame
-    contacts: DataFrame
-    teams: DataFrame
-    inboxes: DataFrame
-    config: ReportConfig = DEFAULT_CONFIG
-    _small: dict[str, bool] = field(default_factory=dict, repr=False)
+    def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], config: ReportConfig = DEFAULT_CONFIG):
+        missing = [t for t in _ATTRS.values() if t not in tables]
+        if missing:
+            raise ValueError(f"missing tables: {', '.join(missing)}")
+        self._sources = dict(tables)
+        self._loaded: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
+        self.config = config
+
+    def table(self, name: str) -> DataFrame:
+        """Source table by its name, read on first use."""
+        if name not in self._loaded:
+            src = self._sources[name]
+            self._loaded[name] = src if isinstance(src, DataFrame) else src()
+        return self._loaded[name]
+
+    def __getattr__(self, attr: str) -> DataFrame:
+        if attr in _ATTRS:
+            return self.table(_ATTRS[attr])
+        raise AttributeError(attr)
 
     def lookup(self, name: str) -> DataFrame:
-        """``users``, ``teams`` or ``inboxes``, hinted for broadcast when its size is proven small."""
+        """``users``, ``teams`` or ``inboxes`` for a lookup join."""
         df = getattr(self, name)
+        limit = self.config.broadcast_max_rows
+        if limit is None:
+            return df
         if name not in self._small:
-            limit = self.config.broadcast_max_rows
             self._small[name] = df.limit(limit + 1).count() <= limit
         return F.broadcast(df) if self._small[name] else df
 
     def with_config(self, config: ReportConfig) -> HelpDesk:
-        return HelpDesk(
-            self.conversations, self.messages, self.events, self.csat, self.users,
-            self.contacts, self.teams, self.inboxes, config, dict(self._small),
-        )
+        other = HelpDesk(self._sources, config)
+        other._loaded = dict(self._loaded)
+        return other
+
+    def persist_tables(self, names: list[str]) -> list[DataFrame]:
+        """Persist the named tables for a run that reads them many times; returns them for unpersisting."""
+        kept = []
+        for name in names:
+            df = self.table(name).persist(StorageLevel.MEMORY_AND_DISK)
+            self._loaded[name] = df
+            kept.append(df)
+        return kept
 
     def tables(self) -> dict[str, DataFrame]:
         """Source table name -> DataFrame."""
-        return {
-            "support_conversations": self.conversations,
-            "messages": self.messages,
-            "reporting_events": self.events,
-            "csat_survey_responses": self.csat,
-            "users": self.users,
-            "contacts": self.contacts,
-            "teams": self.teams,
-            "inboxes": self.inboxes,
-        }
+        return {name: self.table(name) for name in _ATTRS.values()}
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame], config: ReportConfig = DEFAULT_CONFIG) -> HelpDesk:
+        """Wrap in-memory or already-read DataFrames, conforming each to its declared shape."""
         conf = {
             name: conform_schema(df, TABLE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
             for name, df in tables.items()
         }
-        return cls(
-            conf["support_conversations"], conf["messages"], conf["reporting_events"],
-            conf["csat_survey_responses"], conf["users"], conf["contacts"], conf["teams"],
-            conf["inboxes"], config,
-        )
+        return cls(conf, config)
 
 
-def read_help_desk(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> HelpDesk:
-    """Lazily read all eight exported tables from ``source_dir``."""
-    t = {name: read_table(spark, source_dir, name) for name in TABLE_SCHEMAS}
+def read_help_desk(
+    spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG, strict: bool = False
+) -> HelpDesk:
+    """All eight exported tables under ``source_dir``, each read lazily on first use."""
+    return HelpDesk(
+        {name: (lambda n=name: read_table(spark, source_dir, n, strict)) for name in TABLE_SCHEMAS},
+        config,
+    )
+
+
+def jdbc_help_desk(
+    spark: SparkSession,
+    url: str,
+    properties: dict[str, str] | None = None,
+    config: ReportConfig = DEFAULT_CONFIG,
+    num_partitions: int = 64,
+) -> HelpDesk:
+    """All eight tables read from a database over JDBC, each in parallel id slices."""
     return HelpDesk(
-        t["support_conversations"], t["messages"], t["reporting_events"], t["csat_survey_responses"],
-        t["users"], t["contacts"], t["teams"], t["inboxes"], config,
+        {
+            name: (lambda n=name: read_jdbc_table(spark, url, n, properties, num_partitions))
+            for name in TABLE_SCHEMAS
+        },
+        config,
     )
