@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydesk.config import DEFAULT_CONFIG, ReportConfig
 from tallydesk.operators import (
     agents,
+    approx,
+    forecast,
+    identity,
+    risk,
     directory,
     kpis,
     labels,
@@ -22,6 +26,7 @@ from tallydesk.operators import (
     trends,
     volume,
 )
+from tallydesk.plans import snapshot, storage
 from tallydesk.sources.tables import HelpDesk, conform_csat_schema, read_help_desk
 
 
@@ -352,3 +357,56 @@ def demand_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+# Approximate aggregates, identity, forecast and risk -------------------------------
+
+def approx_first_response_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.first_response_percentiles(scope.first_response_detail(_hd(spark, source_dir)))
+
+
+def approx_resolution_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.resolution_time_percentiles(_hd(spark, source_dir))
+
+
+def approx_daily_distinct_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.daily_distinct_contacts(_hd(spark, source_dir))
+
+
+def contact_identity_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.contact_identity_merge(_hd(spark, source_dir))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.demand_forecast(_hd(spark, source_dir))
+
+
+def csat_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.csat_risk_model(_hd(spark, source_dir))
+
+
+# Whole-run jobs ---------------------------------------------------------------------
+
+def run_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.run_manifest(_hd(spark, source_dir))
+
+
+def support_snapshot_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every snapshot result to a fresh folder under the shared work folder."""
+    out = storage.fresh_dir(spark, "snapshots")
+    return snapshot.support_snapshot_export(_hd(spark, source_dir), out)
+
+
+def export_results_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = storage.fresh_dir(spark, "exports")
+    return snapshot.export_results_json(snapshot.build_snapshot(_hd(spark, source_dir)), out)
+
+
+def land_help_desk_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = storage.fresh_dir(spark, "landed")
+    return snapshot.land_help_desk_tables(spark, source_dir, out)
+
+
+def dedupe_reporting_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the exported events into a fresh stored table and return the stored table."""
+    store = storage.fresh_dir(spark, "events")
+    snapshot.merge_reporting_events(_hd(spark, source_dir).events, store)
+    return snapshot.read_stored_events(spark, store)

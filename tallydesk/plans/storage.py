@@ -29,8 +29,10 @@ def shared_work_dir(spark: SparkSession) -> str:
     folder is made and registered; a cluster without the setting is an error.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", "") or ""
+    configured = sc.getConf().get("spark.checkpoint.dir", "") or spark.conf.get("spark.checkpoint.dir", "") or ""
     if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if sc.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="tallydesk-")
