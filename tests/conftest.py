@@ -49,9 +49,13 @@ def sf_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture
+def scratch(tmp_path) -> str:
+    """A fresh local folder for one test's outputs."""
+    return str(tmp_path)
 
 
 def duck_connect(source_dir: str):

@@ -1,0 +1,44 @@
+"""Each report against its reference SQL, run by DuckDB over the same exported tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tallydesk import jobs
+from tallydesk.operators import directory, labels, satisfaction, service_times, volume
+from tests.compare import assert_same
+from tests.conftest import duck_connect
+
+ORDERED = {"csat_responses", "negative_feedback", "agent_directory", "team_volume", "csat_distribution"}
+
+
+def _pairs():
+    out = []
+    for mod in (volume, satisfaction, labels, service_times, directory):
+        for const in sorted(dir(mod)):
+            if const.endswith("_SQL"):
+                out.append((const[: -len("_SQL")].lower(), getattr(mod, const)))
+    return out
+
+
+PAIRS = _pairs()
+
+
+@pytest.fixture(scope="module")
+def duck_sf(sf_dir):
+    return duck_connect(sf_dir)
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    return duck_connect(odd_dir)
+
+
+@pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_matches_reference_sql(spark, sf_dir, duck_sf, name, sql):
+    assert_same(getattr(jobs, name)(spark, sf_dir), duck_sf, sql, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, sql):
+    assert_same(getattr(jobs, name)(spark, odd_dir), duck_odd, sql, ordered=name in ORDERED)
