@@ -76,8 +76,17 @@ def pct(num: Column, den: Column, places: int = 1) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Elapsed seconds from ``start`` to ``end`` with microsecond fractions, as a decimal."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("decimal(28,6)") / F.lit(1_000_000)
+    """Elapsed seconds from ``start`` to ``end`` with microsecond fractions, as a decimal.
+
+    The difference of two wall-clock timestamps is taken as an interval, so it
+    never passes through the session time zone and its daylight-saving rules.
+    """
+    return (end - start).cast("interval second").cast("decimal(28,6)")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Elapsed whole microseconds from ``start`` to ``end``, zone-free like :func:`seconds_between`."""
+    return (seconds_between(start, end) * F.lit(1_000_000)).cast("bigint")
 
 
 def bucket_day(ts: Column, zone: str = "UTC") -> Column:
