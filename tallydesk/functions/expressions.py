@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,6 +91,13 @@ def micros_between(start: Column, end: Column) -> Column:
     return (seconds_between(start, end) * F.lit(1_000_000)).cast("bigint")
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal holding UTC; aware values are converted to UTC first."""
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def bucket_day(ts: Column, zone: str = "UTC") -> Column:
     """Calendar day of a UTC wall-clock timestamp as seen in ``zone``."""
     return F.to_date(to_zone(ts, zone))

@@ -309,21 +309,7 @@ def team_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    hd = _hd(spark, source_dir)
-    totals = volume.status_totals(hd)
-    dist = satisfaction.csat_distribution(hd)
-    _, sat, tmr, tfr = _daily_tables(hd)
-    return kpis.kpi_scorecard(
-        totals,
-        volume.resolution_rate(totals),
-        satisfaction.overall_csat(sat),
-        satisfaction.csat_polarity(dist),
-        volume.backlog(totals),
-        service_times.overall_service_times(tfr, tmr),
-        volume.unassigned_rate(hd),
-        satisfaction.survey_response_rate(dist, totals),
-        hd.config,
-    )
+    return kpis.kpi_scorecard(_hd(spark, source_dir))
 
 
 def daily_kpi_series(spark: SparkSession, source_dir: str) -> DataFrame:

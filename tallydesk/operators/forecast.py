@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import EXACT, micros_between, to_zone, weekday_sunday0
+from tallydesk.functions.expressions import EXACT, micros_between, ntz_literal, to_zone, weekday_sunday0
 from tallydesk.operators.scope import in_scope_conversations
 from tallydesk.sources.tables import HelpDesk
 
@@ -41,7 +41,7 @@ def demand_forecast(
     if cutoff is None:
         cut = hourly.agg(F.date_trunc("week", F.max("hour_start")).cast("timestamp_ntz")).scalar()
     else:
-        cut = F.lit(cutoff).cast("timestamp_ntz")
+        cut = ntz_literal(cutoff)
     week_index = F.floor(micros_between(cut, F.col("hour_start")) / F.lit(WEEK_US)).cast("int")
     history = hourly.withColumn("week", week_index).filter(
         (F.col("week") >= -history_weeks) & (F.col("week") < 0)

@@ -10,7 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.config import ReportConfig
-from tallydesk.functions.expressions import round_half_up, weighted_mean
+from tallydesk.operators import satisfaction, service_times
+from tallydesk.operators.satisfaction import in_scope_answers
+from tallydesk.operators.scope import first_response_detail, in_scope_conversations
+from tallydesk.sources.tables import HelpDesk
+from tallydesk.functions.expressions import pct, round_half_up, weighted_mean
 
 
 def sla_thresholds(spark: SparkSession, config: ReportConfig) -> DataFrame:
@@ -28,53 +32,69 @@ def sla_struct(config: ReportConfig) -> Column:
     return F.struct(*fields)
 
 
-def kpi_scorecard(
-    totals: DataFrame,
-    resolution: DataFrame,
-    csat: DataFrame,
-    polarity: DataFrame,
-    backlog_rows: DataFrame,
-    service: DataFrame,
-    unassigned: DataFrame,
-    survey: DataFrame,
-    config: ReportConfig,
-) -> DataFrame:
+def kpi_scorecard(hd: HelpDesk) -> DataFrame:
     """The report's headline KPIs, each with its target and whether it is met.
 
-    Each value is a scalar subquery over an already tiny result, so the nine
-    rows cost no join between fact tables.
+    Conversations and survey answers are each scanned once for all their
+    counts; CSAT, TFR and TMR come from the rounded daily tables. The one-row
+    figures enter as scalar subqueries, so the nine rows cost no join.
     """
-    th, tg = config.thresholds, config.targets
-    spark = totals.sparkSession
-    specs: list[tuple[str, Column, float | None, str | None]] = [
-        ("total_conversations", totals.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar(), None, None),
-        ("resolution_pct", resolution.select("pct").scalar(), float(th.res_rate_ok), ">"),
-        ("csat", csat.select("avg_rating").scalar(), float(th.csat_good), ">"),
-        ("positive_pct", polarity.select("positive_pct").scalar(), float(tg.positive_pct), ">"),
-        ("backlog", backlog_rows.filter(F.col("status").isNull()).select("n").scalar(), float(tg.backlog), "<"),
-        ("tfr_minutes", service.select("tfr_minutes").scalar(), float(th.tfr_min), "<"),
-        ("tmr_hours", service.select("tmr_hours").scalar(), float(th.tmr_h), "<"),
-        ("unassigned_pct", unassigned.select("pct").scalar(), float(tg.unassigned_pct), "="),
-        ("survey_pct", survey.select("pct").scalar(), float(th.survey_rate_ok), ">="),
-    ]
-    one = spark.range(1)
-    rows = []
-    for kpi, value, target, op in specs:
-        v = value.cast("double")
-        if target is None:
-            met = F.lit(None).cast("boolean")
-        else:
-            t = F.lit(target)
-            met = {">": v > t, "<": v < t, "=": v == t, ">=": v >= t}[op]
-        rows.append(
-            one.select(
-                F.lit(kpi).alias("kpi"),
-                v.alias("value"),
-                F.lit(target).cast("double").alias("target"),
-                met.alias("met"),
-            )
-        )
-    return reduce(DataFrame.unionByName, rows)
+    cfg = hd.config
+    th, tg = cfg.thresholds, cfg.targets
+    status = F.col("status")
+    conv = in_scope_conversations(hd).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(status == 1).alias("resolved"),
+        F.count_if(~status.eqNullSafe(1)).alias("backlog"),
+        F.count_if(F.col("assignee_id").isNull()).alias("unassigned"),
+    ).select(F.struct("*")).scalar()
+    ratings = F.col("rating")
+    answers = in_scope_answers(hd).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(ratings >= 4).alias("positive"),
+        F.count_if(ratings <= 3).alias("negative"),
+    ).select(F.struct("*")).scalar()
+    daily_csat = satisfaction.daily_agent_csat(hd)
+    csat = daily_csat.agg(
+        F.coalesce(round_half_up(weighted_mean(F.col("avg_rating"), F.col("n")), 2), F.lit(0.0))
+    ).scalar()
+    tfr_daily = service_times.daily_first_response(first_response_detail(hd), cfg.unknown_agent_name)
+    tfr = tfr_daily.agg(_weighted("avg_seconds", "n", 60, 1)).scalar()
+    tmr = service_times.daily_resolution_time(hd).agg(_weighted("avg_seconds", "n", 3600, 1)).scalar()
+    values = {
+        "total_conversations": conv["total"],
+        "resolution_pct": pct(conv["resolved"], conv["total"]),
+        "csat": csat,
+        "positive_pct": pct(answers["positive"], answers["positive"] + answers["negative"]),
+        "backlog": conv["backlog"],
+        "tfr_minutes": tfr,
+        "tmr_hours": tmr,
+        "unassigned_pct": pct(conv["unassigned"], conv["total"]),
+        "survey_pct": pct(answers["responses"], conv["total"]),
+    }
+    rules: dict[str, tuple[float | None, str | None]] = {
+        "total_conversations": (None, None),
+        "resolution_pct": (float(th.res_rate_ok), ">"),
+        "csat": (float(th.csat_good), ">"),
+        "positive_pct": (float(tg.positive_pct), ">"),
+        "backlog": (float(tg.backlog), "<"),
+        "tfr_minutes": (float(th.tfr_min), "<"),
+        "tmr_hours": (float(th.tmr_h), "<"),
+        "unassigned_pct": (float(tg.unassigned_pct), "="),
+        "survey_pct": (float(th.survey_rate_ok), ">="),
+    }
+    one = hd.conversations.sparkSession.range(1).select(*[v.cast("double").alias(k) for k, v in values.items()])
+    long = one.unpivot([], list(values), "kpi", "value")
+    target = F.col("target")
+    value = F.col("value")
+    met = None
+    for kpi, (t, op) in rules.items():
+        if op is None:
+            continue
+        test = {">": value > target, "<": value < target, "=": value == target, ">=": value >= target}[op]
+        met = F.when(F.col("kpi") == kpi, test) if met is None else met.when(F.col("kpi") == kpi, test)
+    targets = F.create_map(*[x for k, (t, _) in rules.items() for x in (F.lit(k), F.lit(t).cast("double"))])
+    return long.withColumn("target", targets[F.col("kpi")]).select("kpi", "value", "target", met.alias("met"))
 
 
 def _weighted(mean: str, n: str, divisor: float, places: int) -> Column:

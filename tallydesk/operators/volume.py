@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import bucket_day, decode_status, micros_between, pct, to_zone, weekday_sunday0
+from tallydesk.functions.expressions import bucket_day, decode_status, micros_between, ntz_literal, pct, to_zone, weekday_sunday0
 from tallydesk.operators.scope import in_scope_conversations
 from tallydesk.sources.tables import HelpDesk
 
@@ -268,7 +268,7 @@ def backlog_aging(hd: HelpDesk, as_of: dt.datetime | None = None) -> DataFrame:
     if as_of is None:
         ref = hd.conversations.agg(F.max("updated_at")).scalar()
     else:
-        ref = F.lit(as_of).cast("timestamp_ntz")
+        ref = ntz_literal(as_of)
     age_us = micros_between(F.col("created_at"), ref)
     day_us = 86_400 * 1_000_000
     bucket = (

@@ -4,6 +4,7 @@ write one dataset per result plus a run manifest, and merge event batches by id.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,16 +100,26 @@ JSON_OPTIONS = {
 }
 
 
-def export_results_json(results: dict[str, DataFrame], out_dir: str, run_id: str | None = None) -> DataFrame:
+def export_results_json(
+    results: dict[str, DataFrame], out_dir: str, run_id: str | None = None, parallelism: int = 4
+) -> DataFrame:
     """Write each result as a new JSON-lines version under ``<out_dir>/<name>/``.
 
-    Returns one row per result with the number of records read back from
-    what was written, read with the result's own schema.
+    The results are independent, so up to ``parallelism`` of them are written
+    at once as concurrent Spark jobs; small results then fill executors that a
+    large one leaves idle. Returns one row per result with the number of
+    records read back from what was written, read with the result's own schema.
     """
     run_id = run_id or new_run_id()
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, DataFrame]:
+        name, df = item
+        return name, write_version(df, f"{out_dir.rstrip('/')}/{name}", run_id, "json", **JSON_OPTIONS), df
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        written = list(pool.map(write, results.items()))
     counts = []
-    for name, df in results.items():
-        path = write_version(df, f"{out_dir.rstrip('/')}/{name}", run_id, "json", **JSON_OPTIONS)
+    for name, path, df in written:
         back = df.sparkSession.read.schema(df.schema).options(**JSON_OPTIONS).json(path)
         counts.append(back.agg(F.count(F.lit(1)).alias("rows_read_back")).select(F.lit(name).alias("result"), "rows_read_back"))
     return reduce(DataFrame.unionByName, counts)

@@ -135,19 +135,7 @@ def test_reply_before_its_conversation_keeps_a_negative_delay(spark):
 def test_backlog_rollup_and_kpis(hd):
     totals = volume.status_totals(hd)
     assert rows(volume.backlog(totals)) == sorted([("open", 1), ("snoozed", 1), ("7", 1), (None, 3)], key=_key)
-    card = kpis.kpi_scorecard(
-        totals,
-        volume.resolution_rate(totals),
-        satisfaction.overall_csat(satisfaction.daily_agent_csat(hd)),
-        satisfaction.csat_polarity(satisfaction.csat_distribution(hd)),
-        volume.backlog(totals),
-        service_times.overall_service_times(
-            service_times.daily_first_response(scope.first_response_detail(hd)), service_times.daily_resolution_time(hd)
-        ),
-        volume.unassigned_rate(hd),
-        satisfaction.survey_response_rate(satisfaction.csat_distribution(hd), totals),
-        fx.CONFIG,
-    )
+    card = kpis.kpi_scorecard(hd)
     got = {r["kpi"]: (r["value"], r["met"]) for r in card.collect()}
     assert got["total_conversations"] == (5.0, None)
     assert got["resolution_pct"] == (40.0, False)
