@@ -192,3 +192,133 @@ def team_scorecard(hd: HelpDesk, first_responses: DataFrame) -> DataFrame:
         round_half_up(F.col("_tfr") / 60, 1).alias("tfr_minutes"),
         F.round(F.col("_csat"), 2).cast("double").alias("csat"),
     )
+
+
+# Reference SQL over the daily tables, for DuckDB.
+_SCOPE = "NOT list_contains(string_split(coalesce(c.cached_label_list, ''), ','), 'finalizar-silencioso')"
+DAILY_TABLES_CTE = f"""
+a AS (SELECT s.* FROM csat_survey_responses s
+  WHERE NOT EXISTS (SELECT 1 FROM support_conversations c WHERE c.id = s.conversation_id AND NOT ({_SCOPE}))),
+e AS (SELECT e.* FROM reporting_events e
+  WHERE e.name = 'conversation_resolved' AND e.user_id IS DISTINCT FROM 1
+    AND NOT EXISTS (SELECT 1 FROM support_conversations c WHERE c.id = e.conversation_id AND NOT ({_SCOPE}))),
+m AS (SELECT m.conversation_id, m.created_at, m.sender_id,
+             row_number() OVER (PARTITION BY m.conversation_id ORDER BY m.created_at, m.id) AS rn
+      FROM messages m WHERE m.message_type = 1 AND m.sender_id IN (SELECT id FROM users WHERE id <> 1)),
+f AS (SELECT c.id AS conversation_id, CAST(c.created_at AS DATE) AS day, m.sender_id AS responder_id,
+             u.name AS responder, date_diff('microsecond', c.created_at, m.created_at) / 1e6 AS first_response_seconds
+      FROM support_conversations c JOIN m ON m.conversation_id = c.id AND m.rn = 1
+      LEFT JOIN users u ON u.id = m.sender_id WHERE {_SCOPE}),
+vol AS (SELECT CAST(c.created_at AS DATE) AS day, coalesce(u.name, 'Nao atribuido') AS agent,
+               count(*) AS total, count(*) FILTER (WHERE c.status = 1) AS resolved
+        FROM support_conversations c LEFT JOIN users u ON u.id = c.assignee_id
+        WHERE {_SCOPE} AND c.assignee_id IS DISTINCT FROM 1 GROUP BY 1, 2),
+sat AS (SELECT CAST(a.created_at AS DATE) AS day, coalesce(u.name, 'N/A') AS agent,
+               round(avg(a.rating)::DECIMAL(28,9), 2) AS m, count(*) AS n
+        FROM a LEFT JOIN users u ON u.id = a.assigned_agent_id GROUP BY 1, 2),
+tmr AS (SELECT CAST(e.created_at AS DATE) AS day, coalesce(u.name, 'N/A') AS agent,
+               round(avg(e.value::DECIMAL(28,9))::DECIMAL(28,9), 0) AS m, count(*) AS n
+        FROM e LEFT JOIN users u ON u.id = e.user_id GROUP BY 1, 2),
+tfr AS (SELECT day, coalesce(responder, 'N/A') AS agent,
+               round(avg(first_response_seconds::DECIMAL(28,9))::DECIMAL(28,9), 0) AS m, count(*) AS n
+        FROM f GROUP BY day, responder),
+tot AS (SELECT count(*) AS t FROM support_conversations c WHERE {_SCOPE})"""
+
+
+def _wsql(table: str, divisor: int, places: int, keys: str = "agent") -> str:
+    return f"""SELECT {keys}, round((sum(m * n) FILTER (WHERE m IS NOT NULL)
+                   / sum(n) FILTER (WHERE m IS NOT NULL) / {divisor})::DECIMAL(28,9), {places})::DOUBLE AS x
+    FROM {table} GROUP BY {keys}"""
+
+
+SCORECARD_CTE = f"""{DAILY_TABLES_CTE},
+v AS (SELECT agent, sum(total) AS conversations FROM vol GROUP BY 1),
+w_tfr AS ({_wsql('tfr', 60, 1)}), w_tmr AS ({_wsql('tmr', 3600, 1)}), w_sat AS ({_wsql('sat', 1, 2)}),
+card AS (
+  SELECT v.agent, v.conversations::BIGINT AS conversations,
+         round((100.0 * v.conversations / tot.t)::DECIMAL(28,9), 1)::DOUBLE AS share_pct,
+         CASE WHEN v.agent <> 'Nao atribuido' THEN w_tfr.x END AS tfr_minutes,
+         CASE WHEN v.agent <> 'Nao atribuido' THEN w_tmr.x END AS tmr_hours,
+         CASE WHEN v.agent <> 'Nao atribuido' THEN w_sat.x END AS csat
+  FROM v CROSS JOIN tot LEFT JOIN w_tfr USING (agent) LEFT JOIN w_tmr USING (agent) LEFT JOIN w_sat USING (agent))"""
+
+AGENT_SCORECARD_SQL = f"""
+WITH {SCORECARD_CTE}
+SELECT * FROM card ORDER BY conversations DESC, agent
+"""
+
+SLA_BREACHES_SQL = f"""
+WITH {SCORECARD_CTE}
+SELECT agent, tmr_hours, 24.0::DOUBLE AS target_hours,
+       round((100 * (tmr_hours::DECIMAL(28,9) / 24 - 1))::DECIMAL(28,9), 1)::DOUBLE AS excess_pct
+FROM card WHERE tmr_hours > 24 ORDER BY excess_pct DESC, agent
+"""
+
+BREACH_EXPOSURE_SQL = f"""
+WITH {SCORECARD_CTE}
+SELECT count(*)::BIGINT AS agents, coalesce(sum(conversations), 0)::BIGINT AS conversations,
+       CASE WHEN max(tot.t) = 0 THEN NULL
+            ELSE round((100.0 * coalesce(sum(conversations), 0) / max(tot.t))::DECIMAL(28,9), 1)::DOUBLE END AS pct
+FROM tot LEFT JOIN card ON card.tmr_hours > 24
+"""
+
+AGENT_SLA_RATING_SQL = f"""
+WITH {SCORECARD_CTE},
+b AS (SELECT agent, csat,
+        CASE WHEN tmr_hours IS NULL THEN NULL WHEN tmr_hours < 18 THEN 'ok' WHEN tmr_hours < 24 THEN 'warning'
+             WHEN tmr_hours < 36 THEN 'breach' ELSE 'critical' END AS tmr_band,
+        CASE WHEN tfr_minutes IS NULL THEN NULL WHEN tfr_minutes < 15 THEN 'ok' WHEN tfr_minutes < 30 THEN 'warning'
+             ELSE 'breach' END AS tfr_band,
+        CASE WHEN csat IS NULL THEN NULL WHEN csat >= 4.8 THEN 'excellent' WHEN csat > 4.5 THEN 'good'
+             ELSE 'low' END AS csat_band
+      FROM card)
+SELECT agent, tmr_band, tfr_band, csat_band,
+       CASE WHEN agent = 'Nao atribuido' THEN 'review'
+            WHEN tmr_band IN ('breach', 'critical') OR tfr_band = 'breach' OR csat_band = 'low' THEN 'attention'
+            WHEN csat = 5.0 THEN 'exemplary' WHEN tmr_band = 'ok' THEN 'excellent' ELSE 'good' END AS verdict
+FROM b
+"""
+
+AGENT_HIGHLIGHTS_SQL = f"""
+WITH {SCORECARD_CTE},
+n AS (SELECT * FROM card WHERE agent <> 'Nao atribuido')
+SELECT (SELECT agent FROM n ORDER BY conversations DESC, agent LIMIT 1) AS top_volume_agent,
+       (SELECT agent FROM n WHERE tmr_hours IS NOT NULL ORDER BY tmr_hours, agent LIMIT 1) AS fastest_resolver,
+       (SELECT min(csat) FROM n) AS min_csat,
+       (SELECT count(*) FILTER (WHERE tfr_minutes < 1) FROM n)::BIGINT AS sub_minute_agents,
+       (SELECT count(*) FROM n)::BIGINT AS agents
+"""
+
+MONTHLY_AGENT_SCORECARD_SQL = f"""
+WITH {DAILY_TABLES_CTE},
+mv AS (SELECT date_trunc('month', CAST(created_at AS DATE))::DATE AS month, count(*) AS mn
+       FROM support_conversations c WHERE {_SCOPE} GROUP BY 1),
+v AS (SELECT date_trunc('month', day)::DATE AS month, agent, sum(total) AS conversations FROM vol GROUP BY 1, 2),
+tfr2 AS (SELECT date_trunc('month', day)::DATE AS month, * EXCLUDE (day) FROM tfr),
+tmr2 AS (SELECT date_trunc('month', day)::DATE AS month, * EXCLUDE (day) FROM tmr),
+sat2 AS (SELECT date_trunc('month', day)::DATE AS month, * EXCLUDE (day) FROM sat),
+w_tfr AS ({_wsql('tfr2', 60, 1, 'month, agent')}), w_tmr AS ({_wsql('tmr2', 3600, 1, 'month, agent')}),
+w_sat AS ({_wsql('sat2', 1, 2, 'month, agent')})
+SELECT v.month, v.agent, v.conversations::BIGINT AS conversations,
+       round((100.0 * v.conversations / mv.mn)::DECIMAL(28,9), 1)::DOUBLE AS share_pct,
+       CASE WHEN v.agent <> 'Nao atribuido' THEN w_tfr.x END AS tfr_minutes,
+       CASE WHEN v.agent <> 'Nao atribuido' THEN w_tmr.x END AS tmr_hours,
+       CASE WHEN v.agent <> 'Nao atribuido' THEN w_sat.x END AS csat
+FROM v LEFT JOIN mv USING (month) LEFT JOIN w_tfr USING (month, agent) LEFT JOIN w_tmr USING (month, agent)
+LEFT JOIN w_sat USING (month, agent)
+"""
+
+TEAM_SCORECARD_SQL = f"""
+WITH {DAILY_TABLES_CTE},
+ct AS (SELECT c.id, c.status, coalesce(t.name, 'Sem equipe') AS team
+       FROM support_conversations c LEFT JOIN teams t ON t.id = c.team_id WHERE {_SCOPE}),
+v AS (SELECT ct.team, count(*) AS conversations, count(*) FILTER (WHERE ct.status = 1) AS resolved,
+             avg(f.first_response_seconds::DECIMAL(28,9)) AS tfr
+      FROM ct LEFT JOIN f ON f.conversation_id = ct.id GROUP BY 1),
+s AS (SELECT ct.team, avg(s.rating) AS csat FROM csat_survey_responses s JOIN ct ON ct.id = s.conversation_id GROUP BY 1)
+SELECT v.team, v.conversations::BIGINT AS conversations,
+       round((100.0 * v.resolved / v.conversations)::DECIMAL(28,9), 1)::DOUBLE AS resolved_pct,
+       round((v.tfr / 60)::DECIMAL(28,9), 1)::DOUBLE AS tfr_minutes,
+       round(s.csat::DECIMAL(28,9), 2)::DOUBLE AS csat
+FROM v LEFT JOIN s USING (team)
+"""

@@ -164,3 +164,71 @@ def period_summary(
         _weighted("_tmr_m", "_tmr_n", 3600, 1).alias("tmr_hours"),
     )
 
+
+
+# Reference SQL, for DuckDB.
+def _daily_tables_cte() -> str:
+    from tallydesk.operators.agents import DAILY_TABLES_CTE
+
+    return DAILY_TABLES_CTE
+
+
+def _weighted_sql(table: str, divisor: int, places: int, where: str = "TRUE") -> str:
+    return f"""(SELECT round((sum(m * n) FILTER (WHERE m IS NOT NULL)
+                    / sum(n) FILTER (WHERE m IS NOT NULL) / {divisor})::DECIMAL(28,9), {places})::DOUBLE
+             FROM {table} WHERE {where})"""
+
+
+DAILY_KPI_SERIES_SQL = f"""
+WITH {_daily_tables_cte()},
+days AS (SELECT day FROM vol UNION SELECT day FROM sat UNION SELECT day FROM tmr UNION SELECT day FROM tfr),
+v AS (SELECT day, sum(total) AS t, sum(resolved) AS r FROM vol GROUP BY 1)
+SELECT d.day, coalesce(v.t, 0)::BIGINT AS conversations, coalesce(v.r, 0)::BIGINT AS resolved,
+       {_weighted_sql('sat', 1, 2, 'sat.day = d.day')} AS csat,
+       {_weighted_sql('tfr', 60, 1, 'tfr.day = d.day')} AS tfr_minutes,
+       {_weighted_sql('tmr', 3600, 1, 'tmr.day = d.day')} AS tmr_hours
+FROM days d LEFT JOIN v USING (day)
+"""
+
+PERIOD_SUMMARY_SQL = f"""
+WITH {_daily_tables_cte()}
+SELECT (SELECT coalesce(sum(total), 0) FROM vol)::BIGINT AS total,
+       (SELECT coalesce(sum(resolved), 0) FROM vol)::BIGINT AS resolved,
+       {_weighted_sql('sat', 1, 2)} AS csat,
+       {_weighted_sql('tfr', 60, 1)} AS tfr_minutes,
+       {_weighted_sql('tmr', 3600, 1)} AS tmr_hours
+"""
+
+KPI_SCORECARD_SQL = f"""
+WITH {_daily_tables_cte()},
+cs AS (SELECT count(*) AS total, count(*) FILTER (WHERE status = 1) AS resolved,
+              count(*) FILTER (WHERE status IS DISTINCT FROM 1) AS backlog,
+              count(*) FILTER (WHERE assignee_id IS NULL) AS unassigned
+       FROM support_conversations c
+       WHERE NOT list_contains(string_split(coalesce(c.cached_label_list, ''), ','), 'finalizar-silencioso')),
+an AS (SELECT count(*) AS responses, count(*) FILTER (WHERE rating >= 4) AS positive,
+              count(*) FILTER (WHERE rating <= 3) AS negative FROM a),
+v AS (SELECT cs.total::DOUBLE AS total_conversations,
+             CASE WHEN cs.total > 0 THEN round((100.0 * cs.resolved / cs.total)::DECIMAL(28,9), 1)::DOUBLE END
+               AS resolution_pct,
+             coalesce({_weighted_sql('sat', 1, 2)}, 0)::DOUBLE AS csat,
+             CASE WHEN an.positive + an.negative > 0
+                  THEN round((100.0 * an.positive / (an.positive + an.negative))::DECIMAL(28,9), 1)::DOUBLE END
+               AS positive_pct,
+             cs.backlog::DOUBLE AS backlog,
+             {_weighted_sql('tfr', 60, 1)} AS tfr_minutes,
+             {_weighted_sql('tmr', 3600, 1)} AS tmr_hours,
+             CASE WHEN cs.total > 0 THEN round((100.0 * cs.unassigned / cs.total)::DECIMAL(28,9), 1)::DOUBLE END
+               AS unassigned_pct,
+             CASE WHEN cs.total > 0 THEN round((100.0 * an.responses / cs.total)::DECIMAL(28,9), 1)::DOUBLE END
+               AS survey_pct
+      FROM cs, an),
+l AS (UNPIVOT v ON COLUMNS(*) INTO NAME kpi VALUE value),
+t(kpi, target, op) AS (VALUES ('total_conversations', NULL, NULL), ('resolution_pct', 95.0, '>'),
+      ('csat', 4.5, '>'), ('positive_pct', 90.0, '>'), ('backlog', 50.0, '<'), ('tfr_minutes', 30.0, '<'),
+      ('tmr_hours', 24.0, '<'), ('unassigned_pct', 0.0, '='), ('survey_pct', 15.0, '>='))
+SELECT t.kpi, l.value::DOUBLE AS value, t.target::DOUBLE AS target,
+       CASE t.op WHEN '>' THEN l.value > t.target WHEN '<' THEN l.value < t.target
+                 WHEN '=' THEN l.value = t.target WHEN '>=' THEN l.value >= t.target END AS met
+FROM t LEFT JOIN l USING (kpi)
+"""

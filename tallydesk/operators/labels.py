@@ -131,3 +131,25 @@ def label_heavy_hitters(daily_labels: DataFrame, share: float = 0.01) -> DataFra
     everything = daily_labels.agg(F.sum("n")).scalar()
     totals = label_totals(daily_labels)
     return totals.filter(F.col("n").cast(EXACT) >= everything.cast(EXACT) * F.lit(share)).select("label", "n")
+
+
+_LABEL_SET_CTE = f"""ls AS (SELECT DISTINCT c.id, trim(t.tok, ' ') AS label
+  FROM support_conversations c, unnest(string_split(c.cached_label_list, ',')) AS t(tok)
+  WHERE {_SCOPE} AND c.cached_label_list IS NOT NULL AND trim(t.tok, ' ') <> '')"""
+
+LABEL_SERVICE_TIMES_SQL = f"""
+WITH {_LABEL_SET_CTE},
+m AS (SELECT m.conversation_id, m.created_at,
+             row_number() OVER (PARTITION BY m.conversation_id ORDER BY m.created_at, m.id) AS rn
+      FROM messages m WHERE m.message_type = 1 AND m.sender_id IN (SELECT id FROM users WHERE id <> 1)),
+f AS (SELECT c.id, date_diff('microsecond', c.created_at, m.created_at) / 1e6 AS s
+      FROM support_conversations c JOIN m ON m.conversation_id = c.id AND m.rn = 1)
+SELECT ls.label, count(*)::BIGINT AS conversations, count(f.s)::BIGINT AS answered,
+       round(avg(f.s::DECIMAL(28,9))::DECIMAL(28,9), 0)::DOUBLE AS avg_first_response_seconds
+FROM ls LEFT JOIN f ON f.id = ls.id GROUP BY 1
+"""
+
+APPROX_LABEL_HEAVY_HITTERS_SQL = f"""
+WITH {_USES_CTE}, t AS (SELECT label, count(*) AS n FROM u GROUP BY 1)
+SELECT label, n::BIGINT AS n FROM t WHERE n >= 0.01 * (SELECT sum(n) FROM t)
+"""

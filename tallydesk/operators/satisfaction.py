@@ -301,3 +301,20 @@ SELECT c.assignee_id, coalesce(u.name, 'Nao atribuido') AS agent, count(*)::BIGI
        round((100.0 * count(*) FILTER (WHERE answered) / count(*))::DECIMAL(28,9), 1)::DOUBLE AS pct
 FROM c LEFT JOIN users u ON u.id = c.assignee_id GROUP BY 1, 2
 """
+
+
+MONTHLY_CSAT_SQL = f"""
+WITH {_ANSWERS_CTE},
+d AS (SELECT CAST(a.created_at AS DATE) AS day, coalesce(u.name, 'N/A') AS agent,
+             round(avg(a.rating)::DECIMAL(28,9), 2) AS m, count(*) AS n
+      FROM a LEFT JOIN users u ON u.id = a.assigned_agent_id GROUP BY 1, 2),
+mo AS (SELECT date_trunc('month', day)::DATE AS month,
+              round((sum(m * n) FILTER (WHERE m IS NOT NULL) / sum(n) FILTER (WHERE m IS NOT NULL))::DECIMAL(28,9), 2)
+                ::DOUBLE AS avg_rating,
+              sum(n)::BIGINT AS n
+       FROM d GROUP BY 1)
+SELECT month, avg_rating, n,
+       round((avg_rating - lag(avg_rating) OVER (ORDER BY month))::DECIMAL(28,9), 2)::DOUBLE AS change,
+       coalesce(avg_rating = min(avg_rating) OVER (), FALSE) AS is_lowest
+FROM mo
+"""

@@ -266,3 +266,16 @@ SELECT conversation_id, count(*)::BIGINT AS total,
        min(created_at) AS first_at, max(created_at) AS last_at
 FROM messages GROUP BY 1
 """
+
+
+OVERALL_SERVICE_TIMES_SQL = f"""
+WITH {_RESOLUTION_CTE}, {_FIRST_CTE},
+tmr AS (SELECT round(avg(e.value::DECIMAL(28,9))::DECIMAL(28,9), 0) AS m, count(*) AS n
+        FROM e LEFT JOIN users u ON u.id = e.user_id GROUP BY CAST(e.created_at AS DATE), coalesce(u.name, 'N/A')),
+tfr AS (SELECT round(avg(first_response_seconds::DECIMAL(28,9))::DECIMAL(28,9), 0) AS m, count(*) AS n
+        FROM f GROUP BY day, responder)
+SELECT (SELECT round((sum(m * n) FILTER (WHERE m IS NOT NULL) / sum(n) FILTER (WHERE m IS NOT NULL) / 60)
+                     ::DECIMAL(28,9), 1)::DOUBLE FROM tfr) AS tfr_minutes,
+       (SELECT round((sum(m * n) FILTER (WHERE m IS NOT NULL) / sum(n) FILTER (WHERE m IS NOT NULL) / 3600)
+                     ::DECIMAL(28,9), 1)::DOUBLE FROM tmr) AS tmr_hours
+"""

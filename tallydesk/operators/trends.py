@@ -65,3 +65,44 @@ def demand_bands(profile: DataFrame, idle_below: int = 10, peak_factor: float =
         .agg(F.min("hour").alias("from_hour"), F.max("hour").alias("to_hour"), F.sum("n").cast("bigint").alias("n"))
         .select("band", "from_hour", "to_hour", "n")
     )
+
+
+# Reference SQL, for DuckDB.
+_HOURLY_CTE = """h AS (SELECT CAST(created_at AS DATE) AS day, hour(created_at) AS hour,
+                  dayofweek(CAST(created_at AS DATE)) AS dow, count(*) AS n
+           FROM support_conversations
+           WHERE NOT list_contains(string_split(coalesce(cached_label_list, ''), ','), 'finalizar-silencioso')
+           GROUP BY 1, 2, 3)"""
+
+MONTHLY_VOLUME_SQL = f"""
+WITH {_HOURLY_CTE}, mo AS (SELECT date_trunc('month', day)::DATE AS month, sum(n) AS n FROM h GROUP BY 1)
+SELECT month, n::BIGINT AS n, row_number() OVER (ORDER BY n DESC, month)::INT AS rank FROM mo
+"""
+
+VOLUME_GROWTH_SQL = f"""
+WITH {_HOURLY_CTE}, mo AS (SELECT date_trunc('month', day)::DATE AS month, sum(n) AS n FROM h GROUP BY 1)
+SELECT month, n::BIGINT AS n,
+       round((100 * (n::DECIMAL(28,9) / first_value(n) OVER (ORDER BY month) - 1))::DECIMAL(28,9), 1)::DOUBLE
+         AS growth_pct
+FROM mo
+"""
+
+HOURLY_PROFILE_SQL = f"""
+WITH {_HOURLY_CTE}, t AS (SELECT hour, sum(n) AS n FROM h GROUP BY 1)
+SELECT hour::INT AS hour, n::BIGINT AS n, row_number() OVER (ORDER BY n DESC, hour)::INT AS rank FROM t
+"""
+
+WEEKDAY_PROFILE_SQL = f"""
+WITH {_HOURLY_CTE}, t AS (SELECT dow, sum(n) AS n FROM h GROUP BY 1)
+SELECT dow::INT AS dow, n::BIGINT AS n, row_number() OVER (ORDER BY n DESC, dow)::INT AS rank FROM t
+"""
+
+DEMAND_BANDS_SQL = f"""
+WITH {_HOURLY_CTE},
+t AS (SELECT hour, sum(n) AS n FROM h GROUP BY 1),
+full_day AS (SELECT g.hour::INT AS hour, coalesce(t.n, 0) AS n FROM range(24) g(hour) LEFT JOIN t ON t.hour = g.hour),
+b AS (SELECT hour, n, CASE WHEN n::DECIMAL(28,9) >= 2.0 * (sum(n) OVER ())::DECIMAL(28,9) / 24 AND n > 0 THEN 'peak'
+                           WHEN n < 10 THEN 'idle' END AS band FROM full_day),
+r AS (SELECT *, hour - row_number() OVER (PARTITION BY band ORDER BY hour) AS grp FROM b WHERE band IS NOT NULL)
+SELECT band, min(hour)::INT AS from_hour, max(hour)::INT AS to_hour, sum(n)::BIGINT AS n FROM r GROUP BY band, grp
+"""

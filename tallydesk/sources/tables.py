@@ -202,3 +202,9 @@ def jdbc_help_desk(
         },
         config,
     )
+
+
+CONFORM_CSAT_SCHEMA_SQL = """
+SELECT id, conversation_id, contact_id, assigned_agent_id, rating, feedback_message, created_at
+FROM csat_survey_responses
+"""

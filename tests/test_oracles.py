@@ -5,19 +5,26 @@ from __future__ import annotations
 import pytest
 
 from tallydesk import jobs
-from tallydesk.operators import directory, labels, satisfaction, service_times, volume
+from tallydesk.operators import agents, directory, kpis, labels, satisfaction, service_times, trends, volume
+from tallydesk.sources import tables
 from tests.compare import assert_same
 from tests.conftest import duck_connect
 
-ORDERED = {"csat_responses", "negative_feedback", "agent_directory", "team_volume", "csat_distribution"}
+ORDERED = {
+    "csat_responses", "negative_feedback", "agent_directory", "team_volume", "csat_distribution",
+    "agent_scorecard", "sla_breaches",
+}
 
 
 def _pairs():
     out = []
-    for mod in (volume, satisfaction, labels, service_times, directory):
+    for mod in (volume, satisfaction, labels, service_times, directory, agents, trends, kpis, tables):
         for const in sorted(dir(mod)):
-            if const.endswith("_SQL"):
-                out.append((const[: -len("_SQL")].lower(), getattr(mod, const)))
+            name = const[: -len("_SQL")].lower()
+            if const.endswith("_SQL") and hasattr(jobs, name):
+                out.append((name, getattr(mod, const)))
+            elif const.endswith("_SQL") and hasattr(jobs, name + "_job"):
+                out.append((name + "_job", getattr(mod, const)))
     return out
 
 
