@@ -27,7 +27,8 @@ from tallydesk.operators import (
     volume,
 )
 from tallydesk.plans import snapshot, storage
-from tallydesk.sources.tables import HelpDesk, conform_csat_schema, read_help_desk
+from tallydesk.sources import tables as source_tables
+from tallydesk.sources.tables import HelpDesk, read_help_desk
 
 
 def _hd(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> HelpDesk:
@@ -139,10 +140,10 @@ def survey_coverage_by_agent(spark: SparkSession, source_dir: str) -> DataFrame:
     return satisfaction.survey_coverage_by_agent(_hd(spark, source_dir))
 
 
-def conform_csat_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def conform_csat_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Survey answers of an export in the current shape, comment column added when absent."""
     raw = spark.read.parquet(f"{source_dir.rstrip('/')}/csat_survey_responses.parquet")
-    return conform_csat_schema(raw)
+    return source_tables.conform_csat_schema(raw)
 
 
 # Service times ---------------------------------------------------------------------

@@ -23,8 +23,6 @@ def _pairs():
             name = const[: -len("_SQL")].lower()
             if const.endswith("_SQL") and hasattr(jobs, name):
                 out.append((name, getattr(mod, const)))
-            elif const.endswith("_SQL") and hasattr(jobs, name + "_job"):
-                out.append((name + "_job", getattr(mod, const)))
     return out
 
 
