@@ -64,6 +64,19 @@ def exact_mean(value: Column) -> Column:
     return F.avg(value.cast(EXACT))
 
 
+def mean_parts(value: Column, prefix: str) -> list[Column]:
+    """Partial aggregates of a mean: decimal sum and count of the non-NULL values."""
+    return [
+        F.sum(value.cast(EXACT)).alias(f"{prefix}_sum"),
+        F.count(value).alias(f"{prefix}_n"),
+    ]
+
+
+def merged_mean(prefix: str) -> Column:
+    """Aggregate that merges :func:`mean_parts` rows into the exact mean; NULL when no value."""
+    return F.try_divide(F.sum(f"{prefix}_sum"), F.sum(f"{prefix}_n").cast(COUNT_DEC))
+
+
 def weighted_mean(mean: Column, n: Column) -> Column:
     """Aggregate: ``sum(mean * n) / sum(n)`` over rows whose mean is not NULL; NULL when none."""
     has = mean.isNotNull()

@@ -127,6 +127,7 @@ def source_quality_report(hd: HelpDesk) -> DataFrame:
             F.count(F.lit(1)).alias("_rows"),
         )
     )
+    # Whole rows are compared, so a repeated id carrying different values is not counted as a copy.
     distinct_events = ev.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
     repeated = event_checks.select(
         "event_null_conversation",

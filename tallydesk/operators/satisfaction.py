@@ -9,6 +9,8 @@ from tallydesk.functions.expressions import (
     EXACT,
     bucket_day,
     exact_mean,
+    mean_parts,
+    merged_mean,
     pct,
     round_half_up,
     to_zone,
@@ -37,12 +39,22 @@ def _rated_agent(hd: HelpDesk, answers: DataFrame) -> DataFrame:
 
 
 def daily_agent_csat(hd: HelpDesk) -> DataFrame:
-    """Mean rating (2 places) and answer count per UTC answer day and rated agent; the system user is kept."""
-    answers = in_scope_answers(hd).select("assigned_agent_id", "rating", "created_at")
+    """Mean rating (2 places) and answer count per UTC answer day and rated agent; the system user is kept.
+
+    Ratings are summed per day and agent id before the name lookup, and the
+    exact mean is formed after merging namesakes.
+    """
+    cfg = hd.config
+    per_id = (
+        in_scope_answers(hd)
+        .groupBy(bucket_day(F.col("created_at"), cfg.bucket_tz).alias("day"), "assigned_agent_id")
+        .agg(*mean_parts(F.col("rating"), "_r"), F.count(F.lit(1)).alias("_rows"))
+    )
+    names = hd.lookup("users").select(F.col("id").alias("assigned_agent_id"), F.col("name").alias("_agent"))
     return (
-        _rated_agent(hd, answers)
-        .groupBy(bucket_day(F.col("created_at"), hd.config.bucket_tz).alias("day"), "agent")
-        .agg(F.round(exact_mean(F.col("rating")), 2).cast("double").alias("avg_rating"), F.count(F.lit(1)).alias("n"))
+        per_id.join(names, "assigned_agent_id", "left")
+        .groupBy("day", F.coalesce(F.col("_agent"), F.lit(cfg.unknown_agent_name)).alias("agent"))
+        .agg(F.round(merged_mean("_r"), 2).cast("double").alias("avg_rating"), F.sum("_rows").cast("bigint").alias("n"))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import bucket_day, exact_mean, round_half_up, weighted_mean
+from tallydesk.functions.expressions import bucket_day, exact_mean, mean_parts, merged_mean, round_half_up, weighted_mean
 from tallydesk.operators.scope import first_outgoing_message, in_scope_conversations, keep_in_scope
 from tallydesk.sources.tables import HelpDesk
 
@@ -30,11 +30,25 @@ def resolution_events(hd: HelpDesk) -> DataFrame:
 
 
 def daily_resolution_time(hd: HelpDesk) -> DataFrame:
-    """Mean resolution time (0 places) and event count per UTC event day and credited agent."""
+    """Mean resolution time (0 places) and event count per UTC event day and credited agent.
+
+    Values are summed per day and user id before the name lookup, so the
+    join sees a few rows per agent and day.
+    """
+    cfg = hd.config
+    events = hd.events.filter(
+        (F.col("name") == RESOLVED) & ~F.col("user_id").eqNullSafe(cfg.system_user_id)
+    ).select("conversation_id", "user_id", "value", "created_at")
+    per_id = (
+        keep_in_scope(events, hd)
+        .groupBy(bucket_day(F.col("created_at"), cfg.bucket_tz).alias("day"), "user_id")
+        .agg(*mean_parts(F.col("value"), "_v"), F.count(F.lit(1)).alias("_rows"))
+    )
+    names = hd.lookup("users").select(F.col("id").alias("user_id"), F.col("name").alias("_agent"))
     return (
-        resolution_events(hd)
-        .groupBy(bucket_day(F.col("created_at"), hd.config.bucket_tz).alias("day"), "agent")
-        .agg(F.round(exact_mean(F.col("value")), 0).cast("double").alias("avg_seconds"), F.count(F.lit(1)).alias("n"))
+        per_id.join(names, "user_id", "left")
+        .groupBy("day", F.coalesce(F.col("_agent"), F.lit(cfg.unknown_agent_name)).alias("agent"))
+        .agg(F.round(merged_mean("_v"), 0).cast("double").alias("avg_seconds"), F.sum("_rows").cast("bigint").alias("n"))
         .select("day", "agent", F.lit(RESOLVED).alias("event"), "avg_seconds", "n")
     )
 

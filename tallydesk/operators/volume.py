@@ -17,19 +17,22 @@ def daily_agent_volume(hd: HelpDesk) -> DataFrame:
 
     The system user's conversations are left out; unassigned ones stay. Agents
     are keyed by name, so namesakes share a row and every unknown or nameless
-    assignee shares the unassigned placeholder.
+    assignee shares the unassigned placeholder. Counts are taken per day and
+    assignee id first, so the name lookup joins a few rows per agent and day,
+    never the conversations themselves.
     """
     cfg = hd.config
-    conv = in_scope_conversations(hd).filter(~F.col("assignee_id").eqNullSafe(cfg.system_user_id))
+    per_id = (
+        in_scope_conversations(hd)
+        .filter(~F.col("assignee_id").eqNullSafe(cfg.system_user_id))
+        .groupBy(bucket_day(F.col("created_at"), cfg.bucket_tz).alias("day"), "assignee_id")
+        .agg(F.count(F.lit(1)).alias("_total"), F.count_if(F.col("status") == 1).alias("_resolved"))
+    )
     names = hd.lookup("users").select(F.col("id").alias("assignee_id"), F.col("name").alias("_name"))
     return (
-        conv.select("assignee_id", "created_at", "status")
-        .join(names, "assignee_id", "left")
-        .groupBy(
-            bucket_day(F.col("created_at"), cfg.bucket_tz).alias("day"),
-            F.coalesce(F.col("_name"), F.lit(cfg.unassigned_name)).alias("agent"),
-        )
-        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == 1).alias("resolved"))
+        per_id.join(names, "assignee_id", "left")
+        .groupBy("day", F.coalesce(F.col("_name"), F.lit(cfg.unassigned_name)).alias("agent"))
+        .agg(F.sum("_total").cast("bigint").alias("total"), F.sum("_resolved").cast("bigint").alias("resolved"))
     )
 
 
