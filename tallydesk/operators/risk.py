@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.operators.scope import first_response_detail, in_scope_conversations, keep_in_scope
 from tallydesk.operators.service_times import conversation_message_stats
+from tallydesk.plans.storage import shared_work_dir
 from tallydesk.sources.tables import HelpDesk
 
 FEATURES = [
@@ -93,16 +94,23 @@ def csat_risk_model(hd: HelpDesk, max_low: int = 3) -> DataFrame:
     """Score resolved in-scope conversations for the risk of a low rating.
 
     Output: ``conversation_id, risk`` (probability of a rating at or below
-    ``max_low``) and ``answered``/``low`` showing the survey outcome where one exists.
+    ``max_low``) and ``answered``/``low`` showing the survey outcome where one
+    exists. Without answers the risk is NULL; when every answer falls on one
+    side the risk is that observed rate.
     """
-    feats = conversation_features(hd)
-    labels = survey_labels(hd, max_low)
+    # Features feed the scaler fit, every optimiser pass and the scoring, so
+    # they are computed once and checkpointed to the shared folder.
+    shared_work_dir(hd.conversations.sparkSession)
+    feats = conversation_features(hd).checkpoint()
+    labels = survey_labels(hd, max_low).checkpoint()
     training = feats.join(labels, "conversation_id")
-    model = train_risk_model(training)
-    scored = model.transform(feats.filter(F.col("status") == 1).join(labels, "conversation_id", "left"))
-    return scored.select(
-        "conversation_id",
-        vector_to_array("probability")[1].alias("risk"),
-        F.col("low").isNotNull().alias("answered"),
-        F.col("low").cast("boolean").alias("low"),
-    )
+    stats = training.agg(F.count(F.lit(1)).alias("n"), F.sum("low").alias("lows")).first()
+    to_score = feats.filter(F.col("status") == 1).join(labels, "conversation_id", "left")
+    outcome = [F.col("low").isNotNull().alias("answered"), F.col("low").cast("boolean").alias("low")]
+    if stats["n"] == 0:
+        return to_score.select("conversation_id", F.lit(None).cast("double").alias("risk"), *outcome)
+    if stats["lows"] in (0, stats["n"]):
+        rate = float(stats["lows"]) / stats["n"]
+        return to_score.select("conversation_id", F.lit(rate).alias("risk"), *outcome)
+    scored = train_risk_model(training).transform(to_score)
+    return scored.select("conversation_id", vector_to_array("probability")[1].alias("risk"), *outcome)
