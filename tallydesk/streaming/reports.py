@@ -30,6 +30,7 @@ from tallydesk.schemas import CONVERSATIONS, CSAT_RESPONSES, MESSAGES, REPORTING
 from tallydesk.sources.tables import read_table
 from tallydesk.streaming.sink import (
     batch_writer,
+    compact,
     read_appended,
     read_current,
     stream_table,
@@ -322,3 +323,22 @@ def start_event_landing(spark: SparkSession, source_dir: str, paths: StreamPaths
 
 def read_event_landing(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_appended(spark, paths.sink, REPORTING_EVENTS)
+
+
+# Sink layout of each report: row schema and, for update-mode sinks, the key.
+SINK_LAYOUTS: dict[str, tuple[T.StructType, list[str] | None]] = {
+    "message_type_totals": (_TYPE_TOTALS, ["message_type"]),
+    "hourly_arrivals": (_HOURLY, ["day", "hour"]),
+    "daily_label_counts": (_LABELS, ["day", "label"]),
+    "daily_resolution_time": (_RESOLUTION, ["day", "agent"]),
+    "first_response": (_FIRST_STATE, ["conversation_id"]),
+    "bot_first_audit": (_FIRST_STATE, ["conversation_id"]),
+    "negative_feedback_alerts": (_ALERTS, None),
+    "event_landing": (REPORTING_EVENTS, None),
+}
+
+
+def compact_report(spark: SparkSession, report: str, paths: StreamPaths) -> int:
+    """Fold a report's landed micro-batches into a base version; see :func:`tallydesk.streaming.sink.compact`."""
+    schema, keys = SINK_LAYOUTS[report]
+    return compact(spark, paths.sink, schema, keys)

@@ -35,46 +35,80 @@ def batch_writer(sink_dir: str, transform: Callable[[DataFrame], DataFrame] | No
     return write
 
 
-def _batch_paths(spark: SparkSession, sink_dir: str) -> list[str]:
+def _batch_ids_and_paths(spark: SparkSession, sink_dir: str) -> list[tuple[int, str]]:
     fs, root = _fs(spark, sink_dir)
     if not fs.exists(root):
         return []
-    paths = []
+    out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
             target = f"{sink_dir.rstrip('/')}/{name}"
             runs = complete_versions(spark, target)
             if runs:
-                paths.append(f"{target}/run={runs[-1]}")
-    return sorted(paths)
+                out.append((int(name[len("batch="):]), f"{target}/run={runs[-1]}"))
+    return sorted(out)
 
 
-def read_appended(spark: SparkSession, sink_dir: str, schema: T.StructType) -> DataFrame:
-    """Every landed row of an append-mode sink."""
-    paths = _batch_paths(spark, sink_dir)
+def _base(spark: SparkSession, sink_dir: str) -> tuple[int, str | None]:
+    """The newest complete compaction: the last batch it covers and its folder."""
+    runs = complete_versions(spark, f"{sink_dir.rstrip('/')}/base")
+    if not runs:
+        return -1, None
+    upto = int(runs[-1].split("-", 1)[0])
+    return upto, f"{sink_dir.rstrip('/')}/base/run={runs[-1]}"
+
+
+def read_appended_with_batch(spark: SparkSession, sink_dir: str, schema: T.StructType) -> DataFrame:
+    """Landed rows with their batch id: the newest compaction plus every batch after it."""
     full = T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
+    upto, base = _base(spark, sink_dir)
+    paths = [p for b, p in _batch_ids_and_paths(spark, sink_dir) if b > upto]
+    if base is not None:
+        paths = [base] + paths
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(full).parquet(*paths).drop("_batch")
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(*paths)
+
+
+def read_appended(spark: SparkSession, sink_dir: str, schema: T.StructType) -> DataFrame:
+    """Every landed row of an append-mode sink."""
+    return read_appended_with_batch(spark, sink_dir, schema).drop("_batch")
 
 
 def read_current(spark: SparkSession, sink_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The newest row per key of an update-mode sink."""
-    rows = read_appended_with_batch(spark, sink_dir, schema)
+    return read_current_from(read_appended_with_batch(spark, sink_dir, schema), schema, keys)
+
+
+def compact(spark: SparkSession, sink_dir: str, schema: T.StructType, keys: list[str] | None = None) -> int:
+    """Fold the landed batches into a new base version, so later reads skip the batches it covers.
+
+    With ``keys`` (update-mode sinks) the base holds the newest row per key;
+    without them (append-mode sinks) it holds every row. Batches stay in
+    place; readers simply stop reading the ones a base covers. Returns the
+    last batch id covered, or -1 when nothing has landed.
+    """
+    landed = _batch_ids_and_paths(spark, sink_dir)
+    if not landed:
+        return -1
+    upto = landed[-1][0]
+    rows = read_appended_with_batch(spark, sink_dir, schema).filter(F.col("_batch") <= upto)
+    if keys:
+        rows = read_current_from(rows, schema, keys)
+    rows.select(*schema.fieldNames(), F.lit(upto).cast("long").alias("_batch")).write.mode("errorifexists").parquet(
+        f"{sink_dir.rstrip('/')}/base/run={upto:012d}-{new_run_id()}"
+    )
+    return upto
+
+
+def read_current_from(rows: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Newest row per key among rows tagged with ``_batch``."""
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("_batch")).alias("_v")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def read_appended_with_batch(spark: SparkSession, sink_dir: str, schema: T.StructType) -> DataFrame:
-    paths = _batch_paths(spark, sink_dir)
-    full = T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
-    if not paths:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(*paths)
-
-
 def stream_table(spark: SparkSession, source_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """A table of a source folder read as a stream of files.
 

@@ -72,8 +72,13 @@ def test_counting_streams_neither_lose_nor_double_count(spark, scratch):
     # The first two events arrive again, verbatim, with the rest.
     _land(spark, src, "reporting_events", fx.EVENTS)
     run()
+    # Compact between runs: reads then use the base plus the batches after it.
+    for report, key in (("message_type_totals", "types"), ("hourly_arrivals", "hourly"),
+                        ("daily_label_counts", "labels"), ("event_landing", "events")):
+        R.compact_report(spark, report, paths[key])
+    _land(spark, src, "messages", [(99, 6, fx.ts("2024-01-08 12:30:00"), 3, None, None)])
     run()
-    batch = fx.help_desk(spark)
+    batch = fx.help_desk(spark, rows=dict(fx.ROWS, messages=fx.MESSAGES + [(99, 6, fx.ts("2024-01-08 12:30:00"), 3, None, None)]))
     assert _sorted(R.read_message_type_totals(spark, paths["types"])) == _sorted(directory.message_type_totals(batch))
     assert _sorted(R.read_hourly_arrivals(spark, paths["hourly"])) == _sorted(volume.daily_hourly_volume(batch))
     assert _sorted(R.read_daily_label_counts(spark, paths["labels"])) == _sorted(labels.daily_label_counts(batch))
