@@ -397,3 +397,13 @@ def dedupe_reporting_events(spark: SparkSession, source_dir: str) -> DataFrame:
     store = storage.fresh_dir(spark, "events")
     snapshot.merge_reporting_events(_hd(spark, source_dir).events, store)
     return snapshot.read_stored_events(spark, store)
+
+
+# Further reports ------------------------------------------------------------------
+
+def first_contact_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service_times.first_contact_resolution(_hd(spark, source_dir))
+
+
+def agent_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return volume.agent_backlog(_hd(spark, source_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import bucket_day, exact_mean, mean_parts, merged_mean, round_half_up, weighted_mean
+from tallydesk.functions.expressions import bucket_day, exact_mean, mean_parts, merged_mean, pct, round_half_up, weighted_mean
 from tallydesk.operators.scope import first_outgoing_message, in_scope_conversations, keep_in_scope
 from tallydesk.sources.tables import HelpDesk
 
@@ -293,3 +293,57 @@ SELECT (SELECT round((sum(m * n) FILTER (WHERE m IS NOT NULL) / sum(n) FILTER (W
        (SELECT round((sum(m * n) FILTER (WHERE m IS NOT NULL) / sum(n) FILTER (WHERE m IS NOT NULL) / 3600)
                      ::DECIMAL(28,9), 1)::DOUBLE FROM tmr) AS tmr_hours
 """
+
+
+def first_contact_resolution(hd: HelpDesk) -> DataFrame:
+    """Resolved in-scope conversations settled with one human reply and no reopening, per UTC creation day.
+
+    Human replies follow the first-response rule: outgoing messages whose
+    sender id is a known user other than the system user. Resolutions are
+    distinct resolution event ids. ``single_touch`` counts resolved
+    conversations with exactly one human reply and at most one resolution.
+    """
+    cfg = hd.config
+    agents = hd.lookup("users").filter(~F.col("id").eqNullSafe(cfg.system_user_id)).select(
+        F.col("id").alias("sender_id")
+    )
+    replies = (
+        hd.messages.filter(F.col("message_type") == 1)
+        .select("conversation_id", "sender_id")
+        .join(agents, "sender_id", "left_semi")
+        .groupBy("conversation_id")
+        .agg(F.count(F.lit(1)).alias("_replies"))
+    )
+    resolutions = (
+        hd.events.filter((F.col("name") == RESOLVED) & F.col("conversation_id").isNotNull())
+        .select("id", "conversation_id")
+        .dropDuplicates(["id"])
+        .groupBy("conversation_id")
+        .agg(F.count(F.lit(1)).alias("_resolutions"))
+    )
+    resolved = in_scope_conversations(hd).filter(F.col("status") == 1).select(
+        F.col("id").alias("conversation_id"), "created_at"
+    )
+    single = (F.coalesce(F.col("_replies"), F.lit(0)) == 1) & (F.coalesce(F.col("_resolutions"), F.lit(0)) <= 1)
+    return (
+        resolved.join(replies, "conversation_id", "left")
+        .join(resolutions, "conversation_id", "left")
+        .groupBy(bucket_day(F.col("created_at"), cfg.bucket_tz).alias("day"))
+        .agg(F.count(F.lit(1)).alias("resolved"), F.count_if(single).alias("single_touch"))
+        .select("day", "resolved", "single_touch", pct(F.col("single_touch"), F.col("resolved")).alias("pct"))
+    )
+
+
+FIRST_CONTACT_RESOLUTION_SQL = f"""
+WITH r AS (SELECT conversation_id, count(*) AS k FROM messages
+           WHERE message_type = 1 AND sender_id IN (SELECT id FROM users WHERE id <> 1) GROUP BY 1),
+e AS (SELECT conversation_id, count(DISTINCT id) AS k FROM reporting_events
+      WHERE name = 'conversation_resolved' AND conversation_id IS NOT NULL GROUP BY 1),
+c AS (SELECT c.id, CAST(c.created_at AS DATE) AS day,
+             coalesce(r.k, 0) = 1 AND coalesce(e.k, 0) <= 1 AS single
+      FROM support_conversations c LEFT JOIN r ON r.conversation_id = c.id LEFT JOIN e ON e.conversation_id = c.id
+      WHERE {_SCOPE} AND c.status = 1)
+SELECT day, count(*)::BIGINT AS resolved, count(*) FILTER (WHERE single)::BIGINT AS single_touch,
+       round((100.0 * count(*) FILTER (WHERE single) / count(*))::DECIMAL(28,9), 1)::DOUBLE AS pct
+FROM c GROUP BY 1
+"""

@@ -300,3 +300,34 @@ SELECT CASE status WHEN 0 THEN 'open' WHEN 1 THEN 'resolved' WHEN 2 THEN 'pendin
        count(*)::BIGINT AS n, min(created_at) AS oldest
 FROM c GROUP BY 1, 2
 """
+
+
+def agent_backlog(hd: HelpDesk) -> DataFrame:
+    """Unresolved in-scope conversations currently held per assignee name, with the oldest one.
+
+    Shows how the open work is spread, and how stale each agent's queue is.
+    Every assignee counts, the system user included; NULL, unknown and
+    nameless assignees share the unassigned placeholder.
+    """
+    cfg = hd.config
+    per_id = (
+        in_scope_conversations(hd)
+        .filter(~F.col("status").eqNullSafe(1))
+        .groupBy("assignee_id")
+        .agg(F.count(F.lit(1)).alias("_open"), F.min("created_at").alias("_oldest"))
+    )
+    names = hd.lookup("users").select(F.col("id").alias("assignee_id"), F.col("name").alias("_name"))
+    return (
+        per_id.join(names, "assignee_id", "left")
+        .groupBy(F.coalesce(F.col("_name"), F.lit(cfg.unassigned_name)).alias("agent"))
+        .agg(F.sum("_open").cast("bigint").alias("open"), F.min("_oldest").alias("oldest"))
+    )
+
+
+AGENT_BACKLOG_SQL = """
+SELECT coalesce(u.name, 'Nao atribuido') AS agent, count(*)::BIGINT AS open, min(c.created_at) AS oldest
+FROM support_conversations c LEFT JOIN users u ON u.id = c.assignee_id
+WHERE NOT list_contains(string_split(coalesce(c.cached_label_list, ''), ','), 'finalizar-silencioso')
+  AND c.status IS DISTINCT FROM 1
+GROUP BY 1
+"""
