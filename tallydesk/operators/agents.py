@@ -7,6 +7,8 @@ before any join so no row is multiplied.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +21,27 @@ from tallydesk.sources.tables import HelpDesk
 def _per_agent_metrics(
     keys: list[str], volume: DataFrame, csat: DataFrame, resolution: DataFrame, first_response: DataFrame
 ) -> DataFrame:
-    conversations = volume.groupBy(*keys).agg(F.sum("total").cast("bigint").alias("conversations"))
-    tfr = first_response.groupBy(*keys).agg(
-        round_half_up(weighted_mean(F.col("avg_seconds"), F.col("n")) / 60, 1).alias("tfr_minutes")
-    )
-    tmr = resolution.groupBy(*keys).agg(
-        round_half_up(weighted_mean(F.col("avg_seconds"), F.col("n")) / 3600, 1).alias("tmr_hours")
-    )
-    sat = csat.groupBy(*keys).agg(round_half_up(weighted_mean(F.col("avg_rating"), F.col("n")), 2).alias("csat"))
+    """Volume and weighted TFR, TMR and CSAT per key, for keys present in the volume table.
+
+    The four daily tables are stacked and grouped once, one shuffle in place
+    of three joins between aggregates.
+    """
+    parts = [
+        volume.select(*keys, F.col("total").alias("_total")),
+        first_response.select(*keys, F.col("avg_seconds").alias("_tfr_m"), F.col("n").alias("_tfr_n")),
+        resolution.select(*keys, F.col("avg_seconds").alias("_tmr_m"), F.col("n").alias("_tmr_n")),
+        csat.select(*keys, F.col("avg_rating").alias("_sat_m"), F.col("n").alias("_sat_n")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return (
-        conversations.join(tfr, keys, "left").join(tmr, keys, "left").join(sat, keys, "left")
+        stacked.groupBy(*keys)
+        .agg(
+            F.sum("_total").cast("bigint").alias("conversations"),
+            round_half_up(weighted_mean(F.col("_tfr_m"), F.col("_tfr_n")) / 60, 1).alias("tfr_minutes"),
+            round_half_up(weighted_mean(F.col("_tmr_m"), F.col("_tmr_n")) / 3600, 1).alias("tmr_hours"),
+            round_half_up(weighted_mean(F.col("_sat_m"), F.col("_sat_n")), 2).alias("csat"),
+        )
+        .filter(F.col("conversations").isNotNull())
     )
 
 
