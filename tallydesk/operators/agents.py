@@ -207,7 +207,7 @@ def team_scorecard(hd: HelpDesk, first_responses: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over the daily tables, for DuckDB.
+# The same reports as SQL statements over the daily tables, for DuckDB.
 _SCOPE = "NOT list_contains(string_split(coalesce(c.cached_label_list, ''), ','), 'finalizar-silencioso')"
 DAILY_TABLES_CTE = f"""
 a AS (SELECT s.* FROM csat_survey_responses s

@@ -166,7 +166,7 @@ def period_summary(
 
 
 
-# Reference SQL, for DuckDB.
+# The same reports as SQL statements, for DuckDB.
 def _daily_tables_cte() -> str:
     from tallydesk.operators.agents import DAILY_TABLES_CTE
 

@@ -67,7 +67,7 @@ def demand_bands(profile: DataFrame, idle_below: int = 10, peak_factor: float =
     )
 
 
-# Reference SQL, for DuckDB.
+# The same reports as SQL statements, for DuckDB.
 _HOURLY_CTE = """h AS (SELECT CAST(created_at AS DATE) AS day, hour(created_at) AS hour,
                   dayofweek(CAST(created_at AS DATE)) AS dow, count(*) AS n
            FROM support_conversations

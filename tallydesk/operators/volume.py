@@ -265,7 +265,7 @@ FROM k GROUP BY 1
 def backlog_aging(hd: HelpDesk, as_of: dt.datetime | None = None) -> DataFrame:
     """Unresolved in-scope conversations by decoded status and age bucket at ``as_of`` (UTC).
 
-    Without ``as_of`` the reference time is the latest ``updated_at`` in the
+    Without ``as_of`` the as-of time is the latest ``updated_at`` in the
     table, taken as a scalar subquery so the whole job stays one plan.
     """
     if as_of is None:

@@ -1,4 +1,4 @@
-"""Each report against its reference SQL, run by DuckDB over the same exported tables."""
+"""Each report against its SQL statement, run by DuckDB over the same exported tables."""
 
 from __future__ import annotations
 
@@ -40,10 +40,10 @@ def duck_odd(odd_dir):
 
 
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql(spark, sf_dir, duck_sf, name, sql):
+def test_matches_its_sql(spark, sf_dir, duck_sf, name, sql):
     assert_same(getattr(jobs, name)(spark, sf_dir), duck_sf, sql, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, sql):
+def test_matches_its_sql_on_odd_rows(spark, odd_dir, duck_odd, name, sql):
     assert_same(getattr(jobs, name)(spark, odd_dir), duck_odd, sql, ordered=name in ORDERED)
