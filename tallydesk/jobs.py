@@ -377,9 +377,13 @@ def run_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def support_snapshot_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write every snapshot result to a fresh folder under the shared work folder."""
+    """Write every snapshot result to a fresh folder under the shared work folder.
+
+    The sources are read strictly: a missing required column fails the run,
+    while a survey table without comments is accepted.
+    """
     out = storage.fresh_dir(spark, "snapshots")
-    return snapshot.support_snapshot_export(_hd(spark, source_dir), out)
+    return snapshot.support_snapshot_export(read_help_desk(spark, source_dir, strict=True), out)
 
 
 def export_results_json(spark: SparkSession, source_dir: str) -> DataFrame:

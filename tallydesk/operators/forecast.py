@@ -31,17 +31,19 @@ def hourly_arrivals(hd: HelpDesk) -> DataFrame:
 def demand_forecast(
     hd: HelpDesk, horizon_weeks: int = 4, history_weeks: int = 8, cutoff=None
 ) -> DataFrame:
-    """Forecast arrivals per hour for the ``horizon_weeks`` after ``cutoff``.
+    """Forecast arrivals per hour for ``horizon_weeks`` weeks of hours starting at ``cutoff``.
 
-    ``cutoff`` defaults to the start of the latest week with arrivals, so the
-    history is made of full weeks only. Output: ``hour_start, dow, hour,
-    forecast``, one row per future hour.
+    ``cutoff`` defaults to the hour after the latest arrival. The profile and
+    trend use the ``history_weeks`` full weeks (Monday to Sunday) before the
+    week holding the cutoff. Output: ``hour_start, dow, hour, forecast``, one
+    row per future hour; none when there is no history.
     """
     hourly = hourly_arrivals(hd)
     if cutoff is None:
-        cut = hourly.agg(F.date_trunc("week", F.max("hour_start")).cast("timestamp_ntz")).scalar()
+        start = hourly.agg(F.timestamp_add("HOUR", F.lit(1), F.max("hour_start"))).scalar()
     else:
-        cut = ntz_literal(cutoff)
+        start = ntz_literal(cutoff)
+    cut = F.date_trunc("week", start).cast("timestamp_ntz")
     week_index = F.floor(micros_between(cut, F.col("hour_start")) / F.lit(WEEK_US)).cast("int")
     history = hourly.withColumn("week", week_index).filter(
         (F.col("week") >= -history_weeks) & (F.col("week") < 0)
@@ -50,26 +52,26 @@ def demand_forecast(
         weekday_sunday0(F.to_date("hour_start")).alias("dow"), F.hour("hour_start").alias("hour")
     ).agg((F.sum("n").cast(EXACT) / F.lit(history_weeks)).alias("_slot_mean"))
     weekly = history.groupBy("week").agg(F.sum("n").cast("double").alias("y"))
-    # Weeks without arrivals count as zero in the fit.
-    fit = weekly.agg(
-        F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("week")).alias("sxy")
-    )
+    # Weeks without arrivals count as zero in the least-squares fit.
+    fit = weekly.agg(F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("week")).alias("sxy")).select(F.struct("*")).scalar()
     xs = [float(-w) for w in range(1, history_weeks + 1)]
     n, sx, sxx = float(history_weeks), sum(xs), sum(x * x for x in xs)
-    sy, sxy = F.coalesce(fit.select("sy").scalar(), F.lit(0.0)), F.coalesce(fit.select("sxy").scalar(), F.lit(0.0))
+    sy, sxy = F.coalesce(fit["sy"], F.lit(0.0)), F.coalesce(fit["sxy"], F.lit(0.0))
     slope = (F.lit(n) * sxy - F.lit(sx) * sy) / F.lit(n * sxx - sx * sx)
     intercept = (sy - slope * F.lit(sx)) / F.lit(n)
     mean_week = sy / F.lit(n)
     spark = hourly.sparkSession
-    future = spark.range(horizon_weeks * 168).select(
-        F.timestamp_add("HOUR", F.col("id"), cut).alias("hour_start"),
-        F.floor(F.col("id") / 168).cast("int").alias("week"),
+    future = (
+        spark.range(horizon_weeks * 168)
+        .filter(start.isNotNull())
+        .select(F.timestamp_add("HOUR", F.col("id"), start).alias("hour_start"))
     )
     projected = F.greatest(intercept + slope * F.col("week").cast("double"), F.lit(0.0))
     scale = F.when(mean_week > 0, projected / mean_week).otherwise(F.lit(0.0))
     return (
         future.select(
-            "hour_start", "week",
+            "hour_start",
+            week_index.alias("week"),
             weekday_sunday0(F.to_date("hour_start")).alias("dow"),
             F.hour("hour_start").alias("hour"),
         )
