@@ -411,3 +411,11 @@ def first_contact_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def agent_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return volume.agent_backlog(_hd(spark, source_dir))
+
+
+def daily_reply_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service_times.daily_reply_time(_hd(spark, source_dir))
+
+
+def bot_handoff_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service_times.bot_handoff_rate(_hd(spark, source_dir))

@@ -347,3 +347,83 @@ SELECT day, count(*)::BIGINT AS resolved, count(*) FILTER (WHERE single)::BIGINT
        round((100.0 * count(*) FILTER (WHERE single) / count(*))::DECIMAL(28,9), 1)::DOUBLE AS pct
 FROM c GROUP BY 1
 """
+
+
+REPLY_TIME = "reply_time"
+BOT_HANDOFF = "conversation_bot_handoff"
+
+
+def daily_reply_time(hd: HelpDesk) -> DataFrame:
+    """Mean reply time (0 places) and event count per UTC event day and credited agent.
+
+    Reads the desk's ``reply_time`` events of in-scope conversations. Rows
+    repeated verbatim in the export count once. Events credited to the system
+    user are left out; events without a user fall to the unknown-agent name.
+    NULL and negative values are not durations: they count in ``n`` but not in
+    the mean. Values are reduced per day and user id before the name lookup.
+    """
+    cfg = hd.config
+    events = (
+        hd.events.filter((F.col("name") == REPLY_TIME) & ~F.col("user_id").eqNullSafe(cfg.system_user_id))
+        .select("id", "conversation_id", "user_id", "value", "created_at")
+        .distinct()
+    )
+    valid = F.when(F.col("value") >= 0, F.col("value"))
+    per_id = (
+        keep_in_scope(events, hd)
+        .groupBy(bucket_day(F.col("created_at"), cfg.bucket_tz).alias("day"), "user_id")
+        .agg(*mean_parts(valid, "_v"), F.count(F.lit(1)).alias("_rows"))
+    )
+    names = hd.lookup("users").select(F.col("id").alias("user_id"), F.col("name").alias("_agent"))
+    return (
+        per_id.join(names, "user_id", "left")
+        .groupBy("day", F.coalesce(F.col("_agent"), F.lit(cfg.unknown_agent_name)).alias("agent"))
+        .agg(F.round(merged_mean("_v"), 0).cast("double").alias("avg_seconds"), F.sum("_rows").cast("bigint").alias("n"))
+    )
+
+
+DAILY_REPLY_TIME_SQL = f"""
+WITH d AS (SELECT DISTINCT id, conversation_id, user_id, value, created_at FROM reporting_events
+           WHERE name = 'reply_time' AND user_id IS DISTINCT FROM 1),
+e AS (SELECT d.* FROM d
+      WHERE NOT EXISTS (SELECT 1 FROM support_conversations c WHERE c.id = d.conversation_id AND NOT ({_SCOPE})))
+SELECT CAST(e.created_at AS DATE) AS day, coalesce(u.name, 'N/A') AS agent,
+       round(avg((CASE WHEN e.value >= 0 THEN e.value END)::DECIMAL(28,9))::DECIMAL(28,9), 0)::DOUBLE AS avg_seconds,
+       count(*)::BIGINT AS n
+FROM e LEFT JOIN users u ON u.id = e.user_id GROUP BY 1, 2
+"""
+
+
+def bot_handoff_rate(hd: HelpDesk) -> DataFrame:
+    """In-scope conversations per UTC creation day and how many a bot handed to a human, with the share.
+
+    A conversation counts as handed off when the desk recorded at least one
+    ``conversation_bot_handoff`` event for it. Events are first reduced to
+    one row per conversation id, so a conversation with many hand-offs adds
+    one row to the join however many events it holds.
+    """
+    cfg = hd.config
+    handed = (
+        hd.events.filter((F.col("name") == BOT_HANDOFF) & F.col("conversation_id").isNotNull())
+        .groupBy(F.col("conversation_id").alias("id"))
+        .agg(F.lit(True).alias("_handed"))
+    )
+    conv = in_scope_conversations(hd).select("id", "created_at")
+    return (
+        conv.join(handed, "id", "left")
+        .groupBy(bucket_day(F.col("created_at"), cfg.bucket_tz).alias("day"))
+        .agg(F.count(F.lit(1)).alias("conversations"), F.count("_handed").alias("handed_off"))
+        .select("day", "conversations", "handed_off", pct(F.col("handed_off"), F.col("conversations")).alias("pct"))
+    )
+
+
+BOT_HANDOFF_RATE_SQL = f"""
+WITH h AS (SELECT DISTINCT conversation_id FROM reporting_events
+           WHERE name = 'conversation_bot_handoff' AND conversation_id IS NOT NULL)
+SELECT CAST(c.created_at AS DATE) AS day, count(*)::BIGINT AS conversations,
+       count(h.conversation_id)::BIGINT AS handed_off,
+       round((100.0 * count(h.conversation_id) / count(*))::DECIMAL(28,9), 1)::DOUBLE AS pct
+FROM support_conversations c LEFT JOIN h ON h.conversation_id = c.id
+WHERE {_SCOPE}
+GROUP BY 1
+"""

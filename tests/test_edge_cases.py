@@ -161,3 +161,37 @@ def test_demand_bands_runs_do_not_wrap(spark):
     profile = spark.createDataFrame([(0, 50), (1, 50), (5, 1), (22, 40), (23, 50)], "hour INT, n BIGINT")
     got = rows(trends.demand_bands(profile, idle_below=10, peak_factor=2.0))
     assert got == [("idle", 2, 21, 1), ("peak", 0, 1, 100), ("peak", 22, 23, 90)]
+
+
+def test_daily_reply_time_counts_repeats_once_and_skips_bad_values(spark):
+    data = dict(fx.ROWS)
+    data["reporting_events"] = [
+        (10, 1, "reply_time", 2, 60.0, fx.ts("2024-01-07 10:01:00")),
+        (10, 1, "reply_time", 2, 60.0, fx.ts("2024-01-07 10:01:00")),  # repeated verbatim
+        (11, 1, "reply_time", 4, 121.0, fx.ts("2024-01-07 11:00:00")),  # namesake of agent 2
+        (12, 3, "reply_time", 3, 30.0, fx.ts("2024-01-07 11:05:00")),  # excluded conversation
+        (13, 2, "reply_time", 1, 10.0, fx.ts("2024-01-07 11:10:00")),  # system user
+        (14, None, "reply_time", None, -5.0, fx.ts("2024-01-08 01:00:00")),
+        (15, 77, "reply_time", 3, None, fx.ts("2024-01-08 02:00:00")),  # orphan conversation
+        (16, 4, "reply_time", 3, 41.0, fx.ts("2024-01-08 02:30:00")),
+        (17, 1, "conversation_resolved", 2, 100.0, fx.ts("2024-01-07 12:00:00")),
+    ]
+    hd = fx.help_desk(spark, rows=data)
+    assert rows(service_times.daily_reply_time(hd)) == [
+        (D7, "A", 91.0, 2), (D8, "B", 41.0, 2), (D8, "N/A", None, 1),
+    ]
+
+
+def test_bot_handoff_rate_counts_conversations_not_events(spark):
+    data = dict(fx.ROWS)
+    handoff = "conversation_bot_handoff"
+    data["reporting_events"] = [
+        (20, 1, handoff, None, None, fx.ts("2024-01-07 10:00:30")),
+        (21, 1, handoff, None, None, fx.ts("2024-01-07 10:05:00")),  # handed off twice
+        (22, 3, handoff, None, None, fx.ts("2024-01-07 11:00:30")),  # excluded conversation
+        (23, None, handoff, None, None, fx.ts("2024-01-08 00:00:00")),
+        (24, 77, handoff, None, None, fx.ts("2024-01-08 00:10:00")),  # orphan
+        (25, 6, handoff, None, None, fx.ts("2024-01-08 12:00:30")),
+    ]
+    hd = fx.help_desk(spark, rows=data)
+    assert rows(service_times.bot_handoff_rate(hd)) == [(D7, 2, 1, 50.0), (D8, 3, 1, 33.3)]
