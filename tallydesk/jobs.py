@@ -419,3 +419,7 @@ def daily_reply_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bot_handoff_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return service_times.bot_handoff_rate(_hd(spark, source_dir))
+
+
+def hourly_first_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service_times.hourly_first_response(_hd(spark, source_dir))

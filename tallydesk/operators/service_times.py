@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import bucket_day, exact_mean, mean_parts, merged_mean, pct, round_half_up, weighted_mean
-from tallydesk.operators.scope import first_outgoing_message, in_scope_conversations, keep_in_scope
+from tallydesk.functions.expressions import (
+    bucket_day,
+    exact_mean,
+    mean_parts,
+    merged_mean,
+    pct,
+    round_half_up,
+    seconds_between,
+    to_zone,
+    weekday_sunday0,
+    weighted_mean,
+)
+from tallydesk.operators.scope import first_human_reply, first_outgoing_message, in_scope_conversations, keep_in_scope
 from tallydesk.sources.tables import HelpDesk
 
 _SCOPE = "NOT list_contains(string_split(coalesce(c.cached_label_list, ''), ','), 'finalizar-silencioso')"
@@ -427,3 +438,46 @@ FROM support_conversations c LEFT JOIN h ON h.conversation_id = c.id
 WHERE {_SCOPE}
 GROUP BY 1
 """
+
+
+def hourly_first_response(hd: HelpDesk) -> DataFrame:
+    """First human response by weekday (Sunday = 0) and hour of arrival, to staff the hours that wait longest.
+
+    Per slot: answered in-scope conversations, their mean first-response
+    seconds (0 places) and how many were answered within the TFR target
+    (at most the target minutes), with that share. Arrival hours are read in
+    the bucket zone. Messages are reduced to one reply per conversation before
+    the join, as in the first-response detail.
+    """
+    cfg = hd.config
+    first = first_human_reply(hd).select("conversation_id", F.col("created_at").alias("_replied_at"))
+    conv = in_scope_conversations(hd).select(F.col("id").alias("conversation_id"), "created_at")
+    secs = seconds_between(F.col("created_at"), F.col("_replied_at"))
+    local = to_zone(F.col("created_at"), cfg.bucket_tz)
+    within = secs <= F.lit(60 * cfg.thresholds.tfr_min)
+    return (
+        conv.join(first, "conversation_id")
+        .groupBy(weekday_sunday0(F.to_date(local)).alias("dow"), F.hour(local).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("answered"),
+            F.round(exact_mean(secs), 0).cast("double").alias("avg_seconds"),
+            F.count_if(within).alias("within_target"),
+        )
+        .select(
+            "dow", "hour", "answered", "avg_seconds", "within_target",
+            pct(F.col("within_target"), F.col("answered")).alias("within_target_pct"),
+        )
+    )
+
+
+HOURLY_FIRST_RESPONSE_SQL = f"""
+WITH {_FIRST_CTE},
+g AS (SELECT c.created_at AS opened, date_diff('microsecond', c.created_at, m.created_at) / 1e6 AS s
+      FROM support_conversations c JOIN m ON m.conversation_id = c.id AND m.rn = 1
+      WHERE {_SCOPE})
+SELECT dayofweek(opened)::INT AS dow, hour(opened)::INT AS hour, count(*)::BIGINT AS answered,
+       round(avg(s::DECIMAL(28,9))::DECIMAL(28,9), 0)::DOUBLE AS avg_seconds,
+       count(*) FILTER (WHERE s <= 1800)::BIGINT AS within_target,
+       round((100.0 * count(*) FILTER (WHERE s <= 1800) / count(*))::DECIMAL(28,9), 1)::DOUBLE AS within_target_pct
+FROM g GROUP BY 1, 2
+"""

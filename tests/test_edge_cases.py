@@ -195,3 +195,10 @@ def test_bot_handoff_rate_counts_conversations_not_events(spark):
     ]
     hd = fx.help_desk(spark, rows=data)
     assert rows(service_times.bot_handoff_rate(hd)) == [(D7, 2, 1, 50.0), (D8, 3, 1, 33.3)]
+
+
+def test_hourly_first_response_by_arrival_slot(spark):
+    data = dict(fx.ROWS)
+    data["messages"] = fx.MESSAGES + [(9, 6, fx.ts("2024-01-08 12:31:00"), 1, 3, "User")]  # 31 minutes late
+    hd = fx.help_desk(spark, rows=data)
+    assert rows(service_times.hourly_first_response(hd)) == [(0, 10, 2, 33.0, 2, 100.0), (1, 12, 1, 1860.0, 0, 0.0)]
