@@ -423,3 +423,8 @@ def bot_handoff_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_first_response(spark: SparkSession, source_dir: str) -> DataFrame:
     return service_times.hourly_first_response(_hd(spark, source_dir))
+
+
+def inbox_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    hd = _hd(spark, source_dir)
+    return agents.inbox_scorecard(hd, scope.first_response_detail(hd))

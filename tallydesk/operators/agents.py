@@ -207,6 +207,45 @@ def team_scorecard(hd: HelpDesk, first_responses: DataFrame) -> DataFrame:
     )
 
 
+def inbox_scorecard(hd: HelpDesk, first_responses: DataFrame) -> DataFrame:
+    """Per inbox (channel): in-scope volume, resolved share, mean first-response minutes and mean rating.
+
+    Conversations, replies and answers are aggregated per inbox id first; the
+    inbox's name and channel type are looked up on the few result rows.
+    """
+    conv = in_scope_conversations(hd).select(F.col("id").alias("conversation_id"), "inbox_id", "status")
+    replies = first_responses.select("conversation_id", "first_response_seconds")
+    volume = (
+        conv.join(replies, "conversation_id", "left")
+        .groupBy("inbox_id")
+        .agg(
+            F.count(F.lit(1)).alias("conversations"),
+            F.count_if(F.col("status") == 1).alias("_resolved"),
+            exact_mean(F.col("first_response_seconds")).alias("_tfr"),
+        )
+    )
+    sat = (
+        hd.csat.select("conversation_id", "rating")
+        .join(conv.select("conversation_id", F.col("inbox_id").alias("_sat_inbox")), "conversation_id")
+        .groupBy("_sat_inbox")
+        .agg(exact_mean(F.col("rating")).alias("_csat"))
+    )
+    inboxes = hd.lookup("inboxes").select(F.col("id").alias("_inbox_key"), F.col("name").alias("inbox"), "channel_type")
+    return (
+        volume.join(sat, volume["inbox_id"].eqNullSafe(sat["_sat_inbox"]), "left")
+        .join(inboxes, F.col("inbox_id") == F.col("_inbox_key"), "left")
+        .select(
+            "inbox_id",
+            "inbox",
+            "channel_type",
+            "conversations",
+            pct(F.col("_resolved"), F.col("conversations")).alias("resolved_pct"),
+            round_half_up(F.col("_tfr") / 60, 1).alias("tfr_minutes"),
+            F.round(F.col("_csat"), 2).cast("double").alias("csat"),
+        )
+    )
+
+
 # The same reports as SQL statements over the daily tables, for DuckDB.
 _SCOPE = "NOT list_contains(string_split(coalesce(c.cached_label_list, ''), ','), 'finalizar-silencioso')"
 DAILY_TABLES_CTE = f"""
@@ -335,3 +374,18 @@ SELECT v.team, v.conversations::BIGINT AS conversations,
        round(s.csat::DECIMAL(28,9), 2)::DOUBLE AS csat
 FROM v LEFT JOIN s USING (team)
 """
+
+
+INBOX_SCORECARD_SQL = f"""
+WITH {DAILY_TABLES_CTE},
+ci AS (SELECT c.id, c.status, c.inbox_id FROM support_conversations c WHERE {_SCOPE}),
+v AS (SELECT ci.inbox_id, count(*) AS conversations, count(*) FILTER (WHERE ci.status = 1) AS resolved,
+             avg(f.first_response_seconds::DECIMAL(28,9)) AS tfr
+      FROM ci LEFT JOIN f ON f.conversation_id = ci.id GROUP BY 1),
+s AS (SELECT ci.inbox_id, avg(s.rating) AS csat FROM csat_survey_responses s JOIN ci ON ci.id = s.conversation_id GROUP BY 1)
+SELECT v.inbox_id, i.name AS inbox, i.channel_type, v.conversations::BIGINT AS conversations,
+       round((100.0 * v.resolved / v.conversations)::DECIMAL(28,9), 1)::DOUBLE AS resolved_pct,
+       round((v.tfr / 60)::DECIMAL(28,9), 1)::DOUBLE AS tfr_minutes,
+       round(s.csat::DECIMAL(28,9), 2)::DOUBLE AS csat
+FROM v LEFT JOIN s ON s.inbox_id IS NOT DISTINCT FROM v.inbox_id LEFT JOIN inboxes i ON i.id = v.inbox_id
+"""

@@ -202,3 +202,14 @@ def test_hourly_first_response_by_arrival_slot(spark):
     data["messages"] = fx.MESSAGES + [(9, 6, fx.ts("2024-01-08 12:31:00"), 1, 3, "User")]  # 31 minutes late
     hd = fx.help_desk(spark, rows=data)
     assert rows(service_times.hourly_first_response(hd)) == [(0, 10, 2, 33.0, 2, 100.0), (1, 12, 1, 1860.0, 0, 0.0)]
+
+
+def test_inbox_scorecard_keeps_a_conversation_without_inbox_apart(spark):
+    data = dict(fx.ROWS)
+    data["support_conversations"] = fx.CONVERSATIONS + [
+        (7, None, 1, 2, 1, 1, fx.ts("2024-01-08 09:00:00"), fx.ts("2024-01-08 09:30:00"), "billing"),
+    ]
+    data["csat_survey_responses"] = fx.CSAT + [(5, 7, 1, 2, 3, None, fx.ts("2024-01-08 10:00:00"))]
+    hd = fx.help_desk(spark, rows=data)
+    got = rows(agents.inbox_scorecard(hd, scope.first_response_detail(hd)))
+    assert got == [(1, "Mail", "Channel::Email", 5, 40.0, 0.5, 4.5), (None, None, None, 1, 100.0, None, 3.0)]
