@@ -428,3 +428,7 @@ def hourly_first_response(spark: SparkSession, source_dir: str) -> DataFrame:
 def inbox_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     hd = _hd(spark, source_dir)
     return agents.inbox_scorecard(hd, scope.first_response_detail(hd))
+
+
+def bot_containment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service_times.bot_containment(_hd(spark, source_dir))

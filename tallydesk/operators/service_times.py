@@ -481,3 +481,57 @@ SELECT dayofweek(opened)::INT AS dow, hour(opened)::INT AS hour, count(*)::BIGIN
        round((100.0 * count(*) FILTER (WHERE s <= 1800) / count(*))::DECIMAL(28,9), 1)::DOUBLE AS within_target_pct
 FROM g GROUP BY 1, 2
 """
+
+
+def bot_containment(hd: HelpDesk) -> DataFrame:
+    """Resolved in-scope conversations per UTC creation day that a bot answered and no human agent did.
+
+    A human reply is an outgoing message sent as ``'User'`` by a known user
+    other than the system user; a bot reply is an outgoing message with any
+    other non-NULL sender type, whatever its sender id, so a bot whose id
+    collides with a user's is still a bot. Replies are counted per
+    conversation before the join with conversations, each map task combining
+    its share of a long conversation first.
+    """
+    cfg = hd.config
+    agents = (
+        hd.lookup("users").filter(~F.col("id").eqNullSafe(cfg.system_user_id))
+        .select(F.col("id").alias("sender_id")).distinct().withColumn("_agent", F.lit(True))
+    )
+    st = F.col("sender_type")
+    per_conv = (
+        hd.messages.filter(F.col("message_type") == 1)
+        .select("conversation_id", "sender_id", "sender_type")
+        .join(agents, "sender_id", "left")
+        .groupBy(F.col("conversation_id").alias("id"))
+        .agg(
+            F.count_if((st == "User") & F.col("_agent").isNotNull()).alias("_human"),
+            F.count_if(st.isNotNull() & (st != "User")).alias("_bot"),
+        )
+    )
+    resolved = in_scope_conversations(hd).filter(F.col("status") == 1).select("id", "created_at")
+    bot = F.coalesce(F.col("_bot"), F.lit(0)) > 0
+    contained = bot & (F.coalesce(F.col("_human"), F.lit(0)) == 0)
+    return (
+        resolved.join(per_conv, "id", "left")
+        .groupBy(bucket_day(F.col("created_at"), cfg.bucket_tz).alias("day"))
+        .agg(F.count(F.lit(1)).alias("resolved"), F.count_if(bot).alias("bot_replied"), F.count_if(contained).alias("contained"))
+        .select("day", "resolved", "bot_replied", "contained", pct(F.col("contained"), F.col("resolved")).alias("contained_pct"))
+    )
+
+
+BOT_CONTAINMENT_SQL = f"""
+WITH r AS (SELECT m.conversation_id,
+                  count(*) FILTER (WHERE m.sender_type = 'User' AND u.id IS NOT NULL) AS human,
+                  count(*) FILTER (WHERE m.sender_type IS NOT NULL AND m.sender_type <> 'User') AS bot
+           FROM messages m LEFT JOIN (SELECT DISTINCT id FROM users WHERE id IS DISTINCT FROM 1) u ON u.id = m.sender_id
+           WHERE m.message_type = 1 GROUP BY 1),
+k AS (SELECT CAST(c.created_at AS DATE) AS day, coalesce(r.bot, 0) > 0 AS bot,
+             coalesce(r.bot, 0) > 0 AND coalesce(r.human, 0) = 0 AS contained
+      FROM support_conversations c LEFT JOIN r ON r.conversation_id = c.id
+      WHERE {_SCOPE} AND c.status = 1)
+SELECT day, count(*)::BIGINT AS resolved, count(*) FILTER (WHERE bot)::BIGINT AS bot_replied,
+       count(*) FILTER (WHERE contained)::BIGINT AS contained,
+       round((100.0 * count(*) FILTER (WHERE contained) / count(*))::DECIMAL(28,9), 1)::DOUBLE AS contained_pct
+FROM k GROUP BY 1
+"""

@@ -213,3 +213,10 @@ def test_inbox_scorecard_keeps_a_conversation_without_inbox_apart(spark):
     hd = fx.help_desk(spark, rows=data)
     got = rows(agents.inbox_scorecard(hd, scope.first_response_detail(hd)))
     assert got == [(1, "Mail", "Channel::Email", 5, 40.0, 0.5, 4.5), (None, None, None, 1, 100.0, None, 3.0)]
+
+
+def test_bot_containment_treats_a_bot_sharing_a_user_id_as_a_bot(spark):
+    data = dict(fx.ROWS)
+    data["messages"] = fx.MESSAGES + [(9, 5, fx.ts("2024-01-08 01:31:00"), 1, 2, "AgentBot")]
+    hd = fx.help_desk(spark, rows=data)
+    assert rows(service_times.bot_containment(hd)) == [(D7, 1, 0, 0, 0.0), (D8, 1, 1, 1, 100.0)]
