@@ -432,3 +432,7 @@ def inbox_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bot_containment(spark: SparkSession, source_dir: str) -> DataFrame:
     return service_times.bot_containment(_hd(spark, source_dir))
+
+
+def resolution_time_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service_times.resolution_time_buckets(_hd(spark, source_dir))

@@ -535,3 +535,56 @@ SELECT day, count(*)::BIGINT AS resolved, count(*) FILTER (WHERE bot)::BIGINT AS
        round((100.0 * count(*) FILTER (WHERE contained) / count(*))::DECIMAL(28,9), 1)::DOUBLE AS contained_pct
 FROM k GROUP BY 1
 """
+
+
+# Resolution-time buckets: label and exclusive upper bound in seconds, in order.
+RESOLUTION_BUCKETS = (
+    ("under_1h", 3_600),
+    ("1h_to_4h", 14_400),
+    ("4h_to_24h", 86_400),
+    ("1d_to_3d", 259_200),
+)
+OVER_LAST_BUCKET = "over_3d"
+INVALID_BUCKET = "invalid"
+
+
+def resolution_time_buckets(hd: HelpDesk) -> DataFrame:
+    """Resolution events per UTC event month and duration bucket, with each bucket's share of the month.
+
+    The events are those of the daily resolution-time table (in scope, not
+    credited to the system user, every row counted), so the buckets show the
+    spread behind its means. NULL and negative values fall in ``invalid``.
+    """
+    cfg = hd.config
+    value = F.col("value")
+    bucket = F.when(value.isNull() | (value < 0), F.lit(INVALID_BUCKET))
+    for label, upper in RESOLUTION_BUCKETS:
+        bucket = bucket.when(value < upper, F.lit(label))
+    bucket = bucket.otherwise(F.lit(OVER_LAST_BUCKET))
+    events = hd.events.filter(
+        (F.col("name") == RESOLVED) & ~F.col("user_id").eqNullSafe(cfg.system_user_id)
+    ).select("conversation_id", "value", "created_at")
+    counts = (
+        keep_in_scope(events, hd)
+        .groupBy(F.trunc(bucket_day(F.col("created_at"), cfg.bucket_tz), "month").alias("month"), bucket.alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    month_total = F.sum("n").over(Window.partitionBy("month"))
+    return counts.select("month", "bucket", "n", pct(F.col("n"), month_total).alias("pct"))
+
+
+RESOLUTION_TIME_BUCKETS_SQL = f"""
+WITH {_RESOLUTION_CTE},
+b AS (SELECT CAST(date_trunc('month', CAST(e.created_at AS DATE)) AS DATE) AS month,
+             CASE WHEN e.value IS NULL OR e.value < 0 THEN 'invalid'
+                  WHEN e.value < 3600 THEN 'under_1h'
+                  WHEN e.value < 14400 THEN '1h_to_4h'
+                  WHEN e.value < 86400 THEN '4h_to_24h'
+                  WHEN e.value < 259200 THEN '1d_to_3d'
+                  ELSE 'over_3d' END AS bucket
+      FROM e),
+g AS (SELECT month, bucket, count(*) AS n FROM b GROUP BY 1, 2)
+SELECT month, bucket, n::BIGINT AS n,
+       round((100.0 * n / sum(n) OVER (PARTITION BY month))::DECIMAL(28,9), 1)::DOUBLE AS pct
+FROM g
+"""

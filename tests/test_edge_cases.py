@@ -220,3 +220,20 @@ def test_bot_containment_treats_a_bot_sharing_a_user_id_as_a_bot(spark):
     data["messages"] = fx.MESSAGES + [(9, 5, fx.ts("2024-01-08 01:31:00"), 1, 2, "AgentBot")]
     hd = fx.help_desk(spark, rows=data)
     assert rows(service_times.bot_containment(hd)) == [(D7, 1, 0, 0, 0.0), (D8, 1, 1, 1, 100.0)]
+
+
+def test_resolution_time_buckets_follow_the_resolution_table(spark):
+    data = dict(fx.ROWS)
+    data["reporting_events"] = fx.EVENTS + [
+        (7, 1, "conversation_resolved", 2, 3600.0, fx.ts("2024-01-09 00:00:00")),  # lands in the next bucket
+        (8, 1, "conversation_resolved", 2, 300_000.0, fx.ts("2024-02-01 00:00:00")),
+        (9, 2, "conversation_resolved", 3, None, fx.ts("2024-02-02 00:00:00")),
+        (10, 2, "conversation_resolved", 3, -1.0, fx.ts("2024-02-03 00:00:00")),
+    ]
+    hd = fx.help_desk(spark, rows=data)
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    # January keeps events 1, 2, 4 and 7; event 3 is the system user's, event 5 is on an excluded conversation.
+    assert rows(service_times.resolution_time_buckets(hd)) == [
+        (jan, "1h_to_4h", 1, 25.0), (jan, "under_1h", 3, 75.0),
+        (feb, "invalid", 2, 66.7), (feb, "over_3d", 1, 33.3),
+    ]
