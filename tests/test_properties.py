@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tallydesk.operators import directory, satisfaction, scope, service_times, volume
+from tallydesk.operators import agents, directory, satisfaction, scope, service_times, volume
 from tallydesk.sources.tables import HelpDesk
 from tests import fixtures as fx
 
@@ -67,6 +67,12 @@ def test_report_invariants(spark, data):
     assert _sorted(q3) == _sorted(q4.groupBy("rating").count())
     assert _total(directory.message_type_totals(hd)) == directory.total_messages(directory.message_type_totals(hd)).first()["n"]
     assert _total(service_times.daily_first_response(scope.first_response_detail(hd))) <= in_scope
+    first = scope.first_response_detail(hd)
+    assert _total(service_times.hourly_first_response(hd), "answered") == first.count()
+    assert _total(agents.inbox_scorecard(hd, first), "conversations") == in_scope
+    contained = service_times.bot_containment(hd).collect()
+    assert sum(r["resolved"] for r in contained) == _total(volume.status_totals(hd).filter("status = 'resolved'"))
+    assert all(r["contained"] <= r["bot_replied"] <= r["resolved"] for r in contained)
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
@@ -77,5 +83,6 @@ def test_partitioning_changes_no_result(spark, data, parts):
     a = HelpDesk.from_tables(frames, fx.CONFIG)
     b = HelpDesk.from_tables(shuffled, fx.CONFIG)
     for build in (volume.daily_agent_volume, satisfaction.daily_agent_csat, scope.first_response_detail,
-                  service_times.bot_first_audit, volume.status_totals):
+                  service_times.bot_first_audit, volume.status_totals, service_times.hourly_first_response,
+                  service_times.bot_containment):
         assert _sorted(build(a)) == _sorted(build(b))
