@@ -436,3 +436,7 @@ def bot_containment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolution_time_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
     return service_times.resolution_time_buckets(_hd(spark, source_dir))
+
+
+def monthly_label_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return labels.monthly_label_trend(labels.daily_label_counts(_hd(spark, source_dir)))

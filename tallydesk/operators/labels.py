@@ -153,3 +153,39 @@ APPROX_LABEL_HEAVY_HITTERS_SQL = f"""
 WITH {_USES_CTE}, t AS (SELECT label, count(*) AS n FROM u GROUP BY 1)
 SELECT label, n::BIGINT AS n FROM t WHERE n >= 0.01 * (SELECT sum(n) FROM t)
 """
+
+
+def monthly_label_trend(daily_labels: DataFrame) -> DataFrame:
+    """Uses per calendar month and label, the label's share of the month's uses and the change from the month before.
+
+    ``prev_n`` is the label's uses in the previous calendar month, 0 when it
+    had none, and ``change`` is ``n - prev_n``. Only labels used in a month
+    have a row for it. Both steps work on the monthly totals, a few rows per
+    label, never on label uses.
+    """
+    monthly = daily_labels.groupBy(F.trunc("day", "month").alias("month"), "label").agg(
+        F.sum("n").cast("bigint").alias("n")
+    )
+    previous = monthly.select(
+        F.add_months("month", 1).alias("month"), "label", F.col("n").alias("_prev")
+    )
+    prev_n = F.coalesce(F.col("_prev"), F.lit(0)).cast("bigint")
+    return monthly.join(previous, ["month", "label"], "left").select(
+        "month",
+        "label",
+        "n",
+        pct(F.col("n"), F.sum("n").over(Window.partitionBy("month"))).alias("share_pct"),
+        prev_n.alias("prev_n"),
+        (F.col("n") - prev_n).alias("change"),
+    )
+
+
+MONTHLY_LABEL_TREND_SQL = f"""
+WITH {_USES_CTE},
+m AS (SELECT CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS month, label, count(*) AS n
+      FROM u GROUP BY 1, 2)
+SELECT a.month, a.label, a.n::BIGINT AS n,
+       round((100.0 * a.n / sum(a.n) OVER (PARTITION BY a.month))::DECIMAL(28,9), 1)::DOUBLE AS share_pct,
+       coalesce(b.n, 0)::BIGINT AS prev_n, (a.n - coalesce(b.n, 0))::BIGINT AS change
+FROM m a LEFT JOIN m b ON b.label = a.label AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""

@@ -237,3 +237,19 @@ def test_resolution_time_buckets_follow_the_resolution_table(spark):
         (jan, "1h_to_4h", 1, 25.0), (jan, "under_1h", 3, 75.0),
         (feb, "invalid", 2, 66.7), (feb, "over_3d", 1, 33.3),
     ]
+
+
+def test_monthly_label_trend_compares_with_the_calendar_month_before(spark):
+    data = dict(fx.ROWS)
+    data["support_conversations"] = [
+        (1, 1, 1, 2, 1, 1, fx.ts("2024-01-05 10:00:00"), fx.ts("2024-01-05 10:00:00"), "a, b"),
+        (2, 1, 1, 2, 1, 1, fx.ts("2024-01-20 10:00:00"), fx.ts("2024-01-20 10:00:00"), "a,a"),
+        (3, 1, 1, 2, 1, 1, fx.ts("2024-02-02 10:00:00"), fx.ts("2024-02-02 10:00:00"), "b"),
+        (4, 1, 1, 2, 1, 1, fx.ts("2024-04-02 10:00:00"), fx.ts("2024-04-02 10:00:00"), "b"),  # March skipped
+        (5, 1, 1, 2, 1, 1, fx.ts("2024-02-03 10:00:00"), fx.ts("2024-02-03 10:00:00"), "x, a"),  # excluded
+    ]
+    hd = fx.help_desk(spark, rows=data)
+    jan, feb, apr = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 4, 1)
+    assert rows(labels.monthly_label_trend(labels.daily_label_counts(hd))) == [
+        (jan, "a", 3, 75.0, 0, 3), (jan, "b", 1, 25.0, 0, 1), (feb, "b", 1, 100.0, 1, 0), (apr, "b", 1, 100.0, 0, 1),
+    ]
