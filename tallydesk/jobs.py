@@ -440,3 +440,7 @@ def resolution_time_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_label_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return labels.monthly_label_trend(labels.daily_label_counts(_hd(spark, source_dir)))
+
+
+def monthly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.monthly_unique_customers(_hd(spark, source_dir))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydesk.functions.expressions import bucket_day
+from tallydesk.operators.scope import in_scope_conversations
 from tallydesk.plans.storage import shared_work_dir
 from tallydesk.sources.tables import HelpDesk
 
@@ -53,3 +55,33 @@ def contact_identity_merge(hd: HelpDesk, max_rounds: int = 100) -> DataFrame:
         raise RuntimeError(f"contact groups did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "person_id").select("contact_id", "person_id", "group_size")
+
+
+def monthly_unique_customers(hd: HelpDesk, persons: DataFrame | None = None) -> DataFrame:
+    """Customers per UTC creation month: distinct contact records against distinct merged persons.
+
+    Counts in-scope conversations that name a contact. A contact id missing
+    from the contacts table is its own person. ``merged_away`` is how many
+    contact records of the month are duplicates of another record of the same
+    person, the inflation the merge removes. Distinct counts are exact: Spark
+    first reduces to one row per month and id in every map task, so a
+    customer with a large share of the conversations is combined early.
+    ``persons`` defaults to :func:`contact_identity_merge`.
+    """
+    persons = contact_identity_merge(hd) if persons is None else persons
+    mapping = persons.select("contact_id", "person_id").distinct()
+    conv = (
+        in_scope_conversations(hd)
+        .filter(F.col("contact_id").isNotNull())
+        .select("contact_id", F.trunc(bucket_day(F.col("created_at"), hd.config.bucket_tz), "month").alias("month"))
+    )
+    return (
+        conv.join(mapping, "contact_id", "left")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("conversations"),
+            F.count_distinct("contact_id").alias("contacts"),
+            F.count_distinct(F.coalesce(F.col("person_id"), F.col("contact_id"))).alias("persons"),
+        )
+        .select("month", "conversations", "contacts", "persons", (F.col("contacts") - F.col("persons")).alias("merged_away"))
+    )

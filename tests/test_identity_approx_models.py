@@ -198,3 +198,39 @@ def test_risk_model_finds_a_planted_signal_on_held_out_rows(spark):
     full = risk.csat_risk_model(hd)
     assert full.count() == 800
     assert full.filter((F.col("risk") < 0) | (F.col("risk") > 1) | F.col("risk").isNull()).count() == 0
+
+
+def test_monthly_unique_customers_against_brute_force(spark):
+    rng = random.Random(5)
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up contacts: some share an e-mail (in any case) or a phone with another record.
+    contacts = []
+    for i in range(1, 61):
+        email = f"c{i % 20}@mail.test" if i % 3 else None
+        if i % 7 == 0 and email:
+            email = email.upper()
+        phone = f"+55{i % 11}" if i % 4 == 0 else None
+        contacts.append((i, None, email, phone, t0))
+    conv = []
+    for cid in range(1, 241):
+        opened = t0 + dt.timedelta(days=rng.randint(0, 89), hours=rng.randint(0, 23))
+        contact = rng.choice([None, 999] + list(range(1, 61)))  # 999 is not a known contact
+        labels = rng.choice([None, "billing", "x"])
+        conv.append((cid, 1, contact, 2, 1, 1, opened, opened, labels))
+    data = dict(fx.ROWS)
+    data.update(contacts=contacts, support_conversations=conv)
+    hd = fx.help_desk(spark, rows=data)
+    person = {cid: p for cid, (p, _) in _union_find_persons(contacts).items()}
+    expected = {}
+    for _cid, _inbox, contact, *_rest, opened, _upd, labels in conv:
+        if contact is None or labels == "x":
+            continue
+        month = dt.date(opened.year, opened.month, 1)
+        n, cs, ps = expected.get(month, (0, set(), set()))
+        cs.add(contact)
+        ps.add(person.get(contact, contact))
+        expected[month] = (n + 1, cs, ps)
+    want = sorted((m, n, len(cs), len(ps), len(cs) - len(ps)) for m, (n, cs, ps) in expected.items())
+    got = sorted(tuple(r) for r in identity.monthly_unique_customers(hd).collect())
+    assert got == want
+    assert any(r[4] > 0 for r in got)
