@@ -63,24 +63,26 @@ def monthly_unique_customers(hd: HelpDesk, persons: DataFrame | None = None) ->
     Counts in-scope conversations that name a contact. A contact id missing
     from the contacts table is its own person. ``merged_away`` is how many
     contact records of the month are duplicates of another record of the same
-    person, the inflation the merge removes. Distinct counts are exact: Spark
-    first reduces to one row per month and id in every map task, so a
-    customer with a large share of the conversations is combined early.
-    ``persons`` defaults to :func:`contact_identity_merge`.
+    person, the inflation the merge removes. Conversations are first counted
+    per month and contact id, a partial-then-final aggregate, so the join with
+    the person mapping sees one row per month and contact however many
+    conversations a customer holds. ``persons`` defaults to
+    :func:`contact_identity_merge`.
     """
     persons = contact_identity_merge(hd) if persons is None else persons
     mapping = persons.select("contact_id", "person_id").distinct()
-    conv = (
+    per_contact = (
         in_scope_conversations(hd)
         .filter(F.col("contact_id").isNotNull())
-        .select("contact_id", F.trunc(bucket_day(F.col("created_at"), hd.config.bucket_tz), "month").alias("month"))
+        .groupBy(F.trunc(bucket_day(F.col("created_at"), hd.config.bucket_tz), "month").alias("month"), "contact_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     return (
-        conv.join(mapping, "contact_id", "left")
+        per_contact.join(mapping, "contact_id", "left")
         .groupBy("month")
         .agg(
-            F.count(F.lit(1)).alias("conversations"),
-            F.count_distinct("contact_id").alias("contacts"),
+            F.sum("_n").cast("bigint").alias("conversations"),
+            F.count(F.lit(1)).alias("contacts"),
             F.count_distinct(F.coalesce(F.col("person_id"), F.col("contact_id"))).alias("persons"),
         )
         .select("month", "conversations", "contacts", "persons", (F.col("contacts") - F.col("persons")).alias("merged_away"))
