@@ -444,3 +444,7 @@ def monthly_label_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.monthly_unique_customers(_hd(spark, source_dir))
+
+
+def resolution_breach_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service_times.resolution_breach_events(_hd(spark, source_dir))

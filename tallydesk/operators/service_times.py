@@ -588,3 +588,49 @@ SELECT month, bucket, n::BIGINT AS n,
        round((100.0 * n / sum(n) OVER (PARTITION BY month))::DECIMAL(28,9), 1)::DOUBLE AS pct
 FROM g
 """
+
+
+def resolution_breach_events(hd: HelpDesk) -> DataFrame:
+    """In-scope resolution events whose recorded time exceeds the TMR target, for follow-up by agent and day.
+
+    The events follow the daily resolution-time table (not the system user's,
+    an unknown agent shown with the placeholder), but rows repeated verbatim
+    in the export are listed once. ``excess_hours`` is the time beyond the
+    target.
+    """
+    cfg = hd.config
+    target_s = 3600 * cfg.thresholds.tmr_h
+    events = (
+        hd.events.filter(
+            (F.col("name") == RESOLVED)
+            & ~F.col("user_id").eqNullSafe(cfg.system_user_id)
+            & (F.col("value") > F.lit(float(target_s)))
+        )
+        .select("id", "conversation_id", "user_id", "value", "created_at")
+        .distinct()
+    )
+    names = hd.lookup("users").select(F.col("id").alias("user_id"), F.col("name").alias("_agent"))
+    hours = F.col("value") / F.lit(3600.0)
+    return (
+        keep_in_scope(events, hd)
+        .join(names, "user_id", "left")
+        .select(
+            F.col("id").alias("event_id"),
+            "conversation_id",
+            bucket_day(F.col("created_at"), cfg.bucket_tz).alias("day"),
+            F.coalesce(F.col("_agent"), F.lit(cfg.unknown_agent_name)).alias("agent"),
+            hours.alias("resolution_hours"),
+            (hours - F.lit(float(cfg.thresholds.tmr_h))).alias("excess_hours"),
+        )
+    )
+
+
+RESOLUTION_BREACH_EVENTS_SQL = f"""
+WITH d AS (SELECT DISTINCT id, conversation_id, user_id, value, created_at FROM reporting_events
+           WHERE name = 'conversation_resolved' AND user_id IS DISTINCT FROM 1 AND value > 86400),
+e AS (SELECT d.* FROM d
+      WHERE NOT EXISTS (SELECT 1 FROM support_conversations c WHERE c.id = d.conversation_id AND NOT ({_SCOPE})))
+SELECT e.id AS event_id, e.conversation_id, CAST(e.created_at AS DATE) AS day, coalesce(u.name, 'N/A') AS agent,
+       (e.value / 3600.0)::DOUBLE AS resolution_hours, (e.value / 3600.0 - 24.0)::DOUBLE AS excess_hours
+FROM e LEFT JOIN users u ON u.id = e.user_id
+"""

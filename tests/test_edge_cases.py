@@ -253,3 +253,20 @@ def test_monthly_label_trend_compares_with_the_calendar_month_before(spark):
     assert rows(labels.monthly_label_trend(labels.daily_label_counts(hd))) == [
         (jan, "a", 3, 75.0, 0, 3), (jan, "b", 1, 25.0, 0, 1), (feb, "b", 1, 100.0, 1, 0), (apr, "b", 1, 100.0, 0, 1),
     ]
+
+
+def test_resolution_breach_events_list_each_event_once(spark):
+    data = dict(fx.ROWS)
+    data["reporting_events"] = [
+        (1, 1, "conversation_resolved", 2, 90_000.0, fx.ts("2024-01-08 12:00:00")),
+        (1, 1, "conversation_resolved", 2, 90_000.0, fx.ts("2024-01-08 12:00:00")),  # repeated verbatim
+        (2, 1, "conversation_resolved", 2, 86_400.0, fx.ts("2024-01-08 13:00:00")),  # exactly on target
+        (3, 3, "conversation_resolved", 3, 99_000.0, fx.ts("2024-01-08 14:00:00")),  # excluded conversation
+        (4, 5, "conversation_resolved", 1, 99_000.0, fx.ts("2024-01-08 15:00:00")),  # system user
+        (5, None, "conversation_resolved", None, 108_000.0, fx.ts("2024-01-09 01:00:00")),
+        (6, 2, "reply_time", 3, 99_000.0, fx.ts("2024-01-08 16:00:00")),
+    ]
+    hd = fx.help_desk(spark, rows=data)
+    assert rows(service_times.resolution_breach_events(hd)) == [
+        (1, 1, D8, "A", 25.0, 1.0), (5, None, dt.date(2024, 1, 9), "N/A", 30.0, 6.0),
+    ]
