@@ -101,13 +101,13 @@ JSON_OPTIONS = {
 
 
 def export_results_json(
-    results: dict[str, DataFrame], out_dir: str, run_id: str | None = None, parallelism: int = 4
+    results: dict[str, DataFrame], out_dir: str, run_id: str | None = None, parallelism: int = 16
 ) -> DataFrame:
     """Write each result as a new JSON-lines version under ``<out_dir>/<name>/``.
 
     The results are independent, so up to ``parallelism`` of them are written
     at once as concurrent Spark jobs; small results then fill executors that a
-    large one leaves idle. Returns one row per result with the number of
+    large one leaves idle. The default lets every snapshot result start at once. Returns one row per result with the number of
     records read back from what was written, read with the result's own schema.
     """
     run_id = run_id or new_run_id()
