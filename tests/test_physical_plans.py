@@ -51,3 +51,26 @@ def test_outgoing_filter_reaches_the_scan(spark, sf_dir):
     text = plan_text(scope.first_response_detail(read_help_desk(spark, sf_dir)))
     assert "EqualTo(message_type,1)" in text
     assert "ReadSchema: struct<id:bigint,conversation_id:bigint,created_at:timestamp_ntz,message_type:int,sender_id:bigint>" in text
+
+
+def _nodes(text: str) -> dict[int, str]:
+    """Numbered operator sections of a formatted plan; children are numbered before their parents."""
+    import re
+
+    out = {}
+    for section in re.split(r"\n(?=\(\d+\) )", text):
+        m = re.match(r"\((\d+)\) ", section)
+        if m:
+            out[int(m.group(1))] = section
+    return out
+
+
+@pytest.mark.parametrize("name", ["bot_containment", "bot_handoff_rate", "conversation_message_stats"])
+def test_per_conversation_counts_combine_before_the_shuffle(spark, sf_dir, name):
+    nodes = _nodes(plan_text(getattr(jobs, name)(spark, sf_dir)))
+    shuffles = [n for n, s in nodes.items() if s.startswith("(%d) Exchange" % n) and "hashpartitioning(conversation_id" in s]
+    assert shuffles, name
+    for n in shuffles:
+        # The aggregate right below a shuffle is its map-side half.
+        feeding = nodes[n - 1]
+        assert "HashAggregate" in feeding.splitlines()[0], (name, feeding)
