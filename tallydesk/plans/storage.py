@@ -91,7 +91,31 @@ def read_latest(spark: SparkSession, dataset_dir: str, fmt: str = "parquet", sch
     return reader.load(path)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
 
+class Staging:
+    """Intermediate tables of one run, each written once to the shared work folder and read back.
 
+    A staged table cuts the lineage: when executors are lost, later steps
+    reread files instead of repeating what led to them. It also gives Spark a
+    measured size, so it can broadcast a small table and split the skewed
+    partitions of a large one.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark = spark
+        self.root = fresh_dir(spark, purpose)
+        self._count = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self._count}"
+        self._count += 1
+        df.write.parquet(path)
+        kept = self.spark.read.schema(df.schema).parquet(path)
+        kept.staged_at = path
+        return kept
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete the files of tables that :meth:`keep` of this object returned and nothing needs any more."""
+        for table in tables:
+            fs, path = _fs(self.spark, table.staged_at)
+            fs.delete(path, True)
