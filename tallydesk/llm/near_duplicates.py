@@ -16,10 +16,12 @@ How the work stays small:
 
 * Documents with equal shingle sets are one class with one representative;
   only representatives are banded, however many copies there are.
-* Members of a band are first compared with the smallest id in it, then with
-  8, 64, ... of the smallest, and only while they are in another group than
-  that member. So a band of many copies costs one comparison per member, yet no
-  two members are left uncompared unless links already join them.
+* Members of a band are compared with the smallest id in it, one comparison each,
+  which joins most copies at once.
+* Documents that met in bands, directly or through others, are a cluster. Where a cluster still
+  has several groups, a task lists which of its documents hold each shingle, and
+  so finds all links that are left without forming pairs. A cluster too large for a task is
+  split into parts, of which every two meet in one.
 * A comparison of two documents is skipped only if their set sizes rule a link
   out, or if their whole signatures agree so little that a link is
   :data:`SKETCH_MARGIN` away from the threshold, seven standard deviations.
@@ -31,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.words import distinct, mix, shingle_sets, slices
@@ -43,6 +45,8 @@ BAND_ROWS = 5
 BANDS = REGISTERS // BAND_ROWS
 #: Standard deviation of the estimate at similarity 0.8 is about 0.022.
 SKETCH_MARGIN = 0.16
+#: Text of a cluster that one task takes.
+CLUSTER_BYTES = 24 << 20
 
 
 def signatures(bounds: np.ndarray, hashes: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
@@ -134,6 +138,41 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def _link_rest(size: int, percent: int):
+    """Links between documents of a cluster that are in different groups so far, found by the shingles they share."""
+
+    def run(cluster: pa.Table) -> pa.Table:
+        ids, groups = (np.asarray(cluster.column(name)) for name in ("id", "group"))
+        bounds, hashes = shingle_sets(cluster.column("text").combine_chunks(), size)
+        sizes = np.diff(bounds)
+        order = np.argsort(hashes, kind="stable")
+        index, holder = hashes[order], np.repeat(np.arange(len(ids)), sizes)[order]
+        _, group = np.unique(groups, return_inverse=True)
+        parent = np.arange(group.max() + 1)
+
+        def root(x: int) -> int:
+            while parent[x] != x:
+                parent[x] = x = parent[parent[x]]
+            return x
+
+        links = []
+        for doc in np.flatnonzero(group != np.bincount(group).argmax()):  # each is compared with all others
+            own = hashes[bounds[doc] : bounds[doc + 1]]
+            low = np.searchsorted(index, own)
+            many = np.searchsorted(index, own, side="right") - low
+            held = holder[np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())]
+            both = np.bincount(held, minlength=len(ids))
+            for other in np.flatnonzero(100 * both >= percent * (sizes + sizes[doc] - both)):
+                one, two = root(group[doc]), root(group[other])
+                if one != two:
+                    parent[one] = two
+                    links.append((ids[doc], ids[other]))
+        found = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"id_a": found[:, 0], "id_b": found[:, 1]})
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a Jaccard similarity of ``percent`` or more.
@@ -188,30 +227,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .mapInArrow(_confirm(size, percent), "id_a bigint, id_b bigint")
         )
 
-    compared = staging.keep(members.filter("id <> lowest").select(F.col("lowest").alias("id_a"), F.col("id").alias("id_b")).distinct())
+    met = staging.keep(members.filter("id <> lowest").select(F.col("lowest").alias("id_a"), F.col("id").alias("id_b")).distinct())
+    staging.drop(members)
     # A repeated set ties its document to the representative, and a repeated id ties its texts together.
-    links = staging.keep(confirmed(compared).unionByName(repeats.toDF("id_a", "id_b")))
-    width = 1
-    while True:
-        groups = staging.keep(connected_components(links, staging))
-        placed = members.join(groups, members.id == groups.node, "left").select(
-            "band", "id", F.coalesce("component", "id").alias("group"))
-        open_ = placed.groupBy("band").agg(F.min("group").alias("_a"), F.max("group").alias("_b"), F.count(F.lit(1)).alias("n"))
-        placed = staging.keep(placed.join(open_.filter(f"_a < _b AND n > {width + 1}").select("band", "n"), "band"))
-        if placed.isEmpty():
-            break
-        width *= 8
-        place = F.row_number().over(Window.partitionBy("band").orderBy("id"))
-        lowest = staging.keep(placed.select("band", F.col("id").alias("id_a"), F.col("group").alias("group_a"), place.alias("place"))
-                              .filter(F.col("place") <= width).drop("place"))
-        pairs = staging.keep(
-            placed.join(lowest, "band").filter("id_a < id AND group <> group_a")
-            .select("id_a", F.col("id").alias("id_b")).distinct()
-            .join(compared, ["id_a", "id_b"], "left_anti")
-        )
-        links = staging.keep(links.unionByName(confirmed(pairs)))
-        compared = staging.keep(compared.unionByName(pairs))
-
+    links = staging.keep(confirmed(met).unionByName(repeats.toDF("id_a", "id_b")))
+    groups = staging.keep(connected_components(links, staging))
+
+    clusters = connected_components(met, staging).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    placed = staging.keep(clusters.join(groups, clusters.id == groups.node, "left").select(
+        "id", "cluster", F.coalesce("component", "id").alias("group")))
+    sizes = staging.keep(involved_texts.select("id", F.octet_length("text").alias("bytes")))
+    mixed = staging.keep(
+        placed.join(sizes, "id").groupBy("cluster").agg(F.min("group").alias("_a"), F.max("group").alias("_b"), F.sum("bytes").alias("_bytes"))
+        .filter("_a < _b").select("cluster", F.ceil(F.col("_bytes") / CLUSTER_BYTES).cast("int").alias("parts"))
+    )
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    pairs_of_parts = F.expr("CASE WHEN parts <= 1 THEN array(0L) ELSE transform(filter(sequence(0L, parts - 1L), p -> p <> part), "
+                            "p -> least(p, part) * parts + greatest(p, part)) END")
+    rest = (
+        placed.join(mixed, "cluster").withColumn("part", part).withColumn("task", F.explode(pairs_of_parts)).select("id", "cluster", "group", "task")
+        .join(involved_texts, "id").groupBy("cluster", "task").applyInArrow(_link_rest(size, percent), "id_a bigint, id_b bigint")
+    )
+    rest = staging.keep(rest)
+    if not rest.isEmpty():
+        groups = connected_components(links.unionByName(rest), staging)
     return (
         described.select("id", "n_shingles").join(groups, F.col("id") == F.col("node"), "left")
         .withColumn("component_id", F.coalesce("component", "id"))

@@ -82,3 +82,19 @@ def test_signatures_estimate_similarity_with_less_spread_than_independent_ones(s
         errors.append((rows[0] == rows[1]).mean() - share)
     assert abs(np.mean(errors)) < 0.01
     assert np.std(errors) < (share * (1 - share) / 256) ** 0.5
+
+
+def test_copies_around_the_threshold_in_split_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = []
+    for k in range(150):
+        words = [f"w{j}" for j in range(120)]
+        for j in rng.integers(0, 120, rng.integers(3, 12)):
+            words[j] = f"x{rng.integers(10**9)}"
+        rows.append((k, " ".join(words)))
+    want = expected_groups(rows, 2)
+    assert 5 < len({group for _, group in want.values()}) < 145
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(near_duplicates(docs, size=2)) == want
+    monkeypatch.setattr("tallydesk.llm.near_duplicates.CLUSTER_BYTES", 20_000)
+    assert result(near_duplicates(docs, size=2)) == want
