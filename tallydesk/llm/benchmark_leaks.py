@@ -67,8 +67,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     """
     staging = Staging(docs.sparkSession, "benchmark-leaks")
     known = items.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("string").alias("text"))
-    known = staging.keep(_shingled(known, size).select(
-        F.col("id").alias("item"), "shingles", F.size("shingles").alias("span"), _fingerprint("shingles").alias("print")).dropna().distinct())
+    known = staging.keep(_shingled(known, size).dropna().distinct())
+    known = staging.keep(known.select(
+        F.col("id").alias("item"), "shingles", F.size("shingles").alias("span"), _fingerprint("shingles").alias("print")))
     small = (known.agg(F.sum("span")).first()[0] or 0) <= BROADCAST_SHINGLES
     sent = F.broadcast if small else lambda table: table
 
