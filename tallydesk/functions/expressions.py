@@ -59,6 +59,11 @@ def round_half_up(value: Column, places: int) -> Column:
     return F.round(value.cast(EXACT), places).cast("double")
 
 
+def round_exact(value: Column, places: int) -> Column:
+    """Round a decimal half away from zero in one step, returned as double."""
+    return F.round(value, places).cast("double")
+
+
 def exact_mean(value: Column) -> Column:
     """Mean of the non-NULL values, computed on decimals so it does not depend on row order."""
     return F.avg(value.cast(EXACT))
@@ -82,7 +87,8 @@ def weighted_mean(mean: Column, n: Column) -> Column:
     has = mean.isNotNull()
     num = F.sum(F.when(has, mean.cast(EXACT) * n.cast(COUNT_DEC)))
     den = F.sum(F.when(has, n.cast(COUNT_DEC)))
-    return F.try_divide(num, den)
+    # These types leave the quotient 17 decimals, so that a later rounding is the only one.
+    return F.try_divide(num.cast("decimal(30,9)"), den.cast("decimal(15,0)"))
 
 
 def pct(num: Column, den: Column, places: int = 1) -> Column:

@@ -281,15 +281,18 @@ def agent_sla_rating(spark: SparkSession, source_dir: str) -> DataFrame:
     return agents.agent_sla_rating(_scorecard(hd), hd.config)
 
 
+def _resolution(hd: HelpDesk) -> DataFrame:
+    return agents.agent_resolution(volume.daily_agent_volume(hd), service_times.daily_resolution_time(hd), hd.config)
+
+
 def sla_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     hd = _hd(spark, source_dir)
-    return agents.sla_breaches(_scorecard(hd), hd.config.thresholds.tmr_h)
+    return agents.sla_breaches(_resolution(hd), hd.config.thresholds.tmr_h)
 
 
 def breach_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     hd = _hd(spark, source_dir)
-    card = _scorecard(hd)
-    return agents.breach_exposure(card, agents.sla_breaches(card, hd.config.thresholds.tmr_h), volume.status_totals(hd))
+    return agents.breach_exposure(_resolution(hd), volume.status_totals(hd), hd.config.thresholds.tmr_h)
 
 
 def agent_highlights(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -377,28 +380,24 @@ def run_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def support_snapshot_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write every snapshot result to a fresh folder under the shared work folder.
-
-    The sources are read strictly: a missing required column fails the run,
-    while a survey table without comments is accepted.
-    """
-    out = storage.fresh_dir(spark, "snapshots")
-    return snapshot.support_snapshot_export(read_help_desk(spark, source_dir, strict=True), out)
+    """Write every snapshot result to the source's snapshot folder, where it replaces the last run's."""
+    out = storage.source_dir_for(spark, "snapshots", source_dir)
+    return snapshot.support_snapshot_export(_hd(spark, source_dir), out)
 
 
 def export_results_json(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = storage.fresh_dir(spark, "exports")
+    out = storage.source_dir_for(spark, "exports", source_dir)
     return snapshot.export_results_json(snapshot.build_snapshot(_hd(spark, source_dir)), out)
 
 
 def land_help_desk_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = storage.fresh_dir(spark, "landed")
+    out = storage.source_dir_for(spark, "landed", source_dir)
     return snapshot.land_help_desk_tables(spark, source_dir, out)
 
 
 def dedupe_reporting_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the exported events into a fresh stored table and return the stored table."""
-    store = storage.fresh_dir(spark, "events")
+    """Merge the exported events into the source's stored table and return the stored table."""
+    store = storage.source_dir_for(spark, "events", source_dir)
     snapshot.merge_reporting_events(_hd(spark, source_dir).events, store)
     return snapshot.read_stored_events(spark, store)
 

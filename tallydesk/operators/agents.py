@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.config import ReportConfig
-from tallydesk.functions.expressions import exact_mean, pct, round_half_up, weighted_mean
+from tallydesk.functions.expressions import exact_mean, pct, round_exact, round_half_up, weighted_mean
 from tallydesk.operators.scope import in_scope_conversations
 from tallydesk.sources.tables import HelpDesk
 
@@ -37,9 +37,9 @@ def _per_agent_metrics(
         stacked.groupBy(*keys)
         .agg(
             F.sum("_total").cast("bigint").alias("conversations"),
-            round_half_up(weighted_mean(F.col("_tfr_m"), F.col("_tfr_n")) / 60, 1).alias("tfr_minutes"),
-            round_half_up(weighted_mean(F.col("_tmr_m"), F.col("_tmr_n")) / 3600, 1).alias("tmr_hours"),
-            round_half_up(weighted_mean(F.col("_sat_m"), F.col("_sat_n")), 2).alias("csat"),
+            round_exact(weighted_mean(F.col("_tfr_m"), F.col("_tfr_n")) / 60, 1).alias("tfr_minutes"),
+            round_exact(weighted_mean(F.col("_tmr_m"), F.col("_tmr_n")) / 3600, 1).alias("tmr_hours"),
+            round_exact(weighted_mean(F.col("_sat_m"), F.col("_sat_n")), 2).alias("csat"),
         )
         .filter(F.col("conversations").isNotNull())
     )
@@ -71,6 +71,18 @@ def agent_scorecard(
     ).orderBy(F.desc("conversations"), F.asc("agent"))
 
 
+def agent_resolution(volume: DataFrame, resolution: DataFrame, config: ReportConfig) -> DataFrame:
+    """Volume and resolution time per agent name, the part of the scorecard that needs neither messages nor survey answers."""
+    stacked = volume.select("agent", F.col("total").alias("_total")).unionByName(
+        resolution.select("agent", F.col("avg_seconds").alias("_mean"), F.col("n").alias("_n")), allowMissingColumns=True)
+    hours = round_exact(weighted_mean(F.col("_mean"), F.col("_n")) / 3600, 1)
+    return (
+        stacked.groupBy("agent").agg(F.sum("_total").cast("bigint").alias("conversations"), hours.alias("tmr_hours"))
+        .filter(F.col("conversations").isNotNull())
+        .withColumn("tmr_hours", F.when(F.col("agent") != F.lit(config.unassigned_name), F.col("tmr_hours")))
+    )
+
+
 def monthly_agent_scorecard(
     volume: DataFrame,
     csat: DataFrame,
@@ -148,9 +160,9 @@ def sla_breaches(scorecard: DataFrame, target_hours: float = 24) -> DataFrame:
     )
 
 
-def breach_exposure(scorecard: DataFrame, breaches: DataFrame, totals: DataFrame) -> DataFrame:
+def breach_exposure(scorecard: DataFrame, totals: DataFrame, target_hours: float = 24) -> DataFrame:
     """How many agents breach the resolution target and what share of the workload they hold."""
-    held = scorecard.join(breaches.select("agent"), "agent", "left_semi").agg(
+    held = scorecard.filter(F.col("tmr_hours") > F.lit(float(target_hours))).agg(
         F.count(F.lit(1)).alias("agents"), F.coalesce(F.sum("conversations"), F.lit(0)).cast("bigint").alias("conversations")
     )
     everything = totals.agg(F.sum("n")).scalar()

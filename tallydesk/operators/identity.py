@@ -1,12 +1,9 @@
 """Contact identity merge: contacts linked by a shared e-mail or phone number are one person.
 
-Persons are the connected components of the link graph. Each contact and
-each key (normalised e-mail, phone) is a node; labels start at the contact
-id and the minimum label is propagated contact -> key -> contact until no
-label changes. No pairs are ever formed: a key shared by a third of all
-contacts is one group in a partial-then-final ``min`` aggregate. Each round
-is written to the shared checkpoint folder to cut the lineage, so a lost
-executor recomputes at most one round.
+Persons are the connected components of the link graph. Every contact is linked to the
+smallest contact id that shares a key with it (normalised e-mail, phone), so no pairs
+are formed, however many contacts share a key. Steps are written to the shared work
+folder, which cuts the lineage and lets Spark split the join on a key that many contacts share.
 """
 
 from __future__ import annotations
@@ -15,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import bucket_day
+from tallydesk.operators.components import connected_components
 from tallydesk.operators.scope import in_scope_conversations
-from tallydesk.plans.storage import shared_work_dir
+from tallydesk.plans.storage import Staging
 from tallydesk.sources.tables import HelpDesk
 
 
 def contact_keys(contacts: DataFrame) -> DataFrame:
     """``(contact_id, key)`` memberships: trimmed lower-case e-mail when non-empty, phone when non-NULL."""
-    email = F.lower(F.trim(F.col("email")))
+    email = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
     by_email = contacts.filter(email.isNotNull() & (email != "")).select(
         F.col("id").alias("contact_id"), F.concat(F.lit("e:"), email).alias("key")
     )
@@ -32,29 +30,18 @@ def contact_keys(contacts: DataFrame) -> DataFrame:
     return by_email.unionByName(by_phone).distinct()
 
 
-def contact_identity_merge(hd: HelpDesk, max_rounds: int = 100) -> DataFrame:
+def contact_identity_merge(hd: HelpDesk) -> DataFrame:
     """One row per contact: its person id (smallest contact id in its group) and the group's size."""
-    shared_work_dir(hd.contacts.sparkSession)
-    contacts = hd.contacts.select("id")
-    members = contact_keys(hd.contacts).checkpoint()
-    labels = contacts.select(F.col("id").alias("contact_id"), F.col("id").alias("person_id")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = members.join(labels, "contact_id").groupBy("key").agg(F.min("person_id").alias("_key_min"))
-        offered = members.join(key_min, "key").groupBy("contact_id").agg(F.min("_key_min").alias("_offer"))
-        updated = (
-            labels.join(offered, "contact_id", "left")
-            .select("contact_id", F.least("person_id", F.coalesce("_offer", "person_id")).alias("person_id"),
-                    (F.coalesce(F.col("_offer"), F.col("person_id")) < F.col("person_id")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.filter("_changed").limit(1).count() > 0
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"contact groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "person_id").select("contact_id", "person_id", "group_size")
+    staging = Staging(hd.contacts.sparkSession, "identity")
+    members = staging.keep(contact_keys(hd.contacts))
+    lowest = staging.keep(members.groupBy("key").agg(F.min("contact_id").alias("_lowest")))
+    links = members.join(lowest, "key").filter("contact_id <> _lowest").select("contact_id", "_lowest")
+    persons = staging.keep(connected_components(links, staging))
+    labels = hd.contacts.select(F.col("id").alias("contact_id")).join(persons, F.col("contact_id") == F.col("node"), "left").select(
+        "contact_id", F.coalesce("component", "contact_id").alias("person_id"))
+    sizes = staging.keep(persons.groupBy("component").agg(F.count(F.lit(1)).alias("_size")))
+    return labels.join(sizes, F.col("person_id") == F.col("component"), "left").select(
+        "contact_id", "person_id", F.coalesce("_size", F.lit(1)).cast("bigint").alias("group_size"))
 
 
 def monthly_unique_customers(hd: HelpDesk, persons: DataFrame | None = None) -> DataFrame:

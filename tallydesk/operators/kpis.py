@@ -14,7 +14,7 @@ from tallydesk.operators import satisfaction, service_times
 from tallydesk.operators.satisfaction import in_scope_answers
 from tallydesk.operators.scope import first_response_detail, in_scope_conversations
 from tallydesk.sources.tables import HelpDesk
-from tallydesk.functions.expressions import pct, round_half_up, weighted_mean
+from tallydesk.functions.expressions import pct, round_exact, round_half_up, weighted_mean
 
 
 def sla_thresholds(spark: SparkSession, config: ReportConfig) -> DataFrame:
@@ -51,12 +51,12 @@ def kpi_scorecard(hd: HelpDesk) -> DataFrame:
     ratings = F.col("rating")
     answers = in_scope_answers(hd).agg(
         F.count(F.lit(1)).alias("responses"),
-        F.count_if(ratings >= 4).alias("positive"),
+        F.count_if(ratings.between(4, 5)).alias("positive"),
         F.count_if(ratings <= 3).alias("negative"),
     ).select(F.struct("*")).scalar()
     daily_csat = satisfaction.daily_agent_csat(hd)
     csat = daily_csat.agg(
-        F.coalesce(round_half_up(weighted_mean(F.col("avg_rating"), F.col("n")), 2), F.lit(0.0))
+        F.coalesce(round_exact(weighted_mean(F.col("avg_rating"), F.col("n")), 2), F.lit(0.0))
     ).scalar()
     tfr_daily = service_times.daily_first_response(first_response_detail(hd), cfg.unknown_agent_name)
     tfr = tfr_daily.agg(_weighted("avg_seconds", "n", 60, 1)).scalar()
@@ -98,7 +98,7 @@ def kpi_scorecard(hd: HelpDesk) -> DataFrame:
 
 
 def _weighted(mean: str, n: str, divisor: float, places: int) -> Column:
-    return round_half_up(weighted_mean(F.col(mean), F.col(n)) / F.lit(divisor), places)
+    return round_exact(weighted_mean(F.col(mean), F.col(n)) / F.lit(int(divisor)), places)
 
 
 def daily_kpi_series(
@@ -206,7 +206,7 @@ cs AS (SELECT count(*) AS total, count(*) FILTER (WHERE status = 1) AS resolved,
               count(*) FILTER (WHERE assignee_id IS NULL) AS unassigned
        FROM support_conversations c
        WHERE NOT list_contains(string_split(coalesce(c.cached_label_list, ''), ','), 'finalizar-silencioso')),
-an AS (SELECT count(*) AS responses, count(*) FILTER (WHERE rating >= 4) AS positive,
+an AS (SELECT count(*) AS responses, count(*) FILTER (WHERE rating BETWEEN 4 AND 5) AS positive,
               count(*) FILTER (WHERE rating <= 3) AS negative FROM a),
 v AS (SELECT cs.total::DOUBLE AS total_conversations,
              CASE WHEN cs.total > 0 THEN round((100.0 * cs.resolved / cs.total)::DECIMAL(28,9), 1)::DOUBLE END

@@ -74,20 +74,15 @@ def survey_labels(hd: HelpDesk, max_low: int = 3) -> DataFrame:
 
 
 def train_risk_model(training: DataFrame) -> PipelineModel:
-    """Fit scaling and a class-weighted logistic regression on rows with ``low`` labels."""
-    positives = F.avg("low")
-    rate = training.agg(positives).scalar()
-    weighted = training.withColumn(
-        "_w", F.when(F.col("low") == 1.0, 1.0 - rate).otherwise(rate)
-    )
+    """Fit scaling and a logistic regression on rows with ``low`` labels; unweighted, so its scores are probabilities."""
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="_x", labelCol="low", weightCol="_w", regParam=0.01, maxIter=50),
+            LogisticRegression(featuresCol="_x", labelCol="low", regParam=0.01, maxIter=50),
         ]
     )
-    return pipe.fit(weighted)
+    return pipe.fit(training)
 
 
 def csat_risk_model(hd: HelpDesk, max_low: int = 3) -> DataFrame:

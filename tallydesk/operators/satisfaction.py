@@ -14,6 +14,7 @@ from tallydesk.functions.expressions import (
     pct,
     round_half_up,
     to_zone,
+    round_exact,
     weighted_mean,
 )
 from tallydesk.operators.labels import distinct_label_set
@@ -136,7 +137,7 @@ ORDER BY l.created_at DESC, l.id DESC
 def overall_csat(daily_csat: DataFrame) -> DataFrame:
     """Count-weighted mean of the rounded daily means, 2 places; 0 when there are none."""
     return daily_csat.agg(
-        F.coalesce(round_half_up(weighted_mean(F.col("avg_rating"), F.col("n")), 2), F.lit(0.0)).alias("avg_rating")
+        F.coalesce(round_exact(weighted_mean(F.col("avg_rating"), F.col("n")), 2), F.lit(0.0)).alias("avg_rating")
     )
 
 
@@ -188,7 +189,7 @@ def csat_polarity(distribution: DataFrame) -> DataFrame:
     """Positive (4-5) against negative (3 or lower) ratings, with the positive share."""
     r, n = F.col("rating"), F.col("n")
     agg = distribution.agg(
-        F.coalesce(F.sum(F.when(r >= 4, n)), F.lit(0)).cast("bigint").alias("positive"),
+        F.coalesce(F.sum(F.when(r.between(4, 5), n)), F.lit(0)).cast("bigint").alias("positive"),
         F.coalesce(F.sum(F.when(r <= 3, n)), F.lit(0)).cast("bigint").alias("negative"),
     )
     return agg.select(
@@ -198,7 +199,7 @@ def csat_polarity(distribution: DataFrame) -> DataFrame:
 
 CSAT_POLARITY_SQL = f"""
 WITH {_ANSWERS_CTE},
-p AS (SELECT count(*) FILTER (WHERE rating >= 4)::BIGINT AS positive,
+p AS (SELECT count(*) FILTER (WHERE rating BETWEEN 4 AND 5)::BIGINT AS positive,
              count(*) FILTER (WHERE rating <= 3)::BIGINT AS negative FROM a)
 SELECT positive, negative,
        CASE WHEN positive + negative = 0 THEN NULL

@@ -15,6 +15,7 @@ from tallydesk.functions.expressions import (
     seconds_between,
     to_zone,
     weekday_sunday0,
+    round_exact,
     weighted_mean,
 )
 from tallydesk.operators.scope import first_human_reply, first_outgoing_message, in_scope_conversations, keep_in_scope
@@ -141,8 +142,8 @@ FROM f GROUP BY day, responder
 
 def overall_service_times(first_response: DataFrame, resolution: DataFrame) -> DataFrame:
     """Period-wide TFR in minutes and TMR in hours, weighted from the rounded daily means."""
-    tfr = first_response.agg(round_half_up(weighted_mean(F.col("avg_seconds"), F.col("n")) / 60, 1)).scalar()
-    tmr = resolution.agg(round_half_up(weighted_mean(F.col("avg_seconds"), F.col("n")) / 3600, 1)).scalar()
+    tfr = first_response.agg(round_exact(weighted_mean(F.col("avg_seconds"), F.col("n")) / 60, 1)).scalar()
+    tmr = resolution.agg(round_exact(weighted_mean(F.col("avg_seconds"), F.col("n")) / 3600, 1)).scalar()
     return first_response.sparkSession.range(1).select(tfr.alias("tfr_minutes"), tmr.alias("tmr_hours"))
 
 

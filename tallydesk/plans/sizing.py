@@ -30,7 +30,7 @@ def scale_settings(
     total_bytes: int,
     partition_bytes: int = 256 * MIB,
     min_partitions: int = 200,
-    max_partitions: int = 100_000,
+    max_partitions: int = 10_000_000,
 ) -> dict[str, str]:
     """SQL settings for a run over ``total_bytes`` of compressed input.
 

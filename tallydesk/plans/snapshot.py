@@ -53,7 +53,7 @@ def run_manifest(hd: HelpDesk, as_of: dt.datetime | None = None) -> DataFrame:
         entries = F.sort_array(F.collect_list(F.struct(F.col(key), F.col("n"))))
         return df.agg(F.map_from_entries(entries)).scalar()
 
-    total = hd.messages.agg(F.count(F.lit(1))).scalar()
+    total = F.coalesce(types.agg(F.sum("n")).scalar(), F.lit(0)).cast("bigint")
     bot_first = service_times.bot_first_audit(hd).select("n").scalar()
     return hd.messages.sparkSession.range(1).select(
         F.lit(extracted_at_text(as_of, cfg.manifest_offset_hours)).alias("extracted_at"),
@@ -130,18 +130,10 @@ def support_snapshot_export(
 ) -> DataFrame:
     """The whole run: every snapshot result written once, with its row count as written.
 
-    The conversation table, read by nearly every result, is persisted for the
-    run and released at the end.
+    Each result scans only the columns it needs; nothing is persisted.
     """
-    kept = hd.persist_tables(["support_conversations"])
-    try:
-        written = export_results_json(build_snapshot(hd, as_of), out_dir, run_id)
-        # The counts read the written files back, so they stay valid after
-        # the persisted input is released.
-        return written.select("result", F.col("rows_read_back").alias("rows"))
-    finally:
-        for df in kept:
-            df.unpersist()
+    written = export_results_json(build_snapshot(hd, as_of), out_dir, run_id)
+    return written.select("result", F.col("rows_read_back").alias("rows"))
 
 
 def land_help_desk_tables(spark: SparkSession, source_dir: str, out_dir: str, run_id: str | None = None) -> DataFrame:
@@ -153,7 +145,7 @@ def land_help_desk_tables(spark: SparkSession, source_dir: str, out_dir: str, ru
     run_id = run_id or new_run_id()
     counts = []
     for name in TABLE_SCHEMAS:
-        src = read_table(spark, source_dir, name, strict=True)
+        src = read_table(spark, source_dir, name)
         path = write_version(src, f"{out_dir.rstrip('/')}/{name}", run_id)
         read_n = src.agg(F.count(F.lit(1))).scalar()
         landed = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)

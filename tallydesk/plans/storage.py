@@ -10,6 +10,7 @@ can be expired by the storage's own retention rules.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 import uuid
 
@@ -47,6 +48,12 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/{purpose}/{new_run_id()}"
 
 
+def source_dir_for(spark: SparkSession, purpose: str, source_dir: str) -> str:
+    """The folder under the shared work folder where all runs of a job over one source keep their output."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_work_dir(spark)}/{purpose}/source={source}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

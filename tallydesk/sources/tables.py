@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,18 +42,14 @@ def conform_csat_schema(csat: DataFrame) -> DataFrame:
     return conform_schema(csat, CSAT_RESPONSES, OPTIONAL_COLUMNS["csat_survey_responses"])
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, strict: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one exported table ``<source_dir>/<name>.parquet`` in its declared shape.
 
-    By default the declared schema is handed to the reader, so no footer is
-    read to infer one and an absent optional column simply reads as NULL.
-    ``strict=True`` reads the file's own schema first and fails when a
-    required column is missing; the landing job uses it.
+    The file's own schema is read first: a missing required column is an error,
+    an absent optional one reads as NULL.
     """
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
-    if strict:
-        return conform_schema(spark.read.parquet(path), TABLE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return conform_schema(spark.read.parquet(path), TABLE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
 
 
 def read_jdbc_table(
@@ -154,15 +149,6 @@ class HelpDesk:
         other._loaded = dict(self._loaded)
         return other
 
-    def persist_tables(self, names: list[str]) -> list[DataFrame]:
-        """Persist the named tables for a run that reads them many times; returns them for unpersisting."""
-        kept = []
-        for name in names:
-            df = self.table(name).persist(StorageLevel.MEMORY_AND_DISK)
-            self._loaded[name] = df
-            kept.append(df)
-        return kept
-
     def tables(self) -> dict[str, DataFrame]:
         """Source table name -> DataFrame."""
         return {name: self.table(name) for name in _ATTRS.values()}
@@ -178,11 +164,11 @@ class HelpDesk:
 
 
 def read_help_desk(
-    spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG, strict: bool = False
+    spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG
 ) -> HelpDesk:
     """All eight exported tables under ``source_dir``, each read lazily on first use."""
     return HelpDesk(
-        {name: (lambda n=name: read_table(spark, source_dir, n, strict)) for name in TABLE_SCHEMAS},
+        {name: (lambda n=name: read_table(spark, source_dir, n)) for name in TABLE_SCHEMAS},
         config,
     )
 

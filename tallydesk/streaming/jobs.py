@@ -1,62 +1,63 @@
 """Streaming report jobs: run a stream over a source folder until it has read everything, then
-return the current result. Each run uses a fresh folder under ``spark.checkpoint.dir``."""
+return the current result. State and results of a source stay in a folder of its own under
+``spark.checkpoint.dir``, so a later run goes on where the last one stopped."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.plans.storage import fresh_dir
+from tallydesk.plans.storage import source_dir_for
 from tallydesk.streaming import reports as R
 from tallydesk.streaming.sink import run_to_end
 
 
-def _paths(spark: SparkSession, name: str) -> R.StreamPaths:
-    return R.StreamPaths(fresh_dir(spark, f"streams/{name}"))
+def _paths(spark: SparkSession, name: str, source_dir: str) -> R.StreamPaths:
+    return R.StreamPaths(source_dir_for(spark, f"streams/{name}", source_dir))
 
 
 def stream_message_type_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _paths(spark, "message_type_totals")
+    p = _paths(spark, "message_type_totals", source_dir)
     run_to_end(R.start_message_type_totals(spark, source_dir, p))
     return R.read_message_type_totals(spark, p)
 
 
 def stream_hourly_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _paths(spark, "hourly_arrivals")
+    p = _paths(spark, "hourly_arrivals", source_dir)
     run_to_end(R.start_hourly_arrivals(spark, source_dir, p))
     return R.read_hourly_arrivals(spark, p)
 
 
 def stream_daily_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _paths(spark, "daily_label_counts")
+    p = _paths(spark, "daily_label_counts", source_dir)
     run_to_end(R.start_daily_label_counts(spark, source_dir, p))
     return R.read_daily_label_counts(spark, p)
 
 
 def stream_daily_resolution_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _paths(spark, "daily_resolution_time")
+    p = _paths(spark, "daily_resolution_time", source_dir)
     run_to_end(R.start_daily_resolution_time(spark, source_dir, p))
     return R.read_daily_resolution_time(spark, p)
 
 
 def stream_first_response(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _paths(spark, "first_response")
+    p = _paths(spark, "first_response", source_dir)
     run_to_end(R.start_first_response(spark, source_dir, p))
     return R.read_first_response(spark, source_dir, p)
 
 
 def stream_bot_first_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _paths(spark, "bot_first_audit")
+    p = _paths(spark, "bot_first_audit", source_dir)
     run_to_end(R.start_bot_first_audit(spark, source_dir, p))
     return R.read_bot_first_audit(spark, p)
 
 
 def stream_negative_feedback_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _paths(spark, "negative_feedback_alerts")
+    p = _paths(spark, "negative_feedback_alerts", source_dir)
     run_to_end(R.start_negative_feedback_alerts(spark, source_dir, p))
     return R.read_negative_feedback_alerts(spark, p)
 
 
 def stream_event_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _paths(spark, "event_landing")
+    p = _paths(spark, "event_landing", source_dir)
     run_to_end(R.start_event_landing(spark, source_dir, p))
     return R.read_event_landing(spark, p)

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from tallydesk.plans.storage import _fs, complete_versions, new_run_id
 
+#: Bounds a micro-batch, so that a long backlog is worked off in steps that can each be resumed.
+FILES_PER_BATCH = 2000
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -112,13 +114,15 @@ def read_current_from(rows: DataFrame, schema: T.StructType, keys: list[str]) ->
 def stream_table(spark: SparkSession, source_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """A table of a source folder read as a stream of files.
 
-    ``<source_dir>/<name>/`` is read when it is a folder of files; otherwise
-    the single export ``<source_dir>/<name>.parquet`` is picked from the folder.
+    ``<source_dir>/<name>/`` or ``<source_dir>/<name>.parquet`` is read when it is a
+    folder of files; otherwise the single file ``<source_dir>/<name>.parquet`` is
+    picked from the folder. A micro-batch takes up to :data:`FILES_PER_BATCH` files.
     """
-    fs, folder = _fs(spark, f"{source_dir.rstrip('/')}/{name}")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    if fs.exists(folder) and fs.getFileStatus(folder).isDirectory():
-        return reader.parquet(f"{source_dir.rstrip('/')}/{name}")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    for path in (f"{source_dir.rstrip('/')}/{name}", f"{source_dir.rstrip('/')}/{name}.parquet"):
+        fs, folder = _fs(spark, path)
+        if fs.exists(folder) and fs.getFileStatus(folder).isDirectory():
+            return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
@@ -127,10 +131,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        try:
-            spark.conf.set(key, ROCKSDB_PROVIDER)
-        except Exception:
-            pass
+        spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
 def run_to_end(query) -> None:

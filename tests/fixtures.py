@@ -85,8 +85,8 @@ def help_desk(spark: SparkSession, config: ReportConfig = CONFIG, rows: dict | N
     return HelpDesk.from_tables(frames(spark, rows), config)
 
 
-def write_tables(spark: SparkSession, folder: str, rows: dict | None = None) -> str:
-    """Write the tables as ``<folder>/<name>.parquet`` exports."""
+def write_tables(spark: SparkSession, folder: str, rows: dict | None = None, without: dict | None = None) -> str:
+    """Write the tables as ``<folder>/<name>.parquet`` exports; ``without`` names a column to leave out of a table."""
     for name, df in frames(spark, rows).items():
-        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        df.drop((without or {}).get(name, "")).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder

@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tallydesk.operators import approx, forecast, identity, labels, risk, scope
+from tallydesk.operators import approx, forecast, identity, labels, risk, satisfaction, scope
 from tallydesk.sources.tables import read_help_desk
 from tests import fixtures as fx
 
@@ -234,3 +234,35 @@ def test_monthly_unique_customers_against_brute_force(spark):
     got = sorted(tuple(r) for r in identity.monthly_unique_customers(hd).collect())
     assert got == want
     assert any(r[4] > 0 for r in got)
+
+
+def test_long_chains_and_a_phone_that_a_third_share(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    chain = [(k, None, f"{k // 2}@x" if k % 2 else f"\t{k // 2}@X \n", str((k + 1) // 2), t0) for k in range(1, 1001)]
+    shared = [(k, None, None, "+1" if k % 3 == 0 else f"p{k}", t0) for k in range(2000, 3000)]
+    data = dict(fx.ROWS, contacts=chain + shared)
+    got = {r.contact_id: (r.person_id, r.group_size) for r in identity.contact_identity_merge(fx.help_desk(spark, rows=data)).collect()}
+    assert got == _union_find_persons(data["contacts"]) and got[1000] == (1, 1000)
+
+
+def test_steady_arrivals_give_a_steady_forecast(spark):
+    t0 = dt.datetime(2024, 2, 21, 5)  # the summer-time change of New York lies in both histories
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for weeks, session in ((3, "America/New_York"), (30, "UTC")):
+            spark.conf.set("spark.sql.session.timeZone", session)
+            rows = [(k, 1, k, 2, 1, 1, t0 + dt.timedelta(hours=k, minutes=30), t0, "billing") for k in range(weeks * 168 + 30)]
+            hd = fx.help_desk(spark, rows=dict(fx.ROWS, support_conversations=rows))
+            got = forecast.demand_forecast(hd).collect()
+            assert len(got) == 4 * 168 and all(abs(r.forecast - 1) < 1e-9 for r in got)
+            assert min(r.hour_start for r in got) == t0 + dt.timedelta(hours=weeks * 168 + 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rounding_just_under_a_tie_and_ratings_outside_the_scale(spark):
+    days = spark.createDataFrame([(4.84, 50_001), (4.85, 49_999)], "avg_rating double, n long")
+    assert satisfaction.overall_csat(days).first()["avg_rating"] == 4.84
+    ratings = spark.createDataFrame([(7, 5), (5, 3), (4, 1), (3, 1)], "rating int, n long")
+    row = satisfaction.csat_polarity(ratings).first()
+    assert (row["positive"], row["negative"]) == (4, 1)

@@ -10,9 +10,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallydesk import jobs
 from tallydesk.plans import snapshot, storage
 from tallydesk.schemas import TABLE_SCHEMAS
-from tallydesk.sources.tables import conform_csat_schema, read_help_desk, read_table
+from tallydesk.sources.tables import conform_csat_schema, read_help_desk
 from tests import fixtures as fx
 
 AS_OF = dt.datetime(2024, 1, 9, 12, 30, tzinfo=dt.timezone.utc)
@@ -92,14 +93,11 @@ def test_landing_copies_every_row_and_fails_on_a_missing_column(spark, scratch):
     counts = {r["table_name"]: (r["rows_read"], r["rows_written"]) for r in
               snapshot.land_help_desk_tables(spark, src, os.path.join(scratch, "landed")).collect()}
     assert counts == {name: (len(fx.ROWS[name]),) * 2 for name in TABLE_SCHEMAS}
-    broken = os.path.join(scratch, "broken")
-    fx.write_tables(spark, broken)
-    spark.read.parquet(f"{src}/messages.parquet").drop("message_type").write.parquet(f"{broken}/messages2.parquet")
+    broken = fx.write_tables(spark, os.path.join(scratch, "broken"), without={"messages": "message_type"})
     with pytest.raises(ValueError, match="message_type"):
-        from tallydesk.sources.tables import conform_schema
-        from tallydesk.schemas import MESSAGES
-
-        conform_schema(spark.read.parquet(f"{broken}/messages2.parquet"), MESSAGES)
+        snapshot.land_help_desk_tables(spark, broken, os.path.join(scratch, "landed2"))
+    with pytest.raises(ValueError, match="message_type"):
+        jobs.message_type_totals(spark, broken)
 
 
 def test_older_survey_exports_without_comments(spark, scratch):
@@ -111,12 +109,27 @@ def test_older_survey_exports_without_comments(spark, scratch):
     with pytest.raises(ValueError, match="rating"):
         conform_csat_schema(old.drop("rating"))
     # The whole snapshot accepts the older shape and shows empty comments.
-    folder = os.path.join(scratch, "old")
-    fx.write_tables(spark, folder)
-    old_dir = os.path.join(scratch, "old_csat")
-    old.drop("extra").coalesce(1).write.parquet(f"{old_dir}/csat_survey_responses.parquet")
-    csat = read_table(spark, old_dir, "csat_survey_responses", strict=True)
-    assert csat.filter(F.col("feedback_message").isNotNull()).count() == 0
+    older = fx.write_tables(spark, os.path.join(scratch, "old"), without={"csat_survey_responses": "feedback_message"})
+    rows = {r["result"]: r["rows"] for r in jobs.support_snapshot_export(spark, older).collect()}
+    assert rows["csat_responses"] > 0 and jobs.csat_responses(spark, older).filter("feedback <> ''").count() == 0
+
+
+def test_whole_run_jobs_replace_their_last_output(spark, scratch):
+    src = fx.write_tables(spark, os.path.join(scratch, "src"))
+    first = _sorted(jobs.dedupe_reporting_events(spark, src))
+    assert _sorted(jobs.dedupe_reporting_events(spark, src)) == first
+    for job, folder, name in ((jobs.export_results_json, "exports", "status_totals"), (jobs.land_help_desk_tables, "landed", "users")):
+        job(spark, src).collect()
+        home = storage.source_dir_for(spark, folder, src)
+        before = storage.latest_version_path(spark, f"{home}/{name}")
+        job(spark, src).collect()
+        assert storage.latest_version_path(spark, f"{home}/{name}") > before
+
+
+def test_breach_reports_read_neither_messages_nor_answers(spark, sf_dir):
+    for job in (jobs.sla_breaches, jobs.breach_exposure):
+        plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "message_type" not in plan and "rating" not in plan
 
 
 def test_event_merge_is_idempotent_in_any_batch_order(spark, scratch):
@@ -133,7 +146,7 @@ def test_event_merge_is_idempotent_in_any_batch_order(spark, scratch):
 
 
 def test_strict_read_of_an_export(spark, sf_dir):
-    hd = read_help_desk(spark, sf_dir, strict=True)
+    hd = read_help_desk(spark, sf_dir)
     assert hd.conversations.schema == TABLE_SCHEMAS["support_conversations"] or [
         f.name for f in hd.conversations.schema
     ] == TABLE_SCHEMAS["support_conversations"].fieldNames()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallydesk.operators import directory, labels, scope, service_times, volume
 from tallydesk.schemas import TABLE_SCHEMAS
 from tallydesk.sources.tables import read_help_desk
+from tallydesk.streaming import jobs as stream_jobs
 from tallydesk.streaming import reports as R
 from tallydesk.streaming.sink import run_to_end
 from tests import fixtures as fx
@@ -113,3 +114,14 @@ def test_stream_jobs_match_batch_over_an_export(spark, sf_dir):
     got = S.stream_first_response(spark, sf_dir).select("conversation_id", F.round("first_response_seconds", 6))
     want = scope.first_response_detail(batch).select("conversation_id", F.round("first_response_seconds", 6))
     assert _sorted(got) == _sorted(want)
+
+
+def test_streams_read_folder_exports_and_resume(spark, scratch):
+    src = os.path.join(scratch, "folder")
+    for name, rows in fx.ROWS.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).repartition(3).write.parquet(f"{src}/{name}.parquet")
+    batch = read_help_desk(spark, src)
+    for _ in range(2):  # the second run finds nothing new
+        assert _sorted(stream_jobs.stream_message_type_totals(spark, src)) == _sorted(directory.message_type_totals(batch))
+        assert stream_jobs.stream_bot_first_audit(spark, src).first()["n"] == service_times.bot_first_audit(batch).first()["n"]
+        assert stream_jobs.stream_event_landing(spark, src).count() == batch.events.select("id").distinct().count()
