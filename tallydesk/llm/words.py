@@ -18,6 +18,8 @@ import pyarrow as pa
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Text bytes handled at once; working memory is about 50 times this.
 SLICE_BYTES = 3 << 20
+#: Texts handled at once, for work that needs memory for each.
+SLICE_ROWS = 2500
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
@@ -91,13 +93,14 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """A batch in pieces of at most ``limit`` text bytes; a longer text is a piece of its own."""
+    """A batch in pieces of at most ``limit`` text bytes and :data:`SLICE_ROWS` texts; a longer text is a piece of its own."""
     if not batch.num_rows:
         return
     _, offs = utf8(batch.column(batch.schema.get_field_index(text)))
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(offs, offs[at] + limit, side="right")) - 1)
+        to = min(to, at + SLICE_ROWS)
         yield batch.slice(at, to - at)
         at = to
 
