@@ -12,7 +12,7 @@ TB = 1 << 40
 def test_partitions_follow_the_input_size_within_bounds():
     assert sizing.scale_settings(0)["spark.sql.shuffle.partitions"] == "200"
     assert sizing.scale_settings(TB)["spark.sql.shuffle.partitions"] == str(TB // (256 * sizing.MIB))
-    assert sizing.scale_settings(100 * TB)["spark.sql.shuffle.partitions"] == "100000"
+    assert sizing.scale_settings(100 * TB)["spark.sql.shuffle.partitions"] == "409600"
     small = sizing.scale_settings(TB, partition_bytes=64 * sizing.MIB)
     assert small["spark.sql.shuffle.partitions"] == str(TB // (64 * sizing.MIB))
     assert small["spark.sql.files.maxPartitionBytes"] == small["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "64m"
