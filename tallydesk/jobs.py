@@ -14,6 +14,7 @@ from tallydesk.config import DEFAULT_CONFIG, ReportConfig
 from tallydesk.operators import (
     agents,
     approx,
+    customers,
     forecast,
     identity,
     risk,
@@ -23,12 +24,13 @@ from tallydesk.operators import (
     satisfaction,
     scope,
     service_times,
+    status_history,
     trends,
     volume,
 )
 from tallydesk.plans import snapshot, storage
 from tallydesk.sources import tables as source_tables
-from tallydesk.sources.tables import HelpDesk, read_help_desk
+from tallydesk.sources.tables import HelpDesk, read_help_desk, read_status_changes
 
 
 def _hd(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> HelpDesk:
@@ -447,3 +449,25 @@ def monthly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolution_breach_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return service_times.resolution_breach_events(_hd(spark, source_dir))
+
+
+# Conversation history and customers --------------------------------------------------
+
+def agent_workload_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return status_history.agent_workload_history(_hd(spark, source_dir), read_status_changes(spark, source_dir))
+
+
+def resolution_time_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return status_history.resolution_time_breakdown(_hd(spark, source_dir), read_status_changes(spark, source_dir))
+
+
+def overdue_snoozes(spark: SparkSession, source_dir: str, max_hours: float = 48) -> DataFrame:
+    return status_history.overdue_snoozes(_hd(spark, source_dir), read_status_changes(spark, source_dir), max_hours)
+
+
+def customer_turn_waits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_turn_waits(_hd(spark, source_dir))
+
+
+def customer_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_overview(_hd(spark, source_dir))

@@ -34,6 +34,8 @@ CONTACTS = _struct(("id", _L), ("name", _S), ("email", _S), ("phone_number", _S)
 USERS = _struct(("id", _L), ("name", _S), ("email", _S), ("created_at", _TS))
 TEAMS = _struct(("id", _L), ("name", _S))
 INBOXES = _struct(("id", _L), ("name", _S), ("channel_type", _S))
+# The log of status changes, which only the reports over conversation history read.
+STATUS_CHANGES = _struct(("id", _L), ("conversation_id", _L), ("status", _I), ("assignee_id", _L), ("changed_at", _TS))
 
 # Source table name -> declared schema, in the order the tables are landed.
 TABLE_SCHEMAS: dict[str, T.StructType] = {

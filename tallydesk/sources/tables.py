@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallydesk.config import DEFAULT_CONFIG, ReportConfig
-from tallydesk.schemas import CSAT_RESPONSES, OPTIONAL_COLUMNS, TABLE_SCHEMAS
+from tallydesk.schemas import CSAT_RESPONSES, OPTIONAL_COLUMNS, STATUS_CHANGES, TABLE_SCHEMAS
 
 
 def conform_schema(df: DataFrame, schema: T.StructType, optional: frozenset[str] = frozenset()) -> DataFrame:
@@ -52,6 +52,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return conform_schema(spark.read.parquet(path), TABLE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
 
 
+def read_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exported log of status changes in its declared shape."""
+    return conform_schema(spark.read.parquet(f"{source_dir.rstrip('/')}/conversation_status_changes.parquet"), STATUS_CHANGES)
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

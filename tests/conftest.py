@@ -17,6 +17,7 @@ TABLES = [
     "contacts",
     "teams",
     "inboxes",
+    "conversation_status_changes",
 ]
 
 
