@@ -8,6 +8,8 @@ or streams.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.config import DEFAULT_CONFIG, ReportConfig
@@ -28,7 +30,7 @@ from tallydesk.operators import (
     trends,
     volume,
 )
-from tallydesk.plans import snapshot, storage
+from tallydesk.plans import saved_results, snapshot, storage
 from tallydesk.sources import tables as source_tables
 from tallydesk.sources.tables import HelpDesk, read_help_desk, read_status_changes
 
@@ -471,3 +473,13 @@ def customer_turn_waits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_overview(_hd(spark, source_dir))
+
+
+def saved_results_by_agent(
+    spark: SparkSession, source_dir: str, start: dt.date | None = dt.date(2025, 10, 1), end: dt.date | None = dt.date(2026, 3, 31),
+    agents: list[str] | None = None,
+) -> DataFrame:
+    """Save the daily tables to the source's folder of saved results, and answer from there."""
+    out = storage.source_dir_for(spark, "daily-results", source_dir)
+    saved_results.save_daily_results(_hd(spark, source_dir), out)
+    return saved_results.saved_results_by_agent(spark, out, start, end, agents)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tallydesk.operators import customers, status_history
+from tallydesk.plans.saved_results import save_daily_results, saved_results_by_agent
 from tallydesk.schemas import STATUS_CHANGES
 from tests import fixtures as fx
 
@@ -55,3 +56,13 @@ def test_customer_overview_joins_the_records_of_a_person(spark):
     hd = fx.help_desk(spark, rows=rows)
     first, last = fx.ts("2024-01-07 10:00:00"), fx.ts("2024-01-08 12:00:00")
     assert _rows(customers.customer_overview(hd)) == [(1, 2, 4, 2, first, last, 1, 2, 4.5)]
+
+
+def test_saved_results_answer_by_range_and_agent(spark, scratch):
+    save_daily_results(fx.help_desk(spark), scratch)
+    everything = {r["agent"]: r for r in saved_results_by_agent(spark, scratch).collect()}
+    assert everything["A"][1:3] == (2, 1)
+    assert everything["A"]["csat"] == 4.5
+    first_day = saved_results_by_agent(spark, scratch, end=dt.date(2024, 1, 7), agents=["A"]).collect()
+    assert [(r["agent"], r["total"], r["csat"]) for r in first_day] == [("A", 2, None)]
+    assert saved_results_by_agent(spark, scratch, start=dt.date(2025, 1, 1)).count() == 0
