@@ -4,7 +4,8 @@ Links are rewired until every node points straight at the smallest node of
 its component. One pass first hangs each node's larger neighbours onto its
 smallest neighbour, then does the same with its smaller ones; this halves the
 depth of what is left, so the passes grow with the logarithm of the longest
-chain and have no limit. A node that a third of all others link to costs one
+chain and have no limit. They end once every node is either the smallest of its
+component or linked to that one alone. A node that a third of all others link to costs one
 partial ``min`` per task; the minima are staged, so the join that follows
 has two plain shuffles, which adaptive execution splits where they are skewed.
 """
@@ -17,12 +18,6 @@ from pyspark.sql import functions as F
 from tallydesk.plans.storage import Staging
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    """Equal for equal link sets: the number of links and the sum of their hashes."""
-    hashed = F.xxhash64("high", "low").cast("decimal(38,0)")
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(hashed)).first())
-
-
 def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     """``(node, component)`` for every node that a link names, the component being its smallest node.
 
@@ -36,15 +31,19 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
                      (one.isNotNull() & other.isNotNull()).alias("_both"))
         .filter("_both AND high <> low").select("high", "low").distinct()
     )
-    mark = _fingerprint(current)
-    while mark[0]:
+    while True:
         both = current.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
             current.select(F.col("low").alias("node"), F.col("high").alias("other"))
         )
-        lowest = staging.keep(both.groupBy("node").agg(F.min("other").alias("_m"))
-                              .select("node", F.least("node", "_m").alias("low")))
+        lowest = staging.keep(
+            both.groupBy("node").agg(F.min("other").alias("_m"), F.count(F.lit(1)).alias("_n"))
+            .select("node", F.least("node", "_m").alias("low"), F.expr("_m < node AND _n > 1").alias("unsettled"))
+        )
+        if lowest.filter("unsettled").isEmpty():
+            staging.drop(lowest)
+            break
         larger = staging.keep(
-            both.filter("other > node").join(lowest, "node").select(F.col("other").alias("high"), "low").distinct()
+            both.filter("other > node").join(lowest.drop("unsettled"), "node").select(F.col("other").alias("high"), "low").distinct()
         )
         lowest_of = staging.keep(larger.groupBy("high").agg(F.min("low").alias("_low")))
         rewired = staging.keep(
@@ -53,11 +52,7 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
             .unionByName(lowest_of.select("high", F.col("_low").alias("low")))
             .distinct()
         )
-        new_mark = _fingerprint(rewired)
         staging.drop(current, lowest, larger, lowest_of)
         current = rewired
-        if new_mark == mark:
-            break
-        mark = new_mark
     members = current.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.unionByName(current.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
