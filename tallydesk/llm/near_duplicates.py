@@ -250,7 +250,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     rest = staging.keep(rest)
     if not rest.isEmpty():
-        groups = connected_components(links.unionByName(rest), staging)
+        groups = connected_components(groups.toDF("id_a", "id_b").unionByName(rest), staging)
     return (
         described.select("id", "n_shingles").join(groups, F.col("id") == F.col("node"), "left")
         .withColumn("component_id", F.coalesce("component", "id"))
