@@ -30,6 +30,7 @@ from tallydesk.operators import (
     trends,
     volume,
 )
+from tallydesk.plans import management_report as report_plan
 from tallydesk.plans import saved_results, snapshot, storage
 from tallydesk.sources import tables as source_tables
 from tallydesk.sources.tables import HelpDesk, read_help_desk, read_status_changes
@@ -483,3 +484,12 @@ def saved_results_by_agent(
     out = storage.source_dir_for(spark, "daily-results", source_dir)
     saved_results.save_daily_results(_hd(spark, source_dir), out)
     return saved_results.saved_results_by_agent(spark, out, start, end, agents)
+
+
+def label_canonical_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    return labels.label_canonical_map(labels.daily_label_counts(_hd(spark, source_dir)))
+
+
+def management_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save every figure of the management report to the source's folder, where it replaces the last run's."""
+    return report_plan.management_report(_hd(spark, source_dir), storage.source_dir_for(spark, "management-report", source_dir))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallydesk.functions.expressions import EXACT, bucket_day, exact_mean, pct
 from tallydesk.operators.scope import in_scope_conversations
@@ -189,3 +193,36 @@ SELECT a.month, a.label, a.n::BIGINT AS n,
        coalesce(b.n, 0)::BIGINT AS prev_n, (a.n - coalesce(b.n, 0))::BIGINT AS change
 FROM m a LEFT JOIN m b ON b.label = a.label AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
 """
+
+
+@F.pandas_udf(StringType())
+def _subject(label: pd.Series) -> pd.Series:
+    return label.map(lambda text: unicodedata.normalize("NFC", text.strip().lower()))
+
+
+def label_canonical_map(daily_labels: DataFrame) -> DataFrame:
+    """Each label's ``canonical`` spelling: the most used one of its subject, ties to the first in binary order.
+
+    Labels are one subject if they differ only in outer white space, letter case or Unicode
+    composition; accents and inner white space count. Blank labels are left out. Spark has no
+    function for composition, so Python finds the subject, once for each distinct label.
+    """
+    subject = Window.partitionBy("_subject")
+    return (
+        label_totals(daily_labels).select("label", F.col("n").alias("uses")).withColumn("_subject", _subject("label"))
+        .filter(F.col("_subject") != "")
+        .select("label", F.min(F.struct(-F.col("uses"), "label")).over(subject)["label"].alias("canonical"), "uses",
+                F.sum("uses").over(subject).alias("subject_uses"))
+    )
+
+
+_WHITE_SPACE = " || ".join(
+    f"chr({c})" for c in (*range(9, 14), *range(28, 33), 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288))
+
+LABEL_CANONICAL_MAP_SQL = f"""
+WITH {_USES_CTE},
+t AS (SELECT label, count(*)::BIGINT AS uses, nfc_normalize(lower(trim(label, {_WHITE_SPACE}))) AS subject FROM u GROUP BY label)
+SELECT label, first_value(label) OVER (PARTITION BY subject ORDER BY uses DESC, label) AS canonical, uses,
+  (sum(uses) OVER (PARTITION BY subject))::BIGINT AS subject_uses
+FROM t WHERE subject <> ''
+"""
