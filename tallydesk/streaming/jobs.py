@@ -61,3 +61,9 @@ def stream_event_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _paths(spark, "event_landing", source_dir)
     run_to_end(R.start_event_landing(spark, source_dir, p))
     return R.read_event_landing(spark, p)
+
+
+def stream_overdue_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _paths(spark, "overdue_alerts", source_dir)
+    run_to_end(R.start_overdue_alerts(spark, source_dir, p))
+    return R.read_overdue_alerts(spark, source_dir, p)

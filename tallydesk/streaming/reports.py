@@ -21,12 +21,13 @@ from tallydesk.functions.expressions import (
     EXACT,
     bucket_day,
     decode_message_type,
+    decode_status,
     in_scope,
     seconds_between,
     to_zone,
     weekday_sunday0,
 )
-from tallydesk.schemas import CONVERSATIONS, CSAT_RESPONSES, MESSAGES, REPORTING_EVENTS
+from tallydesk.schemas import CONVERSATIONS, CSAT_RESPONSES, MESSAGES, REPORTING_EVENTS, STATUS_CHANGES
 from tallydesk.sources.tables import read_table
 from tallydesk.streaming.sink import (
     batch_writer,
@@ -325,6 +326,86 @@ def read_event_landing(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_appended(spark, paths.sink, REPORTING_EVENTS)
 
 
+# Overdue alerts ----------------------------------------------------------------------
+
+_LAST_CHANGE = T.StructType(
+    [
+        T.StructField("conversation_id", T.LongType()),
+        T.StructField("due_at", T.TimestampNTZType()),
+        T.StructField(
+            "last",
+            T.StructType(
+                [
+                    T.StructField("changed_at", T.TimestampNTZType()),
+                    T.StructField("id", T.LongType()),
+                    T.StructField("status", T.IntegerType()),
+                    T.StructField("assignee_id", T.LongType()),
+                ]
+            ),
+        ),
+    ]
+)
+
+
+def start_overdue_alerts(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, target_hours: int = 24, config: ReportConfig = DEFAULT_CONFIG, **kw
+) -> StreamingQuery:
+    """The latest status change of each in-scope conversation up to ``target_hours`` after it was opened.
+
+    Every change also counts towards the row without a conversation, which holds
+    the log's latest change: alerts are due up to then. A stream keeps the hours it began with.
+    """
+    due = (
+        read_table(spark, source_dir, "support_conversations").filter(in_scope(config))
+        .select(F.col("id").alias("_id"), (F.col("created_at") + F.make_dt_interval(hours=F.lit(target_hours))).alias("due_at"))
+    )
+    changes = stream_table(spark, source_dir, "conversation_status_changes", STATUS_CHANGES)
+    change = F.struct("changed_at", "id", "status", "assignee_id").alias("last")
+    in_time = F.when(F.col("changed_at") <= F.col("due_at"), F.col("_id")).alias("conversation_id")
+    nothing = F.lit(None)
+    rows = changes.join(due, changes["conversation_id"] == due["_id"], "left_outer").select(
+        F.explode(F.array_distinct(F.array(
+            F.struct(in_time, F.when(in_time.isNotNull(), F.col("due_at")).alias("due_at")),
+            F.struct(nothing.cast("bigint").alias("conversation_id"), nothing.cast("timestamp_ntz").alias("due_at")),
+        ))).alias("_key"), change,
+    )
+    latest = rows.groupBy("_key.conversation_id").agg(F.max("_key.due_at").alias("due_at"), F.max("last").alias("last"))
+    return _start(latest, paths, "update", **kw)
+
+
+def read_overdue_alerts(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Conversations that were still unresolved when due, with the status and agent they had then."""
+    current = read_current(spark, paths.sink, _LAST_CHANGE, ["conversation_id"])
+    log_end = current.filter("conversation_id IS NULL").agg(F.max("last.changed_at")).scalar()
+    names = read_table(spark, source_dir, "users").select(F.col("id").alias("assignee_id"), F.col("name").alias("_agent"))
+    return (
+        current.filter(F.col("conversation_id").isNotNull() & ~F.col("last.status").eqNullSafe(1) & (F.col("due_at") <= log_end))
+        .select("conversation_id", "due_at", decode_status(F.col("last.status")).alias("status"), "last.assignee_id")
+        .join(names, "assignee_id", "left")
+        .select("conversation_id", "due_at", "status", F.coalesce("_agent", F.lit(config.unassigned_name)).alias("agent"))
+    )
+
+
+OVERDUE_ALERTS_SQL = """
+WITH due AS (
+  SELECT id, created_at + INTERVAL 24 HOUR AS due_at FROM support_conversations c
+  WHERE NOT list_contains(string_split(coalesce(c.cached_label_list, ''), ','), 'finalizar-silencioso')),
+state AS (
+  SELECT d.id, d.due_at, s.status, s.assignee_id,
+    row_number() OVER (PARTITION BY d.id ORDER BY s.changed_at DESC, s.id DESC) AS place
+  FROM due d JOIN conversation_status_changes s ON s.conversation_id = d.id AND s.changed_at <= d.due_at)
+SELECT s.id AS conversation_id, s.due_at,
+  CASE s.status WHEN 0 THEN 'open' WHEN 1 THEN 'resolved' WHEN 2 THEN 'pending' WHEN 3 THEN 'snoozed'
+    ELSE coalesce(s.status::VARCHAR, 'None') END AS status,
+  coalesce(u.name, 'Nao atribuido') AS agent
+FROM state s LEFT JOIN users u ON u.id = s.assignee_id
+WHERE s.place = 1 AND s.status IS DISTINCT FROM 1
+  AND s.due_at <= (SELECT max(changed_at) FROM conversation_status_changes)
+"""
+
+
 # Sink layout of each report: row schema and, for update-mode sinks, the key.
 SINK_LAYOUTS: dict[str, tuple[T.StructType, list[str] | None]] = {
     "message_type_totals": (_TYPE_TOTALS, ["message_type"]),
@@ -335,6 +416,7 @@ SINK_LAYOUTS: dict[str, tuple[T.StructType, list[str] | None]] = {
     "bot_first_audit": (_FIRST_STATE, ["conversation_id"]),
     "negative_feedback_alerts": (_ALERTS, None),
     "event_landing": (REPORTING_EVENTS, None),
+    "overdue_alerts": (_LAST_CHANGE, ["conversation_id"]),
 }
 
 
