@@ -8,8 +8,9 @@ Everything is DataFrame expressions. A window is a run of as many word shingles
    item size that could reach the threshold. No other window can match.
 2. *Fingerprints.* Each window and item gets a 64-bit SimHash: a bit is set if it
    is set in most of its shingles' hashes.
-3. *Blocks.* Fingerprints are cut into 16 blocks of four bits. Two that differ in
-   at most 15 bits agree in a whole block, so looking up each block finds all of them.
+3. *Comparison.* A window's fingerprint is compared with that of every item of its
+   size. Those that differ in at most 23 bits are candidates. Within so wide a reach
+   nearly all pairs would agree in some block of bits, so an index of blocks would save nothing.
 4. *Verification.* Candidates are compared exactly: shingles weighted by how often
    they occur, the common weight over the total weight.
 
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tallydesk.plans.storage import Staging
 
-BLOCKS, BLOCK_BITS = 16, 4
+#: Bits in which the fingerprints of a candidate may differ.
+REACH = 23
 #: Shingles of a benchmark that may be broadcast, 16 bytes each.
 BROADCAST_SHINGLES = 2_000_000
 
@@ -47,12 +49,6 @@ def _fingerprint(shingles: str) -> Column:
         "'sums', f.sums), f -> f.bits)")
 
 
-def _blocks(fingerprint: str) -> Column:
-    """Each block's number and bits as one value."""
-    return F.expr(f"transform(sequence(0, {BLOCKS - 1}), k -> "
-                  f"CAST(shiftrightunsigned({fingerprint}, {BLOCK_BITS} * k) & {(1 << BLOCK_BITS) - 1}L AS INT) * {BLOCKS} + k)")
-
-
 def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                     item_text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``<id_col>, <item_col>, similarity, start`` for each document that holds an item or a near copy of it.
@@ -62,8 +58,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     ``percent`` / 100, and ``start`` its first word; ties go to the earliest. Items and documents
     of fewer than ``size`` words, and null texts, match nothing. Rows that repeat
     an id are one document or item as to the result. Other columns are ignored; if either
-    table is empty, so is the result. A window whose similarity is just at the threshold has a fingerprint
-    within reach in 96 of 100 cases, one above 0.9 in practically all.
+    table is empty, so is the result. At the default threshold, about one window in 100,000 has a fingerprint
+    out of reach; closer copies are missed less often still.
     """
     staging = Staging(docs.sparkSession, "benchmark-leaks")
     known = items.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("string").alias("text"))
@@ -92,10 +88,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     )
     windows = windows.withColumn("print", _fingerprint("window"))
     candidates = (
-        windows.withColumn("block", F.explode(_blocks("print")))
-        .join(sent(known.select("item", "span", F.col("print").alias("item_print"), F.explode(_blocks("print")).alias("block"))),
-              ["span", "block"])
-        .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < BLOCKS)
+        windows.join(sent(known.select("item", "span", F.col("print").alias("item_print"))), "span")
+        .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= REACH)
         .select("id", "item", "span", "start", "window").distinct()
     )
     weights = known.select("item", "span", F.explode("shingles").alias("shingle")).groupBy("item", "span", "shingle").agg(

@@ -50,3 +50,11 @@ def test_odd_rows(spark):
     got = {(r.doc_id, r.item_id): round(r.similarity, 6) for r in benchmark_leaks(frame, known, percent=70).collect()}
     assert got == expected(docs, items, 70) and (2, 1) in got
     assert benchmark_leaks(frame.limit(0), known).count() == 0 == benchmark_leaks(frame, known.limit(0)).count()
+
+
+def test_copies_at_the_threshold(spark):
+    """One changed word in the midst of 49 leaves 40 of 45 runs, a similarity of just 0.8."""
+    items = [(k, " ".join(f"w{k}x{n}" for n in range(49))) for k in range(400)]
+    docs = [(k, text.replace(f"w{k}x20 ", "other ")) for k, text in items]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.similarity) for r in found.collect()} == {(k, k, 0.8) for k, _ in items}
