@@ -7,10 +7,14 @@ whole notice. A window and a template collide if any of 64 minimum hashes agrees
 a template that fills an eighth of its window is found with a probability
 of 0.9998. Minima of larger windows come from those of smaller ones. Verification counts
 which of the template's runs stand together in the document.
+
+Licenses share wording, and versions of one differ in a word. So where templates of several
+licenses match the same place, only the one that has most runs in common with it counts.
 """
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -88,6 +92,18 @@ def _found(templates: _Templates, owner: np.ndarray, hashes: np.ndarray) -> set[
     return hits
 
 
+def _shortest(places: np.ndarray, hashes: np.ndarray, distinct: int) -> tuple[int, int]:
+    """Start and end of the first shortest stretch that holds all distinct hashes."""
+    last: OrderedDict[int, int] = OrderedDict()
+    best = (int(places[0]), int(places[-1]) + 1)
+    for place, value in zip(places.tolist(), hashes.tolist(), strict=True):
+        last[value] = place
+        last.move_to_end(value)
+        if len(last) == distinct and place + 1 - (start := next(iter(last.values()))) < best[1] - best[0]:
+            best = (start, place + 1)
+    return best
+
+
 def _scan(texts: dict[str, str], percent: int):
     schema = pa.schema([("id", pa.int64()), ("license", pa.string()), ("containment", pa.float64()), ("start", pa.int64())])
 
@@ -96,19 +112,28 @@ def _scan(texts: dict[str, str], percent: int):
         for batch in batches:
             for part in slices(batch):
                 _, owner, hashes = _runs(part.column(1))
-                best: dict[tuple[int, int], tuple[float, int]] = {}
-                for text, template, low, high in sorted(_found(templates, owner, hashes)):
+                places = []
+                for text, template, low, high in _found(templates, owner, hashes):
                     known = templates.sets[template]
-                    there = np.isin(hashes[low:high], known)
-                    share = len(np.unique(hashes[low:high][there])) / len(known)
-                    start = low + int(there.argmax()) - int(np.searchsorted(owner, text))
-                    if 100 * share >= percent and share > best.get((text, template), (0,))[0]:
-                        best[text, template] = (share, start)
+                    there = np.flatnonzero(np.isin(hashes[low:high], known))
+                    common = len(np.unique(hashes[low:high][there]))
+                    if 100 * common >= percent * len(known):
+                        start, end = _shortest(low + there, hashes[low + there], common)
+                        places.append((-common, end - start, start, template, text, common / len(known)))
+                taken: dict[int, list[tuple[int, int, str]]] = {}
+                best: dict[tuple[int, str], tuple[float, int]] = {}
+                for _, length, start, template, text, share in sorted(places):
+                    name, others = templates.names[template], taken.setdefault(text, [])
+                    if any(name != other and start < high and low < start + length for low, high, other in others):
+                        continue
+                    others.append((start, start + length, name))
+                    place = (-share, start - int(np.searchsorted(owner, text)))
+                    best[text, name] = min(place, best.get((text, name), place))
                 keys = list(best)
                 yield pa.record_batch([
                     part.column(0).take(pa.array([text for text, _ in keys], pa.int64())),
-                    pa.array([templates.names[template] for _, template in keys], pa.string()),
-                    pa.array([best[key][0] for key in keys], pa.float64()), pa.array([best[key][1] for key in keys], pa.int64())],
+                    pa.array([name for _, name in keys], pa.string()),
+                    pa.array([-best[key][0] for key in keys], pa.float64()), pa.array([best[key][1] for key in keys], pa.int64())],
                     schema=schema)
 
     return run
@@ -120,7 +145,7 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_
 
     ``containment`` is the share of the template's five-word runs that a window of the document has,
     at least ``percent`` / 100, and ``start`` the word at which the first place
-    with the highest share begins. ``templates`` maps names to texts and is sent to every
+    with the highest share begins. A place counts for one license only, the one with most runs in common. ``templates`` maps names to texts and is sent to every
     task; those of fewer than five words match nothing. Documents without a notice, with few words or a null text
     give no row. Repeated rows give repeated results, other columns are ignored, and an
     empty table gives an empty result.

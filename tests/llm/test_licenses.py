@@ -13,13 +13,22 @@ def runs(text: str | None) -> list[tuple]:
 
 
 def expected(text: str | None, templates: dict) -> set[str]:
-    found, there = set(), runs(text)
+    places, there = [], runs(text)
     for name, template in templates.items():
         known = set(runs(template))
-        width = 2 * len(runs(template))
-        if known and any(len(known & set(there[k : k + width])) >= 0.8 * len(known) for k in range(max(1, len(there)))):
-            found.add(name)
-    return found
+        if not known or len(known & set(there)) < 0.8 * len(known):
+            continue
+        for low in range(len(there)):
+            window = there[low : low + 2 * len(known)]
+            common = len(known & set(window))
+            if common >= 0.8 * len(known):
+                length = next(n for n in range(1, len(window) + 1) if len(known & set(window[:n])) == common)
+                places.append((-common, length, low, name))
+    taken: list[tuple] = []
+    for _, length, low, name in sorted(places):
+        if all(name == other or low >= end or start >= low + length for start, end, other in taken):
+            taken.append((low, low + length, name))
+    return {name for *_, name in taken}
 
 
 def test_equals_comparison_everywhere(spark, sf_dir, odd_dir):
@@ -39,3 +48,10 @@ def test_odd_rows(spark):
     assert {(r.doc_id, r.license) for r in rows} == {(3, "long"), (4, "long"), (5, "long"), (7, "MIT"), (9, "long")}
     assert {r.doc_id: r.start for r in rows}[5] == 100_000 and {r.doc_id: r.start for r in rows}[3] == 2
     assert license_notices(docs.limit(0)).count() == 0
+
+
+def test_versions_are_told_apart(spark):
+    two, three = NOTICES["GPL-2.0"], NOTICES["GPL-3.0"]
+    docs = spark.createDataFrame([(2, f"a b {two} c d"), (3, f"a b {three} c d"), (5, f"{two} {three}")], "doc_id long, text string")
+    found = {(r.doc_id, r.license, r.containment) for r in license_notices(docs).collect()}
+    assert found == {(2, "GPL-2.0", 1.0), (3, "GPL-3.0", 1.0), (5, "GPL-2.0", 1.0), (5, "GPL-3.0", 1.0)}
