@@ -14,8 +14,10 @@ licenses match the same place, only the one that has most runs in common with it
 
 from __future__ import annotations
 
+import functools
 from collections import OrderedDict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,49 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by the Free"
+        " Software Foundation, either version {1} of the License, or (at your option) any later version.",
+        "under the terms of the GNU {0} version {1} as published by the Free Software Foundation")
+_CREATIVE_COMMONS = (
+    "This work is licensed under a Creative Commons {0} 4.0 International License.",
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative"
+    " Commons {0} 4.0 International Public License (\"Public License\"). To the extent this Public License may be interpreted as a"
+    " contract, You are granted the Licensed Rights in consideration of Your acceptance of these terms and conditions")
+#: Headers of source files and opening passages of licenses, each enough to recognise the license by.
+HEADERS = {
+    "AGPL-3.0": [text.format("Affero General Public License", 3) for text in _GNU],
+    "CC-BY-4.0": [text.format("Attribution") for text in _CREATIVE_COMMONS],
+    "CC-BY-NC-4.0": [text.format("Attribution-NonCommercial") for text in _CREATIVE_COMMONS],
+    "CC-BY-NC-ND-4.0": [text.format("Attribution-NonCommercial-NoDerivatives") for text in _CREATIVE_COMMONS],
+    "CC-BY-NC-SA-4.0": [text.format("Attribution-NonCommercial-ShareAlike") for text in _CREATIVE_COMMONS],
+    "CC-BY-ND-4.0": [text.format("Attribution-NoDerivatives") for text in _CREATIVE_COMMONS],
+    "CC-BY-SA-4.0": [text.format("Attribution-ShareAlike") for text in _CREATIVE_COMMONS],
+    "CC0-1.0": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this"
+                " software to the public domain worldwide."],
+    "GPL-2.0": [text.format("General Public License", 2) for text in _GNU],
+    "GPL-3.0": [text.format("General Public License", 3) for text in _GNU],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided"
+            " that the above copyright notice and this permission notice appear in all copies."],
+    "LGPL-2.1": [text.format("Lesser General Public License", 2.1) for text in _GNU],
+    "LGPL-3.0": [text.format("Lesser General Public License", 3) for text in _GNU],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+            " (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,"
+            " merge, publish, distribute, sublicense, and/or sell copies of the Software"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+}
 SIZE, MINIMA, BLOCK = 5, 64, 4
 
+
+@functools.cache
+def common_licenses() -> dict[str, list[str]]:
+    """Notices, headers and full texts of common licenses, under their SPDX identifiers."""
+    texts = {name: [NOTICES[name]] if name in NOTICES else [] for name in sorted({*NOTICES, *HEADERS})}
+    for name, headers in HEADERS.items():
+        texts[name] += headers
+    for file in (resources.files("tallydesk.llm") / "license_texts").iterdir():
+        texts.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    return texts
+
 _READ = np.arange(256, dtype=np.uint8)
 _READ[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
 
@@ -56,14 +99,16 @@ def _runs(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 class _Templates:
     """Distinct runs of each template, and by window size their minimum hashes."""
 
-    def __init__(self, texts: Mapping[str, str]) -> None:
-        self.names = sorted(texts)
-        _, owner, hashes = _runs(pa.array([texts[name] for name in self.names], pa.string()))
+    def __init__(self, texts: Mapping[str, str | Sequence[str]]) -> None:
+        known = sorted((name, text) for name, of in texts.items() for text in ([of] if isinstance(of, str) else of))
+        self.names = [name for name, _ in known]
+        _, owner, hashes = _runs(pa.array([text for _, text in known], pa.string()))
         self.sets = [np.unique(hashes[owner == k]) for k in range(len(self.names))]
         self.levels: dict[int, list[int]] = {}
         for k, runs in enumerate(self.sets):
             if len(runs):
                 self.levels.setdefault(max(int(np.ceil(np.log2((owner == k).sum() / BLOCK))), 0), []).append(k)
+        self.minima = [[mix(runs, 100 + k).min() if len(runs) else None for runs in self.sets] for k in range(MINIMA)]
 
 
 def _found(templates: _Templates, owner: np.ndarray, hashes: np.ndarray) -> set[tuple[int, int, int, int]]:
@@ -84,7 +129,7 @@ def _found(templates: _Templates, owner: np.ndarray, hashes: np.ndarray) -> set[
             same = of[1:] == of[:-1]
             joined[:-1][same] = np.minimum(minima[:-1], minima[1:])[same]
             for template in templates.levels.get(level, ()):
-                for at in np.flatnonzero(joined == mix(templates.sets[template], 100 + k).min()).tolist():
+                for at in np.flatnonzero(joined == templates.minima[k][template]).tolist():
                     end = first[of[at]] + counts[of[at]]
                     hits.add((int(of[at]), template, int(low[at]), int(min(low[at] + 2 * size, end))))
             even = nth % 2 == 0
@@ -104,7 +149,7 @@ def _shortest(places: np.ndarray, hashes: np.ndarray, distinct: int) -> tuple[in
     return best
 
 
-def _scan(texts: dict[str, str], percent: int):
+def _scan(texts: dict[str, str | Sequence[str]], percent: int):
     schema = pa.schema([("id", pa.int64()), ("license", pa.string()), ("containment", pa.float64()), ("start", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,19 +184,19 @@ def _scan(texts: dict[str, str], percent: int):
     return run
 
 
-def license_notices(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_col: str = "doc_id", text_col: str = "text",
-                    percent: int = 80) -> DataFrame:
+def license_notices(docs: DataFrame, templates: Mapping[str, str | Sequence[str]] | None = None, id_col: str = "doc_id",
+                    text_col: str = "text", percent: int = 80) -> DataFrame:
     """``<id_col>, license, containment, start`` for each license whose template a document contains.
 
     ``containment`` is the share of the template's five-word runs that a window of the document has,
     at least ``percent`` / 100, and ``start`` the word at which the first place
-    with the highest share begins. A place counts for one license only, the one with most runs in common. ``templates`` maps names to texts and is sent to every
+    with the highest share begins. A place counts for one license only, the one with most runs in common. ``templates`` maps names to a text or several, by default :func:`common_licenses`, and is sent to every
     task; those of fewer than five words match nothing. Documents without a notice, with few words or a null text
     give no row. Repeated rows give repeated results, other columns are ignored, and an
     empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(_scan(dict(templates), percent), "id bigint, license string, containment double, start bigint"
+    return texts.mapInArrow(_scan(dict(common_licenses() if templates is None else templates), percent), "id bigint, license string, containment double, start bigint"
                             ).withColumnRenamed("id", id_col)
 
 

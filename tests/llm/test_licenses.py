@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tallydesk.llm.licenses import NOTICES, document_licenses, license_notices
+from tallydesk.llm.licenses import NOTICES, common_licenses, document_licenses, license_notices
 
 
 def runs(text: str | None) -> list[tuple]:
@@ -14,7 +14,7 @@ def runs(text: str | None) -> list[tuple]:
 
 def expected(text: str | None, templates: dict) -> set[str]:
     places, there = [], runs(text)
-    for name, template in templates.items():
+    for name, template in ((name, text) for name, of in templates.items() for text in of):
         known = set(runs(template))
         if not known or len(known & set(there)) < 0.8 * len(known):
             continue
@@ -35,7 +35,7 @@ def test_equals_comparison_everywhere(spark, sf_dir, odd_dir):
     for folder in (sf_dir, odd_dir):
         texts = dict(map(tuple, spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()))
         got = {(r.doc_id, r.license) for r in document_licenses(spark, folder).collect()}
-        assert got == {(d, name) for d, t in texts.items() for name in expected(t, NOTICES)} and len(got) > 10
+        assert got == {(d, name) for d, t in texts.items() for name in expected(t, common_licenses())} and len(got) > 10
 
 
 def test_odd_rows(spark):
@@ -55,3 +55,13 @@ def test_versions_are_told_apart(spark):
     docs = spark.createDataFrame([(2, f"a b {two} c d"), (3, f"a b {three} c d"), (5, f"{two} {three}")], "doc_id long, text string")
     found = {(r.doc_id, r.license, r.containment) for r in license_notices(docs).collect()}
     assert found == {(2, "GPL-2.0", 1.0), (3, "GPL-3.0", 1.0), (5, "GPL-2.0", 1.0), (5, "GPL-3.0", 1.0)}
+
+
+def test_texts_and_headers(spark):
+    """Each text of each license gives that license alone, also among other words and with a changed one."""
+    texts = [(name, text) for name, of in common_licenses().items() for text in of]
+    rows = [(k, f"some words before {text} some words after") for k, (_, text) in enumerate(texts)]
+    rows += [(1000, "Foo is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as"
+                    " published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.")]
+    found = {(r.doc_id, r.license) for r in license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(k, name) for k, (name, _) in enumerate(texts)} | {(1000, "LGPL-2.1")}
