@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, source_dir)`` and returns the documents it keeps, with
 all their columns; the last one returns packed pieces instead. :func:`run` writes
 every stage's result to the shared work folder and reads it back for the next.
+
+Stages number the rows and decide by these numbers, so documents that repeat an id or
+have none are treated like all others.
 """
 
 from __future__ import annotations
@@ -20,24 +23,36 @@ from tallydesk.llm.repeated_passages import remove_repeated_passages
 from tallydesk.plans.storage import Staging
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``_row``, written once so that every reader sees the same one."""
+    return Staging(spark, "corpus-rows").keep(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents whose text no language model accepts."""
-    found = identify_languages(docs, learn_languages(docs.filter(~held_out())))
-    return docs.join(found.filter("rejected").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    found = identify_languages(rows, learn_languages(rows.filter(F.coalesce(~held_out(), F.lit(True)))), id_col="_row")
+    return rows.join(found.filter("rejected").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id; those without an id come last."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates(rows, id_col="_row").select("_row", "component_id")
+    first = (
+        rows.select("_row", "doc_id").join(groups, "_row")
+        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")).alias("first"))
+    )
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once; documents with nothing left go."""
-    changed = remove_repeated_passages(docs).filter("n_removed > 0").select("doc_id", "n_words", "n_removed", "kept_text")
+    rows = _numbered(spark, docs)
+    changed = remove_repeated_passages(rows, id_col="_row").filter("n_removed > 0").select("_row", "n_words", "n_removed", "kept_text")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     return (
-        docs.join(changed, "doc_id", "left").filter("n_removed IS NULL OR n_removed < n_words")
+        rows.join(changed, "_row", "left").filter("n_removed IS NULL OR n_removed < n_words")
         .withColumns({"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text").cast("bigint")).otherwise(F.col("n_chars"))})
         .select(docs.columns)
     )
@@ -45,8 +60,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir:
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that contain an item of the ``benchmark`` table."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    leaks = benchmark_leaks(rows, spark.read.parquet(f"{source_dir}/benchmark.parquet"), id_col="_row")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
