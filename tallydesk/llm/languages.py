@@ -6,6 +6,7 @@ blank. All labelled texts are counted, in parallel; the models are built from
 the counts of distinct character groups, which level off as texts grow. They lie in
 sorted arrays of packed character hashes with one column of log
 probabilities per language, so that one search scores a character in all languages.
+Models too large to be sent to every task stay tables, and joins look up the same estimates.
 
 A text gets the language whose model needs the fewest bits per character. It is
 rejected if even that is far more than the model needs for the texts it was
@@ -24,9 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm.words import slices, utf8
+from tallydesk.plans.storage import Staging
 
 ORDER = 4
-#: The models are sent to every task: with more distinct groups than this they use shorter ones.
+#: Models of up to so many distinct groups are sent to every task; larger ones stay tables.
 MOST_GROUPS = 4_000_000
 UNKNOWN = "und"
 #: Standard errors above a model's own cross-entropy at which a text is rejected; neighbouring characters
@@ -99,13 +101,25 @@ class LanguageModels(NamedTuple):
     spread: np.ndarray
 
 
-def _estimate(languages: list[str], which: np.ndarray, keys: np.ndarray, counts: np.ndarray, order: int) -> LanguageModels:
+class LanguageTables(NamedTuple):
+    """The same for models of any size: for each order from 1, every language's own share of a group's probability and its back-off weights.
+
+    Both are tables ``key, of`` with an array of ``(language, value)``. ``summary`` has no groups.
+    """
+
+    summary: LanguageModels
+    shares: list[DataFrame]
+    weights: list[DataFrame]
+    letters: int
+
+
+def _estimate(languages: list[str], which: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> LanguageModels:
     """Interpolated Kneser-Ney estimates from the counts of the longest groups."""
     names, at = np.unique(keys, return_inverse=True)
     table = np.zeros((len(names), len(languages)))
     np.add.at(table, (at, which), counts)
     levels = [(names, table)]
-    for size in range(order - 1, 0, -1):  # shorter groups count the different characters seen before them
+    for size in range(ORDER - 1, 0, -1):  # shorter groups count the different characters seen before them
         shorter, at = np.unique(levels[0][0] & np.uint64((1 << 16 * size) - 1), return_inverse=True)
         seen = np.zeros((len(shorter), len(languages)))
         np.add.at(seen, at, levels[0][1] > 0)
@@ -132,20 +146,83 @@ def _estimate(languages: list[str], which: np.ndarray, keys: np.ndarray, counts:
                           [w.astype(np.float32) for w in weights], entropy, spread)
 
 
-def learn_languages(docs: DataFrame, text_col: str = "text", language_col: str = "lang") -> LanguageModels | None:
+def _shorter(key: str, size: int) -> Column:
+    return F.col(key) if size == ORDER else F.col(key).bitwiseAND(F.lit((1 << 16 * size) - 1))
+
+
+def _estimate_tables(counted: DataFrame) -> LanguageTables:
+    """The estimates of :func:`_estimate` as tables."""
+    staging = Staging(counted.sparkSession, "language-models")
+    languages = sorted(row.language for row in counted.select("language").distinct().collect())
+    which = F.array_position(F.array(*map(F.lit, languages)), F.col("language")).cast("int") - 1
+    levels = [staging.keep(counted.select(which.alias("k"), F.col("letters").alias("key"), F.col("n").alias("seen")))]
+    for size in range(ORDER - 1, 0, -1):
+        levels.insert(0, staging.keep(levels[0].groupBy("k", _shorter("key", size).alias("key")).agg(F.count(F.lit(1)).alias("seen"))))
+    listed = F.collect_list(F.struct("k", "value")).alias("of")
+    shares, weights = [], []
+    for level in levels:
+        few = {row.k: (row.once, row.twice) for row in level.groupBy("k").agg(
+            F.count_if(F.col("seen") == 1).alias("once"), F.count_if(F.col("seen") == 2).alias("twice")).collect()}
+        discounts = [min(max(once / max(once + 2 * twice, 1), 0.1), 0.9) for once, twice in (few[k] for k in range(len(languages)))]
+        discount = F.array(*map(F.lit, discounts))[F.col("k")]
+        level = level.withColumn("before", F.shiftrightunsigned("key", 16))
+        before = staging.keep(level.groupBy("k", "before").agg(F.sum("seen").alias("total"), F.count(F.lit(1)).alias("kinds")))
+        shares.append(staging.keep(level.join(before, ["k", "before"]).withColumn("value", (F.col("seen") - discount) / F.col("total"))
+                                   .groupBy("key").agg(listed)))
+        weights.append(staging.keep(before.withColumn("value", discount * F.col("kinds") / F.col("total"))
+                                    .groupBy(F.col("before").alias("key")).agg(listed)))
+    tables = LanguageTables(LanguageModels(languages, [], [], [], [], np.zeros(0), np.zeros(0)), shares, weights, shares[0].count())
+    chance = F.col("chances")[F.col("k")]
+    sums = {row.k: row for row in levels[-1].join(_table_chances(tables, shares[-1].select("key")), "key").groupBy("k").agg(
+        F.sum("seen").alias("n"), F.sum(F.col("seen") * chance).alias("one"), F.sum(F.col("seen") * chance * chance).alias("two")).collect()}
+    n, one, two = np.array([(sums[k].n, sums[k].one, sums[k].two) for k in range(len(languages))]).T
+    return tables._replace(summary=tables.summary._replace(entropy=-one / n, spread=np.sqrt(np.maximum(two / n - (one / n) ** 2, 0))))
+
+
+def _interpolate(languages: int, letters: int):
+    def dense(column: pa.Array, missing: float) -> np.ndarray:
+        out = np.full((len(column), languages), missing)
+        flat = column.flatten()
+        sizes = np.asarray(column.value_lengths().fill_null(0))
+        out[np.repeat(np.arange(len(column)), sizes), np.asarray(flat.field(0))] = np.asarray(flat.field(1))
+        return out
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chance = np.full((batch.num_rows, languages), 1 / (letters + 1))
+            for size in range(1, ORDER + 1):
+                share, weight = (batch.column(batch.schema.get_field_index(f"{name}{size}")) for name in ("share", "weight"))
+                chance = dense(share, 0.0) + dense(weight, 1.0) * chance
+            at = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * languages)
+            yield pa.record_batch([batch.column(batch.schema.get_field_index("key")),
+                                   pa.ListArray.from_arrays(at, pa.array(np.log(chance).ravel()))], names=["key", "chances"])
+
+    return run
+
+
+def _table_chances(tables: LanguageTables, groups: DataFrame) -> DataFrame:
+    """``key, chances`` for distinct groups ``key``: what :func:`log_chances` gives."""
+    for size in range(1, ORDER + 1):
+        for name, table, key in (("share", tables.shares, _shorter("key", size)),
+                                 ("weight", tables.weights, F.shiftrightunsigned(_shorter("key", size), 16))):
+            known = table[size - 1].select(F.col("key").alias("_key"), F.col("of").alias(f"{name}{size}"))
+            groups = groups.withColumn("_at", key).join(known, F.col("_at") == F.col("_key"), "left").drop("_at", "_key")
+    return groups.mapInArrow(_interpolate(len(tables.summary.languages), tables.letters), "key bigint, chances array<double>")
+
+
+def learn_languages(docs: DataFrame, text_col: str = "text",
+                    language_col: str = "lang") -> LanguageModels | LanguageTables | None:
     """Models of all languages that label a text with a letter; rows without text or label are left out. None if no row is left."""
     counted = (
         docs.select(F.col(text_col).cast("string").alias("text"), F.col(language_col).cast("string").alias("language"))
         .dropna().mapInArrow(_count, "language string, letters bigint, n bigint")
         .groupBy("language", "letters").agg(F.sum("n").alias("n"))
     )
-    order = ORDER
     staged = counted.persist()
-    while order > 1 and staged.count() > MOST_GROUPS:
-        order -= 1
-        counted = counted.groupBy("language", F.expr(f"letters & {(1 << 16 * order) - 1}").alias("letters")).agg(F.sum("n").alias("n"))
+    if staged.count() > MOST_GROUPS:
+        tables = _estimate_tables(staged)
         staged.unpersist()
-        staged = counted.persist()
+        return tables
     table = staged.toArrow()
     staged.unpersist()
     names = table.column("language").combine_chunks().dictionary_encode()
@@ -154,7 +231,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", language_col: str =
         return None
     place = np.array([languages.index(x) for x in names.dictionary.to_pylist()])
     return _estimate(languages, place[np.asarray(names.indices)], np.asarray(table.column("letters")).view(np.uint64),
-                     np.asarray(table.column("n")), order)
+                     np.asarray(table.column("n")))
 
 
 def log_chances(models: LanguageModels, groups: np.ndarray) -> np.ndarray:
@@ -178,10 +255,61 @@ def log_chances(models: LanguageModels, groups: np.ndarray) -> np.ndarray:
     return result
 
 
-def _identify(models: LanguageModels | None):
-    schema = pa.schema([("id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()),
-                        ("cross_entropy", pa.float64()), ("rejected", pa.bool_())])
+_FOUND = pa.schema([("id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()),
+                    ("cross_entropy", pa.float64()), ("rejected", pa.bool_())])
+_FOUND_DDL = "id bigint, lang_pred string, score double, cross_entropy double, rejected boolean"
+
+
+def _choose(models: LanguageModels, ids: pa.Array, cross: np.ndarray, size: np.ndarray, lettered: np.ndarray) -> pa.RecordBatch:
+    """The result for texts of ``size`` characters with a cross-entropy per language."""
+    best = cross.argmin(axis=1)
+    least = cross.min(axis=1)
+    score = 1 / np.exp((least[:, None] - cross) * np.minimum(size, CERTAIN_AT)[:, None]).sum(axis=1)
+    most = models.entropy[best] + REJECT_SLACK + REJECT_ERRORS * DEPENDENCE * models.spread[best] / np.sqrt(size)
+    names = np.array([*models.languages, UNKNOWN], dtype=object)
+    return pa.record_batch([
+        ids, pa.array(names[np.where(lettered, best, len(models.languages))], pa.string()),
+        pa.array(np.where(lettered, score, 0.0)), pa.array(least, mask=~lettered),
+        pa.array(~lettered | (least > most))], schema=_FOUND)
+
+
+def _text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each text has each character group."""
+    for batch in batches:
+        for part in slices(batch, limit=_SLICE):
+            codes, begin = _letters(part.column(1))
+            table = pa.table({"at": np.delete(np.repeat(np.arange(part.num_rows), np.diff(begin)), begin[:-1]),
+                              "key": np.delete(_groups(codes, begin), begin[:-1]).view(np.int64)})
+            table = table.group_by(["at", "key"]).aggregate([([], "count_all")]).combine_chunks()
+            for found in table.to_batches():
+                yield pa.record_batch([part.column(0).take(found.column("at")), found.column("key"), found.column("count_all")],
+                                      names=["digest", "key", "n"])
+
+
+def _identify_by_tables(tables: LanguageTables, texts: DataFrame) -> DataFrame:
+    """The same as :func:`_identify`, each distinct text scored once."""
+    staging = Staging(texts.sparkSession, "languages")
+    languages = len(tables.summary.languages)
+    texts = texts.withColumn("digest", F.sha2("text", 256))
+    groups = staging.keep(texts.select("digest", "text").dropna().dropDuplicates(["digest"])
+                          .mapInArrow(_text_groups, "digest string, key bigint, n bigint"))
+    chances = staging.keep(_table_chances(tables, groups.select("key").distinct()))
+    sums = groups.join(chances, "key").groupBy("digest").agg(
+        F.sum("n").alias("size"), F.array(*(F.sum(F.col("n") * F.col("chances")[k]) for k in range(languages))).alias("sums"))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lettered = np.asarray(batch.column(1).is_valid())
+            size = np.asarray(batch.column(1).fill_null(1))
+            cross = np.zeros((batch.num_rows, languages))
+            cross[lettered] = -np.asarray(batch.column(2).flatten()).reshape(-1, languages) / size[lettered, None]
+            yield _choose(summary, batch.column(0), cross, size, lettered)
+
+    summary = tables.summary
+    return texts.select("id", "digest").join(sums, "digest", "left").select("id", "size", "sums").mapInArrow(run, _FOUND_DDL)
+
+
+def _identify(models: LanguageModels | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, limit=_SLICE):
@@ -190,26 +318,19 @@ def _identify(models: LanguageModels | None):
                 if models is None:
                     n = part.num_rows
                     yield pa.record_batch([part.column(0), pa.array([UNKNOWN] * n), pa.array(np.zeros(n)),
-                                           pa.nulls(n, pa.float64()), pa.array(np.ones(n, bool))], schema=schema)
+                                           pa.nulls(n, pa.float64()), pa.array(np.ones(n, bool))], schema=_FOUND)
                     continue
                 chances = log_chances(models, _groups(codes, begin))
                 chances[begin[:-1]] = 0  # the blank that was put before the text
                 size = np.maximum(np.diff(begin) - 1, 1)
                 cross = -np.add.reduceat(chances, begin[:-1], axis=0, dtype=np.float64) / size[:, None]
-                best = cross.argmin(axis=1)
-                least = cross.min(axis=1)
-                score = 1 / np.exp((least[:, None] - cross) * np.minimum(size, CERTAIN_AT)[:, None]).sum(axis=1)
-                most = models.entropy[best] + REJECT_SLACK + REJECT_ERRORS * DEPENDENCE * models.spread[best] / np.sqrt(size)
-                names = np.array([*models.languages, UNKNOWN], dtype=object)
-                yield pa.record_batch([
-                    part.column(0), pa.array(names[np.where(lettered, best, len(models.languages))], pa.string()),
-                    pa.array(np.where(lettered, score, 0.0)), pa.array(least, mask=~lettered),
-                    pa.array(~lettered | (least > most))], schema=schema)
+                yield _choose(models, part.column(0), cross, size, lettered)
 
     return run
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels | LanguageTables | None, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
     """The language of every text: ``<id_col>, lang_pred, score, cross_entropy, rejected``.
 
     ``score`` is the language's share of the likelihood, from 0 to 1, and
@@ -219,9 +340,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, id_col: s
     equal results, other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(
-        _identify(models), "id bigint, lang_pred string, score double, cross_entropy double, rejected boolean"
-    ).withColumnRenamed("id", id_col)
+    found = _identify_by_tables(models, texts) if isinstance(models, LanguageTables) else texts.mapInArrow(_identify(models), _FOUND_DDL)
+    return found.withColumnRenamed("id", id_col)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tallydesk.llm import languages
 from tallydesk.llm.languages import document_languages, identify_languages, learn_languages, log_chances
 
 
@@ -41,3 +42,18 @@ def test_odd_rows(spark, models):
     assert identify_languages(docs.limit(0), models).count() == 0
     assert learn_languages(docs.limit(0)) is None
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
+
+
+def test_large_models_give_the_same_results(spark, monkeypatch):
+    texts = [("the cat and the dog sat on the mat", "en"), ("der hund und die katze sind im haus", "de"), ("le chat et le chien", "fr")]
+    labelled = spark.createDataFrame(texts * 2, "text string, lang string")
+    rows = [(1, None), (2, ""), (3, "12 !"), (4, "THE CAT"), (5, "Die Katze, der Hund"), (5, "le chien"), (6, "语言" * 200), (None, "the dog"), (4, "THE CAT")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def found() -> list[tuple]:
+        got = identify_languages(docs, learn_languages(labelled)).collect()
+        return sorted(((r.doc_id or 0, r.lang_pred, r.rejected, round(r.score, 4), round(r.cross_entropy or 0, 4)) for r in got))
+
+    small = found()
+    monkeypatch.setattr(languages, "MOST_GROUPS", 10)
+    assert found() == small and len(small) == len(rows)
