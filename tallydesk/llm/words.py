@@ -169,3 +169,17 @@ def shingle_sets(column: pa.Array, size: int, lower: bool = True) -> tuple[np.nd
     words = find_words(*utf8(column))
     owner, hashes = distinct(*shingles(words, word_hashes(words, lower), size))
     return np.searchsorted(owner, np.arange(len(column) + 1)), hashes
+
+
+def joined_words(words: Words, kept: np.ndarray) -> pa.Array:
+    """The marked words of every text, joined by one space, as UTF-8 bytes."""
+    owner, starts, ends = words.owner[kept], words.starts[kept], words.ends[kept]
+    last = np.ones(len(owner), dtype=bool)
+    last[:-1] = owner[1:] != owner[:-1]
+    data = words.data.copy()
+    data[ends[~last]] = 0x20  # a white-space byte follows every word but a text's last
+    span = ends - starts + ~last
+    at = np.repeat(starts - (np.cumsum(span) - span), span) + np.arange(span.sum())
+    n = len(words.first) - 1
+    offsets = np.append(0, np.cumsum(np.bincount(owner, span, minlength=n))).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(data[at])]).cast(pa.binary())
