@@ -5,14 +5,16 @@ all their columns; the last one returns packed pieces instead. :func:`run` write
 every stage's result to the shared work folder and reads it back for the next.
 
 Stages number the rows and decide by these numbers, so documents that repeat an id or
-have none are treated like all others.
+have none are treated like all others. Documents read from Parquet files are numbered by
+their place there, which every later reading finds again.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydesk.llm.benchmark_leaks import benchmark_leaks
@@ -23,9 +25,22 @@ from tallydesk.llm.repeated_passages import remove_repeated_passages
 from tallydesk.plans.storage import Staging
 
 
+#: More rows than any one file holds.
+FILE_ROWS = 1 << 33
+
+
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own in ``_row``, written once so that every reader sees the same one."""
-    return Staging(spark, "corpus-rows").keep(docs.withColumn("_row", F.monotonically_increasing_id()))
+    """The documents with a number of their own in ``_row``, the same for every reader.
+
+    Rows of files need no copy: only the names of the files are listed and numbered. Others are written once.
+    """
+    staging = Staging(spark, "corpus-rows")
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    except AnalysisException:  # the rows don't come from files
+        return staging.keep(docs.withColumn("_row", F.monotonically_increasing_id()))
+    files = placed.select("_file").distinct().withColumn("_nth", F.row_number().over(Window.orderBy("_file")))
+    return placed.join(staging.keep(files), "_file").select(*docs.columns, (F.col("_nth") * FILE_ROWS + F.col("_at")).alias("_row"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
