@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallydesk.config import DEFAULT_CONFIG, ReportConfig
+from tallydesk.plans.storage import _fs
 from tallydesk.schemas import CSAT_RESPONSES, OPTIONAL_COLUMNS, STATUS_CHANGES, TABLE_SCHEMAS
 
 
@@ -42,19 +43,41 @@ def conform_csat_schema(csat: DataFrame) -> DataFrame:
     return conform_schema(csat, CSAT_RESPONSES, OPTIONAL_COLUMNS["csat_survey_responses"])
 
 
+#: Path of an export -> when it last changed, its size, and the schema its files have.
+_FILE_SCHEMAS: dict[str, tuple[int, int, T.StructType]] = {}
+
+
+def _read_export(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet export with the schema of its files, whose footers are opened again only after the export has changed.
+
+    A store that keeps no time for a folder reports 0; its exports are inspected every time.
+    """
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return spark.read.parquet(path)  # a path only Spark's own readers resolve, or an error that names it
+    status = fs.getFileStatus(folder)
+    state = (status.getModificationTime(), status.getLen())
+    known = _FILE_SCHEMAS.get(path)
+    if known is not None and state[0] > 0 and known[:2] == state:
+        return spark.read.schema(known[2]).parquet(path)
+    table = spark.read.parquet(path)
+    _FILE_SCHEMAS[path] = (*state, table.schema)
+    return table
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one exported table ``<source_dir>/<name>.parquet`` in its declared shape.
 
-    The file's own schema is read first: a missing required column is an error,
+    The file's own schema decides: a missing required column is an error,
     an absent optional one reads as NULL.
     """
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
-    return conform_schema(spark.read.parquet(path), TABLE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
+    return conform_schema(_read_export(spark, path), TABLE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
 
 
 def read_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The exported log of status changes in its declared shape."""
-    return conform_schema(spark.read.parquet(f"{source_dir.rstrip('/')}/conversation_status_changes.parquet"), STATUS_CHANGES)
+    return conform_schema(_read_export(spark, f"{source_dir.rstrip('/')}/conversation_status_changes.parquet"), STATUS_CHANGES)
 
 
 def read_jdbc_table(
