@@ -325,8 +325,10 @@ def daily_kpi_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.daily_kpi_series(*_daily_tables(_hd(spark, source_dir)))
 
 
-def period_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.period_summary(*_daily_tables(_hd(spark, source_dir)))
+def period_summary(
+    spark: SparkSession, source_dir: str, start: dt.date | None = None, end: dt.date | None = None, agents: list[str] | None = None
+) -> DataFrame:
+    return kpis.period_summary(*_daily_tables(_hd(spark, source_dir)), start, end, agents)
 
 
 # Trends ----------------------------------------------------------------------------
@@ -335,8 +337,8 @@ def monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.monthly_volume(volume.daily_hourly_volume(_hd(spark, source_dir)))
 
 
-def volume_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.volume_growth(trends.monthly_volume(volume.daily_hourly_volume(_hd(spark, source_dir))))
+def volume_growth(spark: SparkSession, source_dir: str, base_month: dt.date | None = None) -> DataFrame:
+    return trends.volume_growth(trends.monthly_volume(volume.daily_hourly_volume(_hd(spark, source_dir))), base_month)
 
 
 def hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,7 +394,7 @@ def support_snapshot_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_results_json(spark: SparkSession, source_dir: str) -> DataFrame:
     out = storage.source_dir_for(spark, "exports", source_dir)
-    return snapshot.export_results_json(snapshot.build_snapshot(_hd(spark, source_dir)), out)
+    return snapshot.export_results_json(snapshot.build_snapshot(snapshot.with_saved_digest(_hd(spark, source_dir))), out)
 
 
 def land_help_desk_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -476,13 +478,19 @@ def customer_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_overview(_hd(spark, source_dir))
 
 
+def save_daily_results(spark: SparkSession, source_dir: str) -> None:
+    """Save the daily tables anew to the source's folder of saved results."""
+    saved_results.save_daily_results(_hd(spark, source_dir), storage.source_dir_for(spark, "daily-results", source_dir))
+
+
 def saved_results_by_agent(
     spark: SparkSession, source_dir: str, start: dt.date | None = dt.date(2025, 10, 1), end: dt.date | None = dt.date(2026, 3, 31),
     agents: list[str] | None = None,
 ) -> DataFrame:
-    """Save the daily tables to the source's folder of saved results, and answer from there."""
+    """Answer from the source's saved daily tables, which the first call saves; :func:`save_daily_results` renews them."""
     out = storage.source_dir_for(spark, "daily-results", source_dir)
-    saved_results.save_daily_results(_hd(spark, source_dir), out)
+    if not saved_results.has_daily_results(spark, out):
+        saved_results.save_daily_results(_hd(spark, source_dir), out)
     return saved_results.saved_results_by_agent(spark, out, start, end, agents)
 
 

@@ -37,9 +37,8 @@ AGENT_DIRECTORY_SQL = "SELECT id, name, email FROM users ORDER BY id"
 
 def message_type_totals(hd: HelpDesk) -> DataFrame:
     """All messages per decoded type; no label filter."""
-    return hd.messages.groupBy(decode_message_type(F.col("message_type")).alias("message_type")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    messages, n = (hd.messages, F.count(F.lit(1))) if hd.digest is None else (hd.digest, F.sum("n"))
+    return messages.groupBy(decode_message_type(F.col("message_type")).alias("message_type")).agg(n.alias("n"))
 
 
 MESSAGE_TYPE_TOTALS_SQL = """
@@ -61,7 +60,8 @@ TOTAL_MESSAGES_SQL = "SELECT count(*)::BIGINT AS n FROM messages"
 def source_row_counts(hd: HelpDesk) -> DataFrame:
     """Unfiltered row count of every input table, repeated rows included."""
     counts = [
-        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), "n")
+        (total_messages(hd.digest) if name == "messages" and hd.digest is not None else df.agg(F.count(F.lit(1)).alias("n")))
+        .select(F.lit(name).alias("table_name"), "n")
         for name, df in hd.tables().items()
     ]
     return reduce(DataFrame.unionByName, counts)

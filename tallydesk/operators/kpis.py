@@ -32,12 +32,13 @@ def sla_struct(config: ReportConfig) -> Column:
     return F.struct(*fields)
 
 
-def kpi_scorecard(hd: HelpDesk) -> DataFrame:
+def kpi_scorecard(hd: HelpDesk, daily: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """The report's headline KPIs, each with its target and whether it is met.
 
     Conversations and survey answers are each scanned once for all their
     counts; CSAT, TFR and TMR come from the rounded daily tables. The one-row
-    figures enter as scalar subqueries, so the nine rows cost no join.
+    figures enter as scalar subqueries, so the nine rows cost no join. ``daily`` are the
+    daily CSAT, resolution and first-response tables, if the caller has them already.
     """
     cfg = hd.config
     th, tg = cfg.thresholds, cfg.targets
@@ -54,13 +55,16 @@ def kpi_scorecard(hd: HelpDesk) -> DataFrame:
         F.count_if(ratings.between(4, 5)).alias("positive"),
         F.count_if(ratings <= 3).alias("negative"),
     ).select(F.struct("*")).scalar()
-    daily_csat = satisfaction.daily_agent_csat(hd)
+    daily_csat, daily_tmr, daily_tfr = daily or (
+        satisfaction.daily_agent_csat(hd),
+        service_times.daily_resolution_time(hd),
+        service_times.daily_first_response(first_response_detail(hd), cfg.unknown_agent_name),
+    )
     csat = daily_csat.agg(
         F.coalesce(round_exact(weighted_mean(F.col("avg_rating"), F.col("n")), 2), F.lit(0.0))
     ).scalar()
-    tfr_daily = service_times.daily_first_response(first_response_detail(hd), cfg.unknown_agent_name)
-    tfr = tfr_daily.agg(_weighted("avg_seconds", "n", 60, 1)).scalar()
-    tmr = service_times.daily_resolution_time(hd).agg(_weighted("avg_seconds", "n", 3600, 1)).scalar()
+    tfr = daily_tfr.agg(_weighted("avg_seconds", "n", 60, 1)).scalar()
+    tmr = daily_tmr.agg(_weighted("avg_seconds", "n", 3600, 1)).scalar()
     values = {
         "total_conversations": conv["total"],
         "resolution_pct": pct(conv["resolved"], conv["total"]),

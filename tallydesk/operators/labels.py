@@ -200,25 +200,29 @@ def _subject(label: pd.Series) -> pd.Series:
     return label.map(lambda text: unicodedata.normalize("NFC", text.strip().lower()))
 
 
+#: Code points of white space.
+_BLANKS = (*range(9, 14), *range(28, 33), 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)
+_NOT_BLANK = "[^" + "".join(f"\\x{{{c:x}}}" for c in _BLANKS) + "]"
+_WHITE_SPACE = " || ".join(f"chr({c})" for c in _BLANKS)
+
+
 def label_canonical_map(daily_labels: DataFrame) -> DataFrame:
     """Each label's ``canonical`` spelling: the most used one of its subject, ties to the first in binary order.
 
     Labels are one subject if they differ only in outer white space, letter case or Unicode
     composition; accents and inner white space count. Blank labels are left out. Spark has no
-    function for composition, so Python finds the subject, once for each distinct label.
+    function for composition, so Python finds the subject, once for each distinct label. Blank labels
+    are found without it: a test of the subject would be moved ahead of the aggregation, and Python with it.
     """
     subject = Window.partitionBy("_subject")
     return (
-        label_totals(daily_labels).select("label", F.col("n").alias("uses")).withColumn("_subject", _subject("label"))
-        .filter(F.col("_subject") != "")
+        label_totals(daily_labels).filter(F.col("label").rlike(_NOT_BLANK))
+        .select("label", F.col("n").alias("uses")).withColumn("_subject", _subject("label"))
         .select("label", F.min(F.struct(-F.col("uses"), "label")).over(subject)["label"].alias("canonical"), "uses",
                 F.sum("uses").over(subject).alias("subject_uses"))
     )
 
 
-_WHITE_SPACE = " || ".join(
-    f"chr({c})" for c in (*range(9, 14), *range(28, 33), 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288))
-
 LABEL_CANONICAL_MAP_SQL = f"""
 WITH {_USES_CTE},
 t AS (SELECT label, count(*)::BIGINT AS uses, nfc_normalize(lower(trim(label, {_WHITE_SPACE}))) AS subject FROM u GROUP BY label)

@@ -41,8 +41,38 @@ def _first_per_conversation(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+_PICKED = ("created_at", "id", "sender_id", "sender_type")
+
+
+def message_digest(hd: HelpDesk) -> DataFrame:
+    """What the reports need of the messages, from one scan: a row per conversation and message type.
+
+    ``n`` counts the messages. Rows of outgoing ones also hold the conversation's earliest one,
+    ``first``, and its earliest one by a known user other than the system user, ``first_human``; ties go to the
+    lowest id. All three are partial aggregates, so a conversation with a large share
+    of the messages leaves each task as one row per type.
+    """
+    cfg = hd.config
+    agents = hd.lookup("users").filter(~F.col("id").eqNullSafe(cfg.system_user_id)).select(
+        F.col("id").alias("sender_id"), F.lit(True).alias("_human"))
+    human = F.col("_human") & (F.col("sender_type") == "User") if cfg.require_user_sender else F.col("_human")
+    outgoing = F.col("message_type") == 1
+    message = F.struct(F.col("created_at").isNull().alias("late"), *_PICKED)
+    return hd.messages.join(agents, "sender_id", "left").groupBy("conversation_id", "message_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(outgoing, message)).alias("first"),
+        F.min(F.when(outgoing & human, message)).alias("first_human"),
+    )
+
+
+def _picked(digest: DataFrame, pick: str) -> DataFrame:
+    return digest.filter(F.col(pick).isNotNull()).select("conversation_id", *(f"{pick}.{c}" for c in _PICKED))
+
+
 def first_outgoing_message(hd: HelpDesk) -> DataFrame:
     """First outgoing message of every conversation, whoever sent it."""
+    if hd.digest is not None:
+        return _picked(hd.digest, "first")
     out = hd.messages.filter(F.col("message_type") == 1).select(
         "conversation_id", "created_at", "id", "sender_id", "sender_type"
     )
@@ -55,6 +85,8 @@ def first_human_reply(hd: HelpDesk) -> DataFrame:
     The sender test runs before the pick: a sender id that matches a user
     counts, whatever its sender type, unless ``require_user_sender`` is set.
     """
+    if hd.digest is not None:
+        return _picked(hd.digest, "first_human").drop("sender_type")
     cfg = hd.config
     agents = hd.lookup("users").filter(~F.col("id").eqNullSafe(cfg.system_user_id)).select(
         F.col("id").alias("sender_id")

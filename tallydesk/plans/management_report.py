@@ -1,7 +1,7 @@
 """The management report: every figure of its sections as one dataset of ``section, item, measure, value, text``.
 
-The daily tables that most sections derive from are computed once and staged, so each
-fact table is read for them once; what follows works on days and agents, not on events.
+The daily tables that most sections derive from are computed once and staged, and so is a digest of
+the messages, which are scanned a single time; what follows works on days and agents, not on events.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tallydesk.sources.tables import HelpDesk
 def report_sections(hd: HelpDesk) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
     """Each section's name with its report and the columns that name a row of it."""
     staging = Staging(hd.users.sparkSession, "management-report-parts")
+    hd = hd.with_digest(staging.keep(scope.message_digest(hd)))
     config, tmr_hours = hd.config, hd.config.thresholds.tmr_h
     daily = staging.keep(volume.daily_agent_volume(hd))
     csat = staging.keep(satisfaction.daily_agent_csat(hd))
@@ -33,7 +34,7 @@ def report_sections(hd: HelpDesk) -> dict[str, tuple[DataFrame, tuple[str, ...]]
     resolution = agents.agent_resolution(daily, tmr, config)
     hours, months = trends.hourly_profile(hourly), trends.monthly_volume(hourly)
     return {
-        "kpi_scorecard": (kpis.kpi_scorecard(hd), ("kpi",)),
+        "kpi_scorecard": (kpis.kpi_scorecard(hd, (csat, tmr, tfr)), ("kpi",)),
         "agent_highlights": (agents.agent_highlights(scorecard, config), ()),
         "sla_breaches": (agents.sla_breaches(resolution, tmr_hours), ("agent",)),
         "breach_exposure": (agents.breach_exposure(resolution, statuses, tmr_hours), ()),

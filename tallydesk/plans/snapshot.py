@@ -9,10 +9,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallydesk.operators import directory, labels, satisfaction, scope, service_times, volume
 from tallydesk.operators.kpis import sla_struct
-from tallydesk.plans.storage import _fs, new_run_id, write_version
+from tallydesk.plans.storage import Staging, _fs, commit_run, new_run_id, read_run, write_version
 from tallydesk.schemas import REPORTING_EVENTS, TABLE_SCHEMAS
 from tallydesk.sources.tables import HelpDesk, read_table
 
@@ -106,7 +107,7 @@ def export_results_json(
     """Write each result as a new JSON-lines version under ``<out_dir>/<name>/``.
 
     The results are independent, so up to ``parallelism`` of them are written
-    at once as concurrent Spark jobs; small results then fill executors that a
+    at once as concurrent Spark jobs, and committed together; small results then fill executors that a
     large one leaves idle. The default lets every snapshot result start at once. Returns one row per result with the number of
     records read back from what was written, read with the result's own schema.
     """
@@ -118,6 +119,8 @@ def export_results_json(
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         written = list(pool.map(write, results.items()))
+    if written:
+        commit_run(written[0][2].sparkSession, out_dir, run_id)
     counts = []
     for name, path, df in written:
         back = df.sparkSession.read.schema(df.schema).options(**JSON_OPTIONS).json(path)
@@ -125,14 +128,24 @@ def export_results_json(
     return reduce(DataFrame.unionByName, counts)
 
 
+def read_results_json(spark: SparkSession, out_dir: str, schemas: dict[str, T.StructType | str]) -> dict[str, DataFrame]:
+    """Exported results by name, all from the newest run that wrote every one of them to its end."""
+    return read_run(spark, out_dir, schemas, "json", **JSON_OPTIONS)
+
+
+def with_saved_digest(hd: HelpDesk) -> HelpDesk:
+    """Scan the messages once and save what the reports need of them, for all reports of a run."""
+    return hd.with_digest(Staging(hd.users.sparkSession, "message-digest").keep(scope.message_digest(hd)))
+
+
 def support_snapshot_export(
     hd: HelpDesk, out_dir: str, as_of: dt.datetime | None = None, run_id: str | None = None
 ) -> DataFrame:
     """The whole run: every snapshot result written once, with its row count as written.
 
-    Each result scans only the columns it needs; nothing is persisted.
+    The messages are scanned once for all results; other tables are read per result, with only the columns it needs.
     """
-    written = export_results_json(build_snapshot(hd, as_of), out_dir, run_id)
+    written = export_results_json(build_snapshot(with_saved_digest(hd), as_of), out_dir, run_id)
     return written.select("result", F.col("rows_read_back").alias("rows"))
 
 
@@ -154,6 +167,7 @@ def land_help_desk_tables(spark: SparkSession, source_dir: str, out_dir: str, ru
                 F.lit(name).alias("table_name"), read_n.alias("rows_read"), "rows_written"
             )
         )
+    commit_run(spark, out_dir, run_id)
     return reduce(DataFrame.unionByName, counts)
 
 

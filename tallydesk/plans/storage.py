@@ -5,6 +5,10 @@ once Spark's job commit has written its ``_SUCCESS`` marker, so a run that
 stops midway leaves either the earlier complete version or nothing visible,
 never a partial result. Nothing is deleted; old versions stay for audit and
 can be expired by the storage's own retention rules.
+
+A run that writes several datasets commits them together: once all are complete, it
+leaves a marker under ``<root>/_runs/``. Readers that combine datasets ask for the newest
+committed run, so they never mix the results of two runs.
 """
 
 from __future__ import annotations
@@ -13,8 +17,10 @@ import datetime as dt
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
@@ -80,13 +86,44 @@ def latest_version_path(spark: SparkSession, dataset_dir: str) -> str | None:
     return f"{dataset_dir.rstrip('/')}/run={runs[-1]}" if runs else None
 
 
-def write_version(df: DataFrame, dataset_dir: str, run_id: str, fmt: str = "parquet", **options: str) -> str:
+def write_version(
+    df: DataFrame, dataset_dir: str, run_id: str, fmt: str = "parquet", partition_by: tuple[str, ...] = (), **options: str
+) -> str:
     """Write ``df`` as a new version of a dataset and return its folder."""
     path = f"{dataset_dir.rstrip('/')}/run={run_id}"
-    df.write.mode("errorifexists").format(fmt).options(**options).save(path)
+    df.write.mode("errorifexists").format(fmt).options(**options).partitionBy(*partition_by).save(path)
     return path
 
 
+def commit_run(spark: SparkSession, root: str, run_id: str) -> None:
+    """Make all datasets that a run has written under ``root`` visible to readers of whole runs."""
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/_runs/{run_id}")
+    fs.create(marker, False).close()
+
+
+def committed_run(spark: SparkSession, root: str, names: Iterable[str]) -> str | None:
+    """The newest committed run that wrote all of the named datasets."""
+    fs, runs = _fs(spark, f"{root.rstrip('/')}/_runs")
+    if fs.exists(runs):
+        for run_id in sorted((status.getPath().getName() for status in fs.listStatus(runs)), reverse=True):
+            if all(run_id in complete_versions(spark, f"{root.rstrip('/')}/{name}") for name in names):
+                return run_id
+    return None
+
+
+def read_run(spark: SparkSession, root: str, schemas: Mapping[str, T.StructType | str | None], fmt: str = "parquet",
+             **options: str) -> dict[str, DataFrame]:
+    """The named datasets as one run left them. A schema of ``None`` is taken from the files."""
+    run_id = committed_run(spark, root, schemas)
+    if run_id is None:
+        raise FileNotFoundError(f"no committed run with {', '.join(schemas)} under {root}")
+    found = {}
+    for name, schema in schemas.items():
+        reader = spark.read.format(fmt).options(**options)
+        found[name] = (reader if schema is None else reader.schema(schema)).load(f"{root.rstrip('/')}/{name}/run={run_id}")
+    return found
+
+
 def read_latest(spark: SparkSession, dataset_dir: str, fmt: str = "parquet", schema=None, **options: str) -> DataFrame:
     """The newest complete version of a dataset."""
     path = latest_version_path(spark, dataset_dir)

@@ -149,6 +149,8 @@ class HelpDesk:
         self._loaded: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
         self.config = config
+        #: What :func:`tallydesk.operators.scope.message_digest` returned, if a run has saved it for its reports.
+        self.digest: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         """Source table by its name, read on first use."""
@@ -177,6 +179,12 @@ class HelpDesk:
         other._loaded = dict(self._loaded)
         return other
 
+    def with_digest(self, digest: DataFrame) -> HelpDesk:
+        """The same tables; reports that the digest can answer no longer scan the messages."""
+        other = self.with_config(self.config)
+        other.digest = digest
+        return other
+
     def tables(self) -> dict[str, DataFrame]:
         """Source table name -> DataFrame."""
         return {name: self.table(name) for name in _ATTRS.values()}

@@ -10,6 +10,8 @@ import pytest
 from tallydesk import jobs
 from tallydesk.sources.tables import read_help_desk
 from tallydesk.operators import scope, service_times
+from tallydesk.plans import snapshot
+from tallydesk.plans.management_report import report_sections
 
 BATCH_JOBS = [
     name
@@ -20,7 +22,7 @@ BATCH_JOBS = [
     and name
     not in {
         "support_snapshot_export", "export_results_json", "land_help_desk_tables", "dedupe_reporting_events",
-        "csat_risk_model", "contact_identity_merge",
+        "csat_risk_model", "contact_identity_merge", "save_daily_results", "label_canonical_map",
     }
 ]
 
@@ -40,6 +42,23 @@ def test_no_python_evaluation(spark, sf_dir, name):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
 
 
+def test_label_spellings_reach_python_once_each(spark, sf_dir):
+    """Unicode composition has no built-in function; it runs on the distinct labels, after their uses were added up."""
+    nodes = _nodes(plan_text(jobs.label_canonical_map(spark, sf_dir)))
+    python = [n for n, s in nodes.items() if "ArrowEvalPython" in s.splitlines()[0]]
+    assert len(python) == 1 and "HashAggregate" in nodes[python[0] - 1].splitlines()[0]
+
+
+def test_a_run_scans_the_messages_once(spark, sf_dir):
+    hd = read_help_desk(spark, sf_dir)
+    for name, df in snapshot.build_snapshot(hd).items():
+        assert ("messages.parquet" in plan_text(df)) == (name in ("daily_service_times", "message_type_totals", "run_manifest")), name
+    saved = snapshot.with_saved_digest(hd)
+    reports = snapshot.build_snapshot(saved) | {name: df for name, (df, _) in report_sections(hd).items()}
+    for name, df in reports.items():
+        assert "messages.parquet" not in plan_text(df), name
+
+
 def test_first_message_picks_run_a_partial_top1(spark, sf_dir):
     hd = read_help_desk(spark, sf_dir)
     for df in (scope.first_response_detail(hd), service_times.bot_first_audit(hd)):
