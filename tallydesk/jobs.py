@@ -16,6 +16,7 @@ from tallydesk.config import DEFAULT_CONFIG, ReportConfig
 from tallydesk.operators import (
     agents,
     approx,
+    case_history,
     customers,
     forecast,
     identity,
@@ -26,11 +27,13 @@ from tallydesk.operators import (
     satisfaction,
     scope,
     service_times,
+    staffing,
     status_history,
     trends,
     volume,
 )
 from tallydesk.plans import management_report as report_plan
+from tallydesk.plans import masked_export as masking
 from tallydesk.plans import saved_results, snapshot, storage
 from tallydesk.sources import tables as source_tables
 from tallydesk.sources.tables import HelpDesk, read_help_desk, read_status_changes
@@ -501,3 +504,39 @@ def label_canonical_map(spark: SparkSession, source_dir: str) -> DataFrame:
 def management_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save every figure of the management report to the source's folder, where it replaces the last run's."""
     return report_plan.management_report(_hd(spark, source_dir), storage.source_dir_for(spark, "management-report", source_dir))
+
+
+# Single cases, staffing and feedback ---------------------------------------------------
+
+def conversation_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_history.conversation_timeline(_hd(spark, source_dir), read_status_changes(spark, source_dir))
+
+
+def agent_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_history.agent_transfers(_hd(spark, source_dir), read_status_changes(spark, source_dir))
+
+
+def returns_after_resolution(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    hd = _hd(spark, source_dir)
+    return case_history.returns_after_resolution(hd, identity.contact_identity_merge(hd), days)
+
+
+def agent_case_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_history.agent_case_mix(_hd(spark, source_dir))
+
+
+def assignment_plan(spark: SparkSession, source_dir: str, active_days: int = 7) -> DataFrame:
+    return staffing.assignment_plan(_hd(spark, source_dir), active_days)
+
+
+def staffing_coverage(spark: SparkSession, source_dir: str, zone: str | None = None) -> DataFrame:
+    return staffing.staffing_coverage(_hd(spark, source_dir), zone)
+
+
+def feedback_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    return satisfaction.feedback_words(_hd(spark, source_dir))
+
+
+def masked_export(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """Write a copy of all tables without personal data to the source's folder of masked copies."""
+    return masking.masked_export(spark, source_dir, storage.source_dir_for(spark, "masked", source_dir), secret)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallydesk.functions.expressions import (
     EXACT,
@@ -331,3 +335,28 @@ SELECT month, avg_rating, n,
        coalesce(avg_rating = min(avg_rating) OVER (), FALSE) AS is_lowest
 FROM mo
 """
+
+
+@F.pandas_udf(StringType())
+def _composed(text: pd.Series) -> pd.Series:
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+
+def feedback_words(hd: HelpDesk) -> DataFrame:
+    """Each word of the rated comments with how many answers use it, how many of those rate 3 or lower, and their mean rating.
+
+    Words are runs of letters, marks and digits in lower case; an answer counts once for each of its
+    words. Spark has no function for Unicode composition, so Python brings the comments to one form.
+    """
+    answers = in_scope_answers(hd).filter(F.col("rating").isNotNull() & F.col("feedback_message").rlike(r"[\p{L}\p{Nd}]"))
+    words = F.regexp_extract_all(_composed(F.lower("feedback_message")), F.lit(r"[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*"), F.lit(0))
+    return answers.select("rating", F.explode(F.array_distinct(words)).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if(F.col("rating") <= 3).alias("negative"), F.avg("rating").alias("avg_rating"))
+
+
+FEEDBACK_WORDS_SQL = f"""
+WITH {_ANSWERS_CTE},
+w AS (SELECT a.rating, unnest(list_distinct(regexp_extract_all(nfc_normalize(lower(a.feedback_message)),
+        '[\\p{{L}}\\p{{Nd}}][\\p{{L}}\\p{{M}}\\p{{Nd}}]*'))) AS word FROM a WHERE a.rating IS NOT NULL)
+SELECT word, count(*)::BIGINT AS answers, count(*) FILTER (WHERE rating <= 3)::BIGINT AS negative, avg(rating) AS avg_rating FROM w GROUP BY 1
+"""

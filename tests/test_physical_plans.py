@@ -23,6 +23,7 @@ BATCH_JOBS = [
     not in {
         "support_snapshot_export", "export_results_json", "land_help_desk_tables", "dedupe_reporting_events",
         "csat_risk_model", "contact_identity_merge", "save_daily_results", "label_canonical_map",
+        "returns_after_resolution", "feedback_words", "masked_export",
     }
 ]
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tallydesk import jobs
-from tallydesk.operators import agents, customers, directory, kpis, labels, satisfaction, service_times, status_history, trends, volume
+from tallydesk.operators import (
+    agents, case_history, customers, directory, kpis, labels, satisfaction, service_times, staffing, status_history, trends, volume,
+)
 from tallydesk.sources import tables
 from tests.compare import assert_same
 from tests.conftest import duck_connect
@@ -18,7 +20,7 @@ ORDERED = {
 
 def _pairs():
     out = []
-    for mod in (volume, satisfaction, labels, service_times, directory, agents, trends, kpis, tables, status_history, customers):
+    for mod in (volume, satisfaction, labels, service_times, directory, agents, trends, kpis, tables, status_history, customers, case_history, staffing):
         for const in sorted(dir(mod)):
             name = const[: -len("_SQL")].lower()
             if const.endswith("_SQL") and hasattr(jobs, name):
