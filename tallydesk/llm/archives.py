@@ -74,6 +74,8 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 
     The payload is the column's text in UTF-8, or nothing if it is null. Of equal payloads of at
     least 1000 bytes only that of the largest id is written; the other records are revisits that refer to it.
+    Rows without an id are written with their payload and read back without an id. Rows that repeat an id and a payload
+    are written as often as they occur.
     """
     staging = Staging(pages.sparkSession, "archive")
     payload = F.coalesce(F.col(payload_col).cast("string").cast("binary"), F.lit(b""))
@@ -126,30 +128,45 @@ def _unpack(data: memoryview, at: int) -> tuple[bytes, int]:
     return b"".join(parts), at - len(reader.unused_data)
 
 
-def _member(data: bytes, view: memoryview, at: int) -> tuple[dict[str, str], bytes, int]:
-    """Like :func:`_parse`, for a record in one gzip member, or in several if it is long."""
+def _member(data: bytes, view: memoryview, at: int) -> tuple[list[tuple], int]:
+    """``(headers, block, problem)`` of what the gzip member at ``at`` holds, and its end.
+
+    That is one record, which goes on in the next members if it is long. If a file was compressed as a whole, it
+    is all of its records, with the gaps between them.
+    """
     content, end = _unpack(view, at)
     while True:
         try:
             headers, block, length = _parse(content)
         except ValueError:
             if len(content) % MEMBER_BYTES or not data.startswith(MEMBER, end):
-                raise
+                break
             more, end = _unpack(view, end)
             content += more
             continue
-        if length != len(content):
-            raise ValueError("more than one record in a member")
-        return headers, block, end
+        if length == len(content):
+            return [(headers, block, None)], end
+        break
+    held = [(headers, block, problem) for _, _, headers, block, problem in salvage(content)]
+    if all(headers is None for headers, _, _ in held):
+        raise ValueError(held[0][2] if held else "empty member")
+    return held, end
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | None, str | None]]:
-    """``(offset, length, headers, block, problem)`` of each record, and of each gap, which has only a problem."""
+    """``(offset, length, headers, block, problem)`` of each record, and of each gap, which has only a problem.
+
+    Records and gaps that share a gzip member have its place.
+    """
     view, at, gap, problem = memoryview(data), 0, None, None
     mark = re.compile(re.escape(MEMBER) + b"|" + VERSION.pattern)
     while at < len(data):
         try:
-            headers, block, end = _member(data, view, at) if data.startswith(MEMBER, at) else _parse(data, at)
+            if data.startswith(MEMBER, at):
+                held, end = _member(data, view, at)
+            else:
+                headers, block, end = _parse(data, at)
+                held = [(headers, block, None)]
         except ValueError as error:
             if gap is None:
                 gap, problem = at, str(error)
@@ -159,7 +176,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
         if gap is not None:
             yield gap, at - gap, None, None, problem
             gap = None
-        yield at, end - at, headers, block, None
+        for record in held:
+            yield at, end - at, *record
         at = end
     if gap is not None:
         yield gap, len(data) - gap, None, None, problem
@@ -217,7 +235,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
     """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of the records that :func:`write_archive` wrote."""
 
     def page(header: str) -> Column:
-        return F.regexp_extract(F.col("headers")[header], r"<urn:page:(-?\d+)>", 1).cast("bigint")
+        return F.regexp_extract(F.col("headers")[header], r"<urn:page:(-?\d+)>", 1).try_cast("bigint")
 
     return records.filter("headers IS NOT NULL").select(
         page("warc-record-id").alias("page_id"), "payload_bytes", "payload_digest", F.col("headers")["warc-type"].alias("record_type"),

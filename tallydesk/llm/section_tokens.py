@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,22 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("sections", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), sizes
 
 
+#: Runs of white space that the pattern would track back through character by character, beyond what its engine can hold.
+_LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
+def _tokens(encoding, text: str) -> np.ndarray:
+    """The text's tokens. The pattern takes a run of white space as one piece, but for its last character if text follows."""
+    parts, at = [], 0
+    for run in _LONG_BLANKS.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start() : stop]), dtype=np.uint32))
+        at = stop
+    parts.append(encoding.encode_to_numpy(text[at:], disallowed_special=()))
+    return np.concatenate(parts)
+
+
 def _borders(part: pa.RecordBatch, data: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text and the first byte of every section."""
     if part.num_columns == 2:
@@ -67,7 +84,7 @@ def _count(ranks: bytes):
                 counts = np.zeros(len(owner), dtype=np.int64)
                 for k, text in enumerate(part.column(1).to_pylist()):
                     if text:
-                        spans = sizes[encoding.encode_to_numpy(text, disallowed_special=())]
+                        spans = sizes[_tokens(encoding, text)]
                         at = np.searchsorted(begin[first[k] : first[k + 1]], offs[k] + np.cumsum(spans) - spans, side="right") - 1
                         counts[first[k] : first[k + 1]] = np.bincount(at, minlength=first[k + 1] - first[k])
                 chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))

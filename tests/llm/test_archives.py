@@ -80,3 +80,22 @@ def test_salvage(members):
     changed = plain[1].replace(b"text 1 text", b"TEXT 1 text", 1)
     assert pages_of(plain[0] + changed + plain[2] + members[3]) == (list("023"), len(changed))
     assert pages_of(b"") == ([], 0) and pages_of(b"nothing") == ([], 7)
+
+
+def test_file_compressed_as_a_whole(members):
+    plain = [gzip.decompress(m) for m in members]
+    whole = list(archives.salvage(gzip.compress(b"".join(plain), mtime=0)))
+    assert [(headers, block) for _, _, headers, block, _ in whole] == [archives._parse(record)[:2] for record in plain]
+    changed = plain[1].replace(b"text 1 text", b"TEXT 1 text", 1)  # damage made up for the test
+    found = list(archives.salvage(archives._gzip(plain[0] + changed + plain[2]) + members[3]))
+    assert [headers is not None for _, _, headers, _, _ in found] == [True, False, True, True]
+    assert found[1][4] == "wrong digest" and found[0][:2] == found[1][:2] == found[2][:2]
+
+
+def test_pages_without_an_id_and_repeated_rows(spark, scratch):
+    rows = [(None, "n" * 1200), (None, "n" * 1200), (3, "n" * 1200), (2, "m" * 1200), (2, "m" * 1200), (None, None)]
+    write_archive(spark.createDataFrame([(p, "u", h) for p, h in rows], "page_id long, url string, html string"), f"{scratch}/a")
+    found = archived_pages(read_archive(spark, f"{scratch}/a")).collect()
+    assert sorted((str(r.page_id), r.payload_bytes, r.record_type, r.refers_to) for r in found) == [
+        ("2", 1200, "response", None), ("2", 1200, "response", None), ("3", 1200, "response", None),
+        ("None", 0, "response", None), ("None", 1200, "response", None), ("None", 1200, "response", None)]

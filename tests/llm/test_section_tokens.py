@@ -66,3 +66,14 @@ def test_very_long_text(spark):
     text = "word " * 100_000 + " " * 50_000 + "\n" + "a" * 50_000
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert sum(r.n_tokens for r in section_tokens(docs, FILE).collect()) == len(encoding().encode_ordinary(text))
+
+
+def test_long_white_space(spark):
+    plain = encoding()
+    blanks = [" " * 20_000, "\n\t" * 9_000, "　" * 12_000, "\x1c" * 11_000, " " * 10_000 + "\n"]
+    texts = {k: start + run + end for k, (run, (start, end)) in enumerate((r, e) for r in blanks for e in (("", ""), ("x", "y"), ("é ", "'s\n"), ("", "1 a")))}
+    texts[100] = " " * 5_000_000  # too long for the plain encoding
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {doc: sum(s[3] for s in sections) for doc, sections in by_doc(section_tokens(docs, FILE).collect()).items()}
+    assert got.pop(100) > 0
+    assert got == {doc: len(plain.encode_ordinary(text)) for doc, text in texts.items() if doc != 100}
