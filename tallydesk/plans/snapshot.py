@@ -4,6 +4,7 @@ write one dataset per result plus a run manifest, and merge event batches by id.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -36,6 +37,10 @@ SNAPSHOT_RESULTS = (
 )
 
 
+#: Results that need the messages, and wait for their digest.
+MESSAGE_RESULTS = ("daily_service_times", "message_type_totals", "run_manifest")
+
+
 def extracted_at_text(as_of: dt.datetime, offset_hours: int = -3) -> str:
     """A run instant as ISO-8601 text at a fixed offset, e.g. ``2026-05-01T09:30:00-03:00``."""
     if as_of.tzinfo is None:
@@ -102,9 +107,9 @@ JSON_OPTIONS = {
 
 
 def export_results_json(
-    results: dict[str, DataFrame], out_dir: str, run_id: str | None = None, parallelism: int = 16
+    results: dict[str, DataFrame | Callable[[], DataFrame]], out_dir: str, run_id: str | None = None, parallelism: int = 16
 ) -> DataFrame:
-    """Write each result as a new JSON-lines version under ``<out_dir>/<name>/``.
+    """Write each result, or what a function returns as such, as a new JSON-lines version under ``<out_dir>/<name>/``.
 
     The results are independent, so up to ``parallelism`` of them are written
     at once as concurrent Spark jobs, and committed together; small results then fill executors that a
@@ -113,8 +118,9 @@ def export_results_json(
     """
     run_id = run_id or new_run_id()
 
-    def write(item: tuple[str, DataFrame]) -> tuple[str, str, DataFrame]:
-        name, df = item
+    def write(item: tuple[str, DataFrame | Callable[[], DataFrame]]) -> tuple[str, str, DataFrame]:
+        name, result = item
+        df = result if isinstance(result, DataFrame) else result()
         return name, write_version(df, f"{out_dir.rstrip('/')}/{name}", run_id, "json", **JSON_OPTIONS), df
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -143,9 +149,14 @@ def support_snapshot_export(
 ) -> DataFrame:
     """The whole run: every snapshot result written once, with its row count as written.
 
-    The messages are scanned once for all results; other tables are read per result, with only the columns it needs.
+    The messages are scanned once for all results that need them, while the others are written; other tables are read
+    per result, with only the columns it needs.
     """
-    written = export_results_json(build_snapshot(with_saved_digest(hd), as_of), out_dir, run_id)
+    results: dict = build_snapshot(hd, as_of)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        saved = pool.submit(lambda: build_snapshot(with_saved_digest(hd), as_of))
+        results |= {name: lambda name=name: saved.result()[name] for name in MESSAGE_RESULTS}
+        written = export_results_json(results, out_dir, run_id)
     return written.select("result", F.col("rows_read_back").alias("rows"))
 
 
