@@ -19,8 +19,8 @@ How the work stays small:
 * Members of a band are compared with the smallest id in it, one comparison each,
   which joins most copies at once.
 * Documents that met in bands, directly or through others, are a cluster. Where a cluster still
-  has several groups, a task lists which of its documents hold each shingle, and
-  so finds all links that are left without forming pairs. A cluster too large for a task is
+  has several groups, a task finds all links that are left. It compares only documents that share one of
+  their rarest shingles, as linked ones must. A cluster too large for a task is
   split into parts, of which every two meet in one.
 * A comparison of two documents is skipped only if their set sizes rule a link
   out, or if their whole signatures agree so little that a link is
@@ -138,35 +138,54 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def _rarest(bounds: np.ndarray, shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of each set the shingles of which two linked sets must share one, as ``(bounds, shingles)``.
+
+    Linked sets share ``percent`` of either, so the rarest remainder and one more can't all be missing from the other.
+    """
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((shingles, np.bincount(shingles)[shingles], owner))
+    many = np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
+    first = np.arange(len(shingles)) - np.repeat(bounds[:-1], sizes) < np.repeat(many, sizes)
+    return np.append(0, np.cumsum(many)), shingles[order][first]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The whole numbers of all ranges, one range after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def _link_rest(size: int, percent: int):
-    """Links between documents of a cluster that are in different groups so far, found by the shingles they share."""
+    """Links between documents of a cluster that are in different groups so far, found by the rare shingles they share."""
 
     def run(cluster: pa.Table) -> pa.Table:
         ids, groups = (np.asarray(cluster.column(name)) for name in ("id", "group"))
         bounds, hashes = shingle_sets(cluster.column("text").combine_chunks(), size)
         sizes = np.diff(bounds)
-        order = np.argsort(hashes, kind="stable")
-        index, holder = hashes[order], np.repeat(np.arange(len(ids)), sizes)[order]
+        known, shingles = np.unique(hashes, return_inverse=True)
+        at, rare = _rarest(bounds, shingles, percent)
+        order = np.argsort(rare, kind="stable")
+        holders = np.repeat(np.arange(len(ids)), np.diff(at))[order]
+        listed = np.searchsorted(rare[order], np.arange(len(known) + 1))
         _, group = np.unique(groups, return_inverse=True)
-        parent = np.arange(group.max() + 1)
-
-        def root(x: int) -> int:
-            while parent[x] != x:
-                parent[x] = x = parent[parent[x]]
-            return x
-
+        largest = np.bincount(group).argmax()
+        own = np.zeros(len(known), dtype=bool)
         links = []
-        for doc in np.flatnonzero(group != np.bincount(group).argmax()):  # each is compared with all others
-            own = hashes[bounds[doc] : bounds[doc + 1]]
-            low = np.searchsorted(index, own)
-            many = np.searchsorted(index, own, side="right") - low
-            held = holder[np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())]
-            both = np.bincount(held, minlength=len(ids))
-            for other in np.flatnonzero(100 * both >= percent * (sizes + sizes[doc] - both)):
-                one, two = root(group[doc]), root(group[other])
-                if one != two:
-                    parent[one] = two
-                    links.append((ids[doc], ids[other]))
+        for doc in np.flatnonzero(group != largest):
+            keys = rare[at[doc] : at[doc + 1]]
+            near = np.unique(holders[_ranges(listed[keys], listed[keys + 1] - listed[keys])])
+            near = near[(group[near] != group[doc]) & (100 * np.minimum(sizes[near], sizes[doc]) >= percent * np.maximum(sizes[near], sizes[doc]))]
+            if not len(near):
+                continue
+            own[shingles[bounds[doc] : bounds[doc + 1]]] = True
+            held = own[shingles[_ranges(bounds[near], sizes[near])]]
+            both = np.add.reduceat(held, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            own[shingles[bounds[doc] : bounds[doc + 1]]] = False
+            linked = near[100 * both >= percent * (sizes[near] + sizes[doc] - both)]
+            joined, first = np.unique(group[linked], return_index=True)  # one link ties a whole group
+            links += [(ids[doc], ids[other]) for other in linked[first]]
+            group[np.isin(group, joined)] = group[doc]
         found = np.array(links, dtype=np.int64).reshape(-1, 2)
         return pa.table({"id_a": found[:, 0], "id_b": found[:, 1]})
 
@@ -183,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the row of that id. A text of fewer than ``size`` words is one shingle. A null
     text, and one without words, has no shingles and stays alone. Rows that
     repeat an id belong to the same document, whose links are those of all its
-    texts. Other columns are ignored, and an empty table gives an empty result.
+    texts. A row without an id is linked with nothing, has no component and is kept. Other columns are ignored, and an empty table gives an empty result.
 
     A link at the threshold is missed with a probability of 2 in 10**9, closer
     copies with less.
@@ -200,8 +219,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .filter("first < _last").drop("_last")
     )
     slim = described.select("id", *same)
-    repeats = staging.keep(slim.join(copies, same).filter("id <> first").select("id", "first"))
-    single = described.filter("n_shingles > 0").join(repeats.select("id"), "id", "left_anti")
+    repeats = staging.keep(slim.join(copies, same).filter("id <> first").select("id", "first", *same))
+    single = described.filter("n_shingles > 0").join(repeats.select("id", *same), ["id", *same], "left_anti")
 
     keys = staging.keep(single.select("id", F.explode("bands").alias("band")))
     shared = staging.keep(keys.groupBy("band").agg(F.min("id").alias("lowest"), F.max("id").alias("_last"))
@@ -230,7 +249,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = staging.keep(members.filter("id <> lowest").select(F.col("lowest").alias("id_a"), F.col("id").alias("id_b")).distinct())
     staging.drop(members)
     # A repeated set ties its document to the representative, and a repeated id ties its texts together.
-    links = staging.keep(confirmed(met).unionByName(repeats.toDF("id_a", "id_b")))
+    links = staging.keep(confirmed(met).unionByName(repeats.select(F.col("id").alias("id_a"), F.col("first").alias("id_b"))))
     groups = staging.keep(connected_components(links, staging))
 
     clusters = connected_components(met, staging).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
@@ -254,7 +273,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (
         described.select("id", "n_shingles").join(groups, F.col("id") == F.col("node"), "left")
         .withColumn("component_id", F.coalesce("component", "id"))
-        .select(F.col("id").alias(id_col), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+        .select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -98,3 +99,27 @@ def test_copies_around_the_threshold_in_split_clusters(spark, monkeypatch):
     assert result(near_duplicates(docs, size=2)) == want
     monkeypatch.setattr("tallydesk.llm.near_duplicates.CLUSTER_BYTES", 20_000)
     assert result(near_duplicates(docs, size=2)) == want
+
+
+def test_an_id_with_several_texts_keeps_all_its_links(spark):
+    one, other = (" ".join(f"{name}{k}" for k in range(60)) for name in "ab")
+    rows = [(1, one), (5, one), (5, other + " end"), (9, other), (None, one), (None, None)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [
+        (0, 0, True), (0, 0, True), (1, 1, True), (5, 1, False), (5, 1, False), (9, 1, False)]
+
+
+def test_form_letters_are_compared_only_by_their_own_words():
+    import pyarrow as pa
+
+    from tallydesk.llm import near_duplicates as module
+
+    # Letters share 75 of 105 words; every 100th is a copy of the one before with one more word.
+    form = " ".join(f"f{k}" for k in range(75))
+    texts = [form + " " + " ".join(f"n{k - (k % 100 == 99)}x{j}" for j in range(30)) + " end" * (k % 100 == 99) for k in range(20_000)]
+    ids = list(range(len(texts)))
+    table = pa.table({"id": ids, "group": ids, "text": texts})
+    start = time.process_time()
+    links = module._link_rest(5, 80)(table).to_pylist()
+    assert sorted(tuple(sorted(r.values())) for r in links) == [(k - 1, k) for k in range(99, 20_000, 100)]
+    assert time.process_time() - start < 60  # comparing all pairs takes over ten times as long
