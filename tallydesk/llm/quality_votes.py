@@ -1,7 +1,7 @@
 """Quality scores by the votes of the most similar labelled documents.
 
-A text is described by how it is written: how often each kind of character follows each other,
-and how often words and lines are repeated. A singular value decomposition of a sample of labelled texts, weighted by
+A text is described by its words and by how it is written: how often it uses each word, how often each kind of
+character follows each other, and how often words and lines are repeated. A singular value decomposition of a sample of labelled texts, weighted by
 how rare a term is, gives the latent directions; all texts are projected onto them. The labelled
 vectors go to every task, a megabyte at most, and each document is compared with all of them, block by block.
 Its score is the mean label of its nearest neighbours, weighted by similarity.
@@ -30,11 +30,14 @@ for _kind, _bytes in enumerate((range(97, 123), range(65, 91), range(48, 58), b"
     _KINDS[list(_bytes)] = _kind + 1
 _KINDS[128:] = 1  # letters of other alphabets and accented ones count as small letters
 N_KINDS = int(_KINDS.max()) + 1
-TERMS = N_KINDS * N_KINDS + 2
+#: Terms that words are hashed to.
+WORD_TERMS = 1024
+STYLE_TERMS = N_KINDS * N_KINDS + 2
+TERMS = STYLE_TERMS + WORD_TERMS
 
 
 def describe(column: pa.Array) -> np.ndarray:
-    """One row of term frequencies per text; the last two terms are repeated words and words in repeated lines."""
+    """One row of term frequencies per text: pairs of character kinds, words that follow themselves, repeated lines, and words."""
     data, offs = utf8(column)
     n = len(column)
     terms = np.zeros((n, TERMS), dtype=np.float32)
@@ -43,19 +46,22 @@ def describe(column: pa.Array) -> np.ndarray:
         kinds = _KINDS[data]
         inner = owner[1:] == owner[:-1]
         pair = owner[1:] * (N_KINDS * N_KINDS) + kinds[:-1] * N_KINDS + kinds[1:]
-        terms[:, :-2] = np.bincount(pair[inner], minlength=n * N_KINDS * N_KINDS).reshape(n, -1)
-        terms[:, :-2] /= np.maximum(np.diff(offs), 1)[:, None]
+        terms[:, : STYLE_TERMS - 2] = np.bincount(pair[inner], minlength=n * N_KINDS * N_KINDS).reshape(n, -1)
+        terms[:, : STYLE_TERMS - 2] /= np.maximum(np.diff(offs), 1)[:, None]
         words = find_words(data, offs)
         hashes, of = word_hashes(words), words.owner
         again = (hashes[1:] == hashes[:-1]) & (of[1:] == of[:-1])
-        terms[:, -2] = np.bincount(of[1:][again], minlength=n) / np.maximum(words.counts, 1)
+        terms[:, STYLE_TERMS - 2] = np.bincount(of[1:][again], minlength=n) / np.maximum(words.counts, 1)
+        used = of * WORD_TERMS + (word_hashes(words, lower=True) % np.uint64(WORD_TERMS)).astype(np.int64)
+        terms[:, STYLE_TERMS:] = np.bincount(used, minlength=n * WORD_TERMS).reshape(n, -1)
+        terms[:, STYLE_TERMS:] /= np.maximum(words.counts, 1)[:, None]
         starts = np.union1d(offs[:-1], np.flatnonzero(data == 0x0A) + 1)
         starts = starts[starts < len(data)]
         lines = word_hashes(words._replace(starts=starts, ends=np.append(starts[1:], len(data))))
         of = np.searchsorted(offs, starts, side="right") - 1
         order = np.lexsort((lines, of))
         same = (of[order][1:] == of[order][:-1]) & (lines[order][1:] == lines[order][:-1])
-        terms[:, -1] = np.bincount(of[order][1:][same], minlength=n) / np.maximum(np.bincount(of, minlength=n), 1)
+        terms[:, STYLE_TERMS - 1] = np.bincount(of[order][1:][same], minlength=n) / np.maximum(np.bincount(of, minlength=n), 1)
     return np.sqrt(terms)
 
 
@@ -80,11 +86,15 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_voters(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
                  voters: int = VOTERS) -> Voters | None:
-    """Fit on the ``voters`` labelled documents with the lowest id hashes; None if no document has a label of 0 or 1."""
+    """Fit on the ``voters`` labelled documents with the lowest id hashes; None if no document has a label of 0 or 1.
+
+    An id votes once, with the highest of its labels and the text that sorts first.
+    """
     rated = labels.filter(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("double").alias("label"))
-    chosen = docs.select(F.col(id_col).alias("id")).join(rated, "id").orderBy(F.xxhash64("id"), "id").limit(voters)
+    chosen = rated.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(voters)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    table = texts.join(F.broadcast(chosen), "id").select("text", "label").mapInArrow(_described, "terms binary, label double").toArrow()
+    voting = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.max("label").alias("label"))
+    table = voting.select("text", "label").mapInArrow(_described, "terms binary, label double").toArrow()
     if not table.num_rows:
         return None
     terms = np.frombuffer(b"".join(table.column("terms").to_pylist()), np.float16).reshape(-1, TERMS).astype(np.float32)

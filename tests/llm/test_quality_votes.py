@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from tallydesk.llm.quality_votes import describe, document_scores, learn_voters, quality_votes
+from tallydesk.llm.quality_votes import NEIGHBOURS, SHARPNESS, describe, document_scores, learn_voters, quality_votes
 
 
 def test_held_out_accuracy(spark, sf_dir):
@@ -28,7 +29,25 @@ def test_odd_rows(spark):
 
 
 def test_description_ignores_neighbouring_texts():
-    import pyarrow as pa
-
     together = describe(pa.array(["Ab b b\nx\nx", None, "#1 | ok", "Ab b b\nx\nx"]))
     assert (together[0] == describe(pa.array(["Ab b b\nx\nx"]))[0]).all() and (together[0] == together[3]).all()
+
+
+def test_votes_equal_a_plain_search_and_repeated_ids_vote_once(spark):
+    # Invented texts: good ones speak of rivers, bad ones of prizes, in words of the same lengths.
+    rng = np.random.default_rng(3)
+    subjects = (["prize", "money", "quick", "click"], ["river", "stone", "water", "trees"])
+    rows = [(k, " ".join(rng.choice([*subjects[k % 2], "today", "there"], 40))) for k in range(120)]
+    docs = spark.createDataFrame(rows + rows[:40] * 3, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(80)] * 2, "doc_id long, quality int")
+    assert len(learn_voters(docs, labels, voters=30).labels) == 30
+    model = learn_voters(docs, labels)
+    assert len(model.labels) == 80
+    got = {r.doc_id: r.score for r in quality_votes(docs, model).collect()}
+    for doc, text in rows:
+        vector = (describe(pa.array([text])) @ model.projection)[0]
+        cosines = [float(vector @ v / np.linalg.norm(vector)) for v in model.vectors]
+        nearest = sorted(zip(cosines, model.labels.tolist()), reverse=True)[:NEIGHBOURS]
+        want = sum(c**SHARPNESS * label for c, label in nearest) / sum(c**SHARPNESS for c, _ in nearest)
+        assert abs(got[doc] - want) < 1e-3
+        assert (got[doc] > 0.5) == (doc % 2 == 1)
