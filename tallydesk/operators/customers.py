@@ -15,8 +15,10 @@ def customer_turn_waits(hd: HelpDesk) -> DataFrame:
     """One row per customer turn: from its first message to the next human reply, if one followed.
 
     A human reply is an outgoing message of a known user other than the system
-    user. Of each conversation only the messages at which the turn
-    changes hands are kept, so a turn's reply is simply the next row.
+    user. Each day of a conversation is ordered on its own, so a conversation that
+    holds much of the table is spread over tasks. Of a day only the messages at which the
+    turn changes hands are kept, and a turn's reply is simply the next row. Turns that reach over
+    the end of a day are settled from one row per conversation and day.
     """
     cfg = hd.config
     people = hd.lookup("users").filter(F.col("id") != cfg.system_user_id).select(F.col("id").alias("sender_id"), F.lit(True).alias("_known"))
@@ -24,16 +26,26 @@ def customer_turn_waits(hd: HelpDesk) -> DataFrame:
     human = F.col("_known").isNotNull()
     if cfg.require_user_sender:
         human = human & (F.col("sender_type") == "User")
-    by_time = Window.partitionBy("conversation_id").orderBy("created_at", "id")
+    day = F.coalesce(F.to_date("created_at"), F.to_date(F.lit("1970-01-01")))  # never null, so both uses below share one shuffle
+    by_time = Window.partitionBy("conversation_id", "_day").orderBy("created_at", "id")
     said = (
         hd.messages.filter("message_type IN (0, 1)").join(people, "sender_id", "left")
         .withColumn("_reply", F.col("message_type") == 1).filter(~F.col("_reply") | human)
         .join(known, "conversation_id", "left_semi")
-        .select("conversation_id", "created_at", "id", "sender_id", "_reply")
+        .select("conversation_id", day.alias("_day"), "created_at", "id", "sender_id", "_reply")
     )
-    turning = said.withColumn("_before", F.lag("_reply", 1, True).over(by_time)).filter("_reply <> _before")
-    reply = F.lead(F.struct("created_at", "sender_id")).over(by_time)
-    return turning.withColumn("_answer", reply).filter("NOT _reply").select(
+    changes = said.withColumn("_before", F.lag("_reply").over(by_time)).filter("_before IS NULL OR _reply <> _before")
+    answer = F.struct("created_at", "id", "sender_id")
+    turning = changes.withColumn("_answer", F.lead(answer).over(by_time))
+    backwards = Window.partitionBy("conversation_id").orderBy(F.desc("_day"))
+    days = (
+        turning.groupBy("conversation_id", "_day")
+        .agg(F.max(F.struct("created_at", "id", "_reply"))["_reply"].alias("_last"), F.min(F.when(F.col("_reply"), answer)).alias("_first_reply"))
+        .select("conversation_id", "_day", F.lead("_last", 1, True).over(backwards).alias("_day_before"),
+                F.last("_first_reply", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("_later"))
+    )
+    turns = turning.filter("NOT _reply").join(days, ["conversation_id", "_day"]).filter("_before IS NOT NULL OR _day_before")
+    return turns.withColumn("_answer", F.coalesce("_answer", "_later")).select(
         F.col("id").alias("turn_message_id"), "conversation_id", F.col("created_at").alias("waiting_since"),
         F.col("_answer.created_at").alias("replied_at"), F.col("_answer.sender_id").alias("responder_id"),
         seconds_between(F.col("created_at"), F.col("_answer.created_at")).cast("double").alias("wait_seconds"))

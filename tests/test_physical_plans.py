@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -73,10 +74,14 @@ def test_outgoing_filter_reaches_the_scan(spark, sf_dir):
     assert "ReadSchema: struct<id:bigint,conversation_id:bigint,created_at:timestamp_ntz,message_type:int,sender_id:bigint>" in text
 
 
+def test_turn_waits_shuffle_the_messages_once_by_conversation_and_day(spark, sf_dir):
+    waits = jobs.customer_turn_waits(spark, sf_dir)
+    waits.collect()
+    assert re.search(r"ReusedExchange \[Reuses operator id: \d+\]\nOutput \[\d+\]: \[conversation_id#\d+L, _day#", plan_text(waits))
+
+
 def _nodes(text: str) -> dict[int, str]:
     """Numbered operator sections of a formatted plan; children are numbered before their parents."""
-    import re
-
     out = {}
     for section in re.split(r"\n(?=\(\d+\) )", text):
         m = re.match(r"\((\d+)\) ", section)
